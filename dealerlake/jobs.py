@@ -10,12 +10,25 @@ Run parameters come from :class:`dealerlake.settings.RunSettings`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
+
+from dealerlake.functions.cleaning import non_blank
+from dealerlake.operators import batching as BT
+from dealerlake.operators import delivery as DL
+from dealerlake.operators import profiling as P
+from dealerlake.operators import validation as V
+from dealerlake.operators.cleaning import first_column_counts, trim_strings
 from dealerlake.plans import bronze as B
+from dealerlake.plans import discovery as D
 from dealerlake.plans import gold as G
+from dealerlake.plans import refresh as R
 from dealerlake.plans import silver as S
+from dealerlake.session import new_location
 from dealerlake.settings import DEFAULT_SETTINGS, RunSettings
-from dealerlake.sources.landing import Landing
+from dealerlake.sources.files import export_csv, write_csv, write_parquet
+from dealerlake.sources.landing import ERP_TABLES, Landing, landed_stream_path
+from dealerlake.streaming.billing_stream import current_bronze, start_billing_stream
+from dealerlake.streaming.change_stream import change_signal, start_change_stream
 
 
 # --------------------------------------------------------------------------- layers as DataFrames
@@ -146,3 +159,365 @@ def gold_sales_census(spark: SparkSession, folder: str) -> DataFrame:
     """Census of uncancelled invoice lines of the brand, with machine VIN, model and state."""
     return G.gold_sales_census(billing(spark, folder), equipment(spark, folder), customers(spark, folder),
                                materials(spark, folder))
+
+
+# --------------------------------------------------------------------------- Bronze loads (stored)
+
+
+def _store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    return write_parquet(df, new_location(spark, name))
+
+
+def load_incremental(spark: SparkSession, updates: DataFrame, keys, source: str, date_column: str,
+                     prior_target: DataFrame | None, prior_watermark, name: str) -> tuple[DataFrame, DataFrame]:
+    """Merge a cursor load into the target, store it, then store the advanced cursor.
+
+    The cursor is written only after the table write has succeeded, so a
+    failed run is simply repeated from the old cursor.
+    """
+    stored = _store(spark, B.merge_into(prior_target, updates, keys), name)
+    state = R.watermark_state({source: updates.select(date_column)}, {source: prior_watermark})
+    state = _store(spark, state, f"{name}-watermark")
+    return stored, state
+
+
+def bronze_customer_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily full load of customers with their default addresses."""
+    L = Landing(spark, folder)
+    return _store(spark, B.bronze_customer(L.kna1, L.adrc, DEFAULT_SETTINGS.loaded_at), "bronze-customer")
+
+
+def bronze_seller_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily full load of the distinct seller list."""
+    return _store(spark, B.bronze_seller(Landing(spark, folder).vbpa, DEFAULT_SETTINGS.loaded_at), "bronze-seller")
+
+
+def bronze_material_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily full load of materials with Spanish descriptions."""
+    L = Landing(spark, folder)
+    return _store(spark, B.bronze_material(L.mara, L.makt, DEFAULT_SETTINGS.loaded_at), "bronze-material")
+
+
+def bronze_equipment_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily full load of equipment units."""
+    return _store(spark, B.bronze_equipment(Landing(spark, folder).equi, DEFAULT_SETTINGS.loaded_at),
+                  "bronze-equipment")
+
+
+def bronze_sales_order_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Cursor load of order items merged by order and item; advances the cursor."""
+    L = Landing(spark, folder)
+    updates = B.bronze_sales_order(L.vbak, L.vbap, L.vbpa, DEFAULT_SETTINGS.loaded_at, None)
+    stored, _ = load_incremental(spark, updates, B.SALES_ORDER_KEYS, "sales_order", "erdat", None, None,
+                                 "bronze-sales-order")
+    return stored
+
+
+def bronze_billing_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Cursor load of invoice items merged by invoice and item; advances the cursor."""
+    L = Landing(spark, folder)
+    updates = B.bronze_billing(L.vbrk, L.vbrp, L.vbpa, DEFAULT_SETTINGS.loaded_at, None)
+    stored, _ = load_incremental(spark, updates, B.BILLING_KEYS, "billing", "erdat", None, None, "bronze-billing")
+    return stored
+
+
+def bronze_receivable_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Cursor load of customer items on posting date, merged on the five keys."""
+    updates = B.bronze_receivables(Landing(spark, folder).ar_items, DEFAULT_SETTINGS.loaded_at, None)
+    stored, _ = load_incremental(spark, updates, B.RECEIVABLE_KEYS, "receivables", "budat", None, None,
+                                 "bronze-receivables")
+    return stored
+
+
+def watermark_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Cursor per incremental source after a first load."""
+    L = Landing(spark, folder)
+    return R.watermark_state({
+        "sales_order": L.vbak.select("erdat"),
+        "billing": L.vbrk.select("erdat"),
+        "receivables": L.ar_items.select("budat"),
+    })
+
+
+# --------------------------------------------------------------------------- refreshes
+
+
+def changed_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects changed since the change cursor, routed to their entity."""
+    return R.changed_objects(Landing(spark, folder).change_log, DEFAULT_SETTINGS.change_cursor)
+
+
+def billing_change_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Cursor-loaded billing with every changed invoice re-read in full."""
+    L = Landing(spark, folder)
+    s = DEFAULT_SETTINGS
+    return R.billing_change_refresh(L.vbrk, L.vbrp, L.vbpa, L.change_log, s.change_cursor, s.loaded_at)
+
+
+def apply_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer master with field-level change documents applied."""
+    L = Landing(spark, folder)
+    return R.apply_customer_changes(L.kna1, L.change_log)
+
+
+def cancellation_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Cursor-loaded billing plus the current rows of cancelled invoices."""
+    L = Landing(spark, folder)
+    s = DEFAULT_SETTINGS
+    return R.cancellation_refresh(L.vbrk, L.vbrp, L.vbpa, s.change_cursor, s.loaded_at)
+
+
+def late_clearing_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Cursor-loaded receivables plus items cleared since the cursor."""
+    s = DEFAULT_SETTINGS
+    return R.late_clearing_refresh(Landing(spark, folder).ar_items, s.change_cursor, s.loaded_at)
+
+
+def incremental_replay_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys where a two-window load with a replay differs from one full load."""
+    L = Landing(spark, folder)
+    s = DEFAULT_SETTINGS
+    return R.incremental_replay_check(L.vbrk, L.vbrp, L.vbpa, s.replay_split, s.loaded_at)
+
+
+# --------------------------------------------------------------------------- profiling and validation
+
+
+def row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows read, rows after cleaning and distinct rows of each landed table."""
+    L = Landing(spark, folder)
+    parts = [P.row_counts(t, trim_strings(L.table(t))) for t in ERP_TABLES]
+    return _union(parts)
+
+
+def raw_value_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs, blanks, padding, sentinels and bad dates/amounts of every landed column."""
+    L = Landing(spark, folder)
+    return _union([P.raw_value_profile(t, L.table(t)) for t in ERP_TABLES])
+
+
+def billing_code_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequency of category, status and cancellation codes on billing headers."""
+    return P.code_frequency(Landing(spark, folder).vbrk, ["vbtyp", "rfbsk", "fksto"])
+
+
+def grain_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys that occur more than once in each extract whose grain is declared."""
+    L = Landing(spark, folder)
+    s = DEFAULT_SETTINGS
+    checks = [
+        P.grain_check("kna1", L.kna1, ["kunnr"]),
+        P.grain_check("customer_extract", B.bronze_customer(L.kna1, L.adrc, s.loaded_at), ["customer_number"]),
+        P.grain_check("vbak", L.vbak, ["vbeln"]),
+        P.grain_check("vbap", L.vbap, ["vbeln", "posnr"]),
+        P.grain_check("vbrk", L.vbrk, ["vbeln"]),
+        P.grain_check("vbrp", L.vbrp, ["vbeln", "posnr"]),
+        P.grain_check("equi", L.equi, ["equnr"]),
+        P.grain_check("equi_batch", L.equi, ["charge", "swerk"], where=non_blank("charge")),
+        P.grain_check("ar_items", L.ar_items, list(B.RECEIVABLE_KEYS)),
+    ]
+    return _union(checks)
+
+
+def gold_contract_check(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs and malformed dates or amounts per column of the invoice item feed."""
+    return V.gold_contract_check(gold_invoice_item(spark, folder), ["issuedAt", "createdAt", "updatedAt"],
+                                 ["itemQuantity", "itemUnitValue", "itemTotalValue"])
+
+
+def golden_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Differences between the census feed and an independent rebuild of it.
+
+    The expected side is rebuilt from the stored Bronze and Silver layers
+    (written and read back), so the diff checks the whole store-and-reload
+    path against the in-memory chain; a correct pipeline gives no rows.
+    """
+    expected = gold_sales_census(spark, folder)
+    L = Landing(spark, folder)
+    s = DEFAULT_SETTINGS
+    bill = _store(spark, S.silver_billing(B.bronze_billing(L.vbrk, L.vbrp, L.vbpa, s.loaded_at)), "silver-billing")
+    mat = _store(spark, materials(spark, folder), "silver-material")
+    equ = _store(spark, equipment(spark, folder), "silver-equipment")
+    cus = _store(spark, customers(spark, folder), "silver-customer")
+    actual = G.gold_sales_census(bill, equ, cus, mat)
+    return V.golden_diff(actual, expected)
+
+
+# --------------------------------------------------------------------------- discovery and audits
+
+
+def machinery_manufacturers(spark: SparkSession, folder: str) -> DataFrame:
+    """Manufacturer codes among machinery materials."""
+    return D.machinery_manufacturers(Landing(spark, folder).mara)
+
+
+def division_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Machinery division codes labelled Machinery or Check pattern."""
+    return D.division_profile(Landing(spark, folder).mara)
+
+
+def credit_sign_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Negative versus positive credit-memo item amounts."""
+    L = Landing(spark, folder)
+    return D.credit_sign_audit(L.vbrk, L.vbrp)
+
+
+def plants_in_use(spark: SparkSession, folder: str) -> DataFrame:
+    """Plants on invoice lines with their line counts."""
+    return D.plants_in_use(Landing(spark, folder).vbrp)
+
+
+def equipment_match_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of machinery invoice lines that find their unit."""
+    return D.equipment_match_rate(billing(spark, folder), materials(spark, folder), equipment(spark, folder))
+
+
+def unmatched_machine_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Machinery invoice lines without a unit, with the reason."""
+    return D.unmatched_machine_lines(billing(spark, folder), materials(spark, folder), equipment(spark, folder))
+
+
+def shared_batch_equipment(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches holding several units in a plant, and the unit kept."""
+    return D.shared_batch_equipment(equipment(spark, folder))
+
+
+def seller_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with a missing, item-only or ambiguous seller."""
+    L = Landing(spark, folder)
+    return D.seller_conflicts(L.vbak, L.vbrk, L.vbpa)
+
+
+def seller_scalar_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Header seller per invoice by single-value lookup; fails on two matches."""
+    L = Landing(spark, folder)
+    return D.seller_scalar_lookup(L.vbrk, L.vbpa)
+
+
+def dated_address_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with every default address version valid on the as-of date."""
+    L = Landing(spark, folder)
+    return D.dated_address_join(L.kna1, L.adrc, DEFAULT_SETTINGS.as_of)
+
+
+def invoices_for_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice lines billing items of machine orders (one hop)."""
+    L = Landing(spark, folder)
+    return D.invoices_for_orders(L.vbak, L.vbrp)
+
+
+def scoped_billing_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice headers of one sales organisation from a date on."""
+    return D.scoped_billing_extract(Landing(spark, folder).vbrk)
+
+
+def newest_invoices_top(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 most recent invoices by billing date."""
+    return D.newest_invoices_top(Landing(spark, folder).vbrk)
+
+
+def receivable_status_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Receivable items tagged OPEN or CLEARED."""
+    return D.receivable_status_tags(Landing(spark, folder).ar_items)
+
+
+def seller_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Sellers who hold a customer account, with contact data."""
+    L = Landing(spark, folder)
+    return D.seller_directory(L.vbpa, L.kna1, L.adrc)
+
+
+# --------------------------------------------------------------------------- export and delivery
+
+
+def template_ingest_etl(spark: SparkSession, folder: str) -> DataFrame:
+    """Trim a landed table, drop all-NULL rows, store it and check the counts."""
+    vbrp = Landing(spark, folder).vbrp
+    cleaned = trim_strings(vbrp).na.drop(how="all")
+    target = new_location(spark, "ingest-vbrp")
+    cleaned.write.mode("overwrite").parquet(target)
+    stored = spark.read.parquet(target)
+    counts = P.row_counts("vbrp", vbrp).select("rows_read", "rows_clean")
+    written = stored.agg(F.count(F.lit(1)).alias("rows_written"))
+    check = counts.join(written, how="inner", on=F.col("rows_clean") == F.col("rows_written"))
+    if check.limit(1).count() == 0:
+        raise RuntimeError(f"rows written to {target} differ from rows after cleaning")
+    return stored
+
+
+def template_gold_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per value of a stored table's first column, written as CSV."""
+    stored = _store(spark, Landing(spark, folder).vbrp, "stored-vbrp")
+    counts = first_column_counts(stored)
+    write_csv(counts, new_location(spark, "vbrp-counts-csv"))
+    return counts
+
+
+def gold_feed_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The census feed exported as CSV and read back."""
+    return export_csv(gold_sales_census(spark, folder), new_location(spark, "census-csv"))
+
+
+def payload_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice item feed packed into stored JSON payloads of at most 500 records."""
+    batches = BT.payload_batches(gold_invoice_item(spark, folder), "invoiceItem", DEFAULT_SETTINGS.batch_size)
+    return _store(spark, batches, "payloads-invoice-item")
+
+
+FEEDS = {
+    "customer": gold_customer, "property": gold_property, "item": gold_item, "seller": gold_seller,
+    "order": gold_order, "orderItem": gold_order_item, "invoice": gold_invoice,
+    "invoiceItem": gold_invoice_item, "receivable": gold_receivable, "salesCensus": gold_sales_census,
+}
+
+
+def all_feed_batches(spark: SparkSession, folder: str) -> DataFrame:
+    parts = [BT.payload_batches(fn(spark, folder), name, DEFAULT_SETTINGS.batch_size) for name, fn in FEEDS.items()]
+    return _store(spark, _union(parts), "payloads-all")
+
+
+def deliver_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliver the ten feeds' stored batches (dry run: payloads validated, nothing sent).
+
+    Returns the final outcome per batch.
+    """
+    batches = all_feed_batches(spark, folder)
+    log = DL.deliver_batches(batches, DL.ValidatingTransport(DEFAULT_SETTINGS.batch_size),
+                             DL.DeliveryPolicy(requests_per_minute=10**9), sleep=lambda _s: None)
+    return DL.final_outcomes(log)
+
+
+def send_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Append-only attempt log of a dry-run delivery, read back from storage."""
+    batches = all_feed_batches(spark, folder)
+    log = DL.deliver_batches(batches, DL.ValidatingTransport(DEFAULT_SETTINGS.batch_size),
+                             DL.DeliveryPolicy(requests_per_minute=10**9), sleep=lambda _s: None)
+    return DL.append_send_log(log, new_location(spark, "send-log"))
+
+
+# --------------------------------------------------------------------------- streams
+
+
+def billing_stream_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed billing files into Bronze billing and return the table."""
+    location = new_location(spark, "stream-billing")
+    landed = {t: landed_stream_path(folder, t) for t in ("vbrk", "vbrp", "vbpa")}
+    query = start_billing_stream(spark, landed, location, f"{location}/_checkpoint",
+                                 loaded_at=DEFAULT_SETTINGS.loaded_at)
+    query.awaitTermination()
+    return current_bronze(spark, location)
+
+
+def change_log_stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the change log into the per-object change signal and return it."""
+    location = new_location(spark, "stream-changes")
+    query = start_change_stream(spark, landed_stream_path(folder, "change_log"), location, f"{location}/_checkpoint")
+    query.awaitTermination()
+    return change_signal(spark, location)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -52,6 +52,16 @@ def landed_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
+def landed_stream_path(folder: str, table: str) -> str:
+    """Path pattern a file stream watches for one landed table.
+
+    A landing folder per table (``folder/vbrk/``) is watched as a folder; a
+    single landed file (``folder/vbrk.parquet``) is matched by a one-name glob,
+    since a file stream source needs a folder or a pattern.
+    """
+    return f"{folder.rstrip('/')}/{{{table}.parquet}}"
+
+
 def read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one landed table from ``folder`` with its declared text schema."""
     return spark.read.schema(landed_schema(table)).parquet(landed_path(folder, table))

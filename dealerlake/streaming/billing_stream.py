@@ -1,0 +1,91 @@
+"""Streaming Bronze billing load over landed header, item and partner files.
+
+One streaming query reads the three landed folders as file streams with the
+declared text schemas and wraps each row in a small envelope
+``(source, vbeln, bucket, row)``.  Each micro-batch:
+
+1. stores its envelopes under ``raw/batch_id=N`` (overwriting that folder, so
+   a replayed batch never duplicates rows);
+2. re-derives the Bronze rows of every invoice the batch touched from all
+   raw rows of those invoices, with the same rule as the batch load, so
+   headers or partners that arrive after their items still take effect;
+3. stores them under ``bronze/batch_id=N``.
+
+The current Bronze table is the newest version of each (vbeln, posnr).
+Raw rows are bucketed by invoice number, and the re-derivation joins on the
+bucket, so dynamic partition pruning reads only the buckets a batch touched.
+No event-time watermark is used: an old invoice may change at any time.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dealerlake.operators.relational import latest_per_key
+from dealerlake.plans import bronze as B
+from dealerlake.sources.landing import landed_schema
+
+SOURCES = ("vbrk", "vbrp", "vbpa")
+RAW_BUCKETS = 64
+
+
+def _envelope(stream: DataFrame, source: str) -> DataFrame:
+    return stream.select(
+        F.lit(source).alias("source"), F.col("vbeln"),
+        F.pmod(F.xxhash64("vbeln"), F.lit(RAW_BUCKETS)).cast("int").alias("bucket"),
+        F.to_json(F.struct(*[F.col(c) for c in stream.columns])).alias("row"),
+    )
+
+
+def _unwrap(raw: DataFrame, source: str) -> DataFrame:
+    schema = landed_schema(source)
+    parsed = raw.where(F.col("source") == source).select(F.from_json("row", schema).alias("r"))
+    return parsed.select("r.*")
+
+
+def derive_bronze(raw: DataFrame, loaded_at) -> DataFrame:
+    """Bronze billing rows from accumulated raw envelopes (batch-load rule)."""
+    return B.bronze_billing(_unwrap(raw, "vbrk"), _unwrap(raw, "vbrp"), _unwrap(raw, "vbpa"), loaded_at, None)
+
+
+def current_bronze(spark: SparkSession, location: str) -> DataFrame:
+    """The Bronze billing table: newest stored version of each invoice item."""
+    versions = spark.read.parquet(f"{location}/bronze")
+    latest = latest_per_key(versions, list(B.BILLING_KEYS), [F.col("batch_id")])
+    return latest.select(*B.BILLING_COLUMNS, "_loaded_at", "_source")
+
+
+def start_billing_stream(spark: SparkSession, landed: dict[str, str], location: str, checkpoint: str,
+                         loaded_at: datetime | None = None, available_now: bool = True,
+                         max_files_per_trigger: int | None = None):
+    """Start the stream; ``landed`` maps vbrk/vbrp/vbpa to their landing paths.
+
+    ``loaded_at`` fixes the load time (tests); by default each micro-batch
+    stamps its own time.
+    """
+    streams = []
+    for source in SOURCES:
+        reader = spark.readStream.schema(landed_schema(source))
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        streams.append(_envelope(reader.parquet(landed[source]), source))
+    envelopes = streams[0].unionByName(streams[1]).unionByName(streams[2])
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        batch.persist()
+        batch.write.mode("overwrite").partitionBy("bucket").parquet(f"{location}/raw/batch_id={batch_id}")
+        touched = batch.select("bucket", "vbeln").distinct()
+        raw = session.read.parquet(f"{location}/raw")
+        affected = raw.join(touched, on=["bucket", "vbeln"], how="left_semi")
+        stamp = loaded_at or datetime.now()
+        rows = derive_bronze(affected, stamp)
+        rows.write.mode("overwrite").parquet(f"{location}/bronze/batch_id={batch_id}")
+        batch.unpersist()
+
+    writer = envelopes.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="4 hours")
+    return writer.start()
