@@ -521,3 +521,15 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def receivable_aging(spark: SparkSession, folder: str) -> DataFrame:
+    """Open receivable amounts by days-past-due bucket as of the run's date."""
+    return D.receivable_aging(receivables(spark, folder), DEFAULT_SETTINGS.as_of)
+
+
+def payload_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice item feed versus the records unpacked from its stored payloads."""
+    feed = gold_invoice_item(spark, folder)
+    batches = _store(spark, BT.payload_batches(feed, "invoiceItem", DEFAULT_SETTINGS.batch_size), "payloads-check")
+    return BT.payload_round_trip(feed, batches)

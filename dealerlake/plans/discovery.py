@@ -214,3 +214,30 @@ def seller_directory(vbpa: DataFrame, kna1: DataFrame, adrc: DataFrame) -> DataF
         F.col("kunnr").alias("seller_account"), F.col("stcd1").alias("tax_id"), F.col("name1").alias("name"),
         F.col("tel_number").alias("phone"), F.lit("").alias("email"), F.col("erdat").alias("created"),
     ))
+
+
+# --------------------------------------------------------------------------- receivable aging
+
+# Days-past-due buckets of open receivables: (label, first day, last day).
+AGING_BUCKETS = (("not due", None, 0), ("1-30", 1, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("over 90", 91, None))
+
+
+def receivable_aging(receivable: DataFrame, as_of: date) -> DataFrame:
+    """Open receivable amounts per company, customer and days-past-due bucket.
+
+    Items without a due date are reported as ``no due date``.  One grouped
+    aggregate; the status of open items depends on ``as_of`` and is
+    recomputed on every run.
+    """
+    open_items = receivable.where(~F.col("is_cleared"))
+    days = F.datediff(F.lit(as_of), F.col("due_date"))
+    bucket = F.when(F.col("due_date").isNull(), F.lit("no due date"))
+    for label, lo, hi in AGING_BUCKETS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (days >= lo)
+        if hi is not None:
+            cond = cond & (days <= hi)
+        bucket = bucket.when(cond, F.lit(label))
+    return open_items.groupBy("company_code", "customer_id", "currency", bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n_items"), F.sum("amount").cast("decimal(25,2)").alias("open_amount"))
