@@ -26,8 +26,12 @@ def col_of(c: str | Column) -> Column:
 
 
 def strip_spaces(c: str | Column) -> Column:
-    """Remove leading and trailing spaces only; tabs and inner spaces stay."""
-    return F.btrim(col_of(c), F.lit(" "))
+    """Remove leading and trailing spaces only; tabs and inner spaces stay.
+
+    Spark's one-argument ``trim`` strips exactly the ASCII space and takes
+    the fast path that a custom trim string would not.
+    """
+    return F.trim(col_of(c))
 
 
 def is_blank(c: str | Column) -> Column:

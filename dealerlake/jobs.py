@@ -25,7 +25,7 @@ from dealerlake.plans import refresh as R
 from dealerlake.plans import silver as S
 from dealerlake.session import new_location
 from dealerlake.settings import DEFAULT_SETTINGS, RunSettings
-from dealerlake.sources.files import export_csv, write_csv, write_parquet
+from dealerlake.sources.files import export_csv, write_csv, write_json_lines, write_parquet
 from dealerlake.sources.landing import ERP_TABLES, Landing, landed_stream_path
 from dealerlake.streaming.billing_stream import current_bronze, start_billing_stream
 from dealerlake.streaming.change_stream import change_signal, start_change_stream
@@ -460,8 +460,9 @@ def gold_feed_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Invoice item feed packed into stored JSON payloads of at most 500 records."""
-    batches = BT.payload_batches(gold_invoice_item(spark, folder), "invoiceItem", DEFAULT_SETTINGS.batch_size)
-    return _store(spark, batches, "payloads-invoice-item")
+    batches = BT.payload_batches(gold_invoice_item(spark, folder), "invoiceItem", DEFAULT_SETTINGS.batch_size,
+                                 staging=new_location(spark, "records-invoice-item"))
+    return write_json_lines(batches, new_location(spark, "payloads-invoice-item"))
 
 
 FEEDS = {
@@ -472,8 +473,9 @@ FEEDS = {
 
 
 def all_feed_batches(spark: SparkSession, folder: str) -> DataFrame:
-    parts = [BT.payload_batches(fn(spark, folder), name, DEFAULT_SETTINGS.batch_size) for name, fn in FEEDS.items()]
-    return _store(spark, _union(parts), "payloads-all")
+    parts = [BT.payload_batches(fn(spark, folder), name, DEFAULT_SETTINGS.batch_size,
+                                staging=new_location(spark, f"records-{name}")) for name, fn in FEEDS.items()]
+    return write_json_lines(_union(parts), new_location(spark, "payloads-all"))
 
 
 def deliver_feeds(spark: SparkSession, folder: str) -> DataFrame:
@@ -531,5 +533,7 @@ def receivable_aging(spark: SparkSession, folder: str) -> DataFrame:
 def payload_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Invoice item feed versus the records unpacked from its stored payloads."""
     feed = gold_invoice_item(spark, folder)
-    batches = _store(spark, BT.payload_batches(feed, "invoiceItem", DEFAULT_SETTINGS.batch_size), "payloads-check")
+    batches = write_json_lines(BT.payload_batches(feed, "invoiceItem", DEFAULT_SETTINGS.batch_size,
+                                                  staging=new_location(spark, "records-check")),
+                               new_location(spark, "payloads-check"))
     return BT.payload_round_trip(feed, batches)
