@@ -35,11 +35,22 @@ def text(c: str | Column) -> Column:
 
 
 def unit_value(total: str | Column, qty: str | Column) -> Column:
-    """Line total divided by quantity, half-up to two places; NULL for 0 or NULL."""
+    """Line total (2 decimals) divided by quantity (3 decimals), rounded half up
+    to two places; NULL when the quantity is 0 or NULL.
+
+    Computed exactly in integer cents, ``round(100 * t / q)`` as
+    ``floor((2|T|*1000 + |Q|) / (2|Q|))`` with ``T = 100t`` and ``Q = 1000q``,
+    so no intermediate rounding can move a value across a half-cent.
+    """
     t, q = col_of(total), col_of(qty)
-    return F.when(q.isNull() | (q == 0), F.lit(None)).otherwise(
-        F.round(t.cast("decimal(38,6)") / q.cast("decimal(38,6)"), 2)
-    )
+    big = "decimal(38,0)"
+    cents_in = (t * 100).cast(big)
+    thousandths = (q * 1000).cast(big)
+    num = F.abs(cents_in) * 2000 + F.abs(thousandths)
+    den = F.abs(thousandths) * 2
+    whole = ((num - F.pmod(num, den)) / den).cast(big)
+    signed = whole * F.signum(cents_in).cast(big) * F.signum(thousandths).cast(big)
+    return F.when(q.isNull() | (q == 0), F.lit(None)).otherwise((signed / 100).cast("decimal(38,2)"))
 
 
 def composite_id(*parts: str | Column) -> Column:

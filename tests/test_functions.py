@@ -105,3 +105,17 @@ def test_flag_set_null_is_false(spark):
     assert got == [True, True, False, False, False]
     assert one_col(spark, [" "]).select(C.is_blank("v")).first()[0] is True
     assert one_col(spark, [None]).select(F.coalesce(C.non_blank("v"), F.lit("n"))).first()[0] is False
+
+
+def test_unit_value_matches_exact_decimal_brute_force(spark):
+    import random
+    from decimal import ROUND_HALF_UP
+
+    rng = random.Random(7)
+    rows = [(Decimal("24.69"), Decimal("2")), (Decimal("-24.69"), Decimal("2")), (Decimal("1.00"), Decimal("0.003"))]
+    rows += [(Decimal(rng.randint(-10**12, 10**12)) / 100, Decimal(rng.randint(1, 10**9)) / 1000) for _ in range(2000)]
+    df = spark.createDataFrame(rows, "t decimal(15,2), q decimal(13,3)")
+    for r in df.select("t", "q", FM.unit_value("t", "q").alias("u")).collect():
+        x = r.t / r.q
+        expected = abs(x).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) * (1 if x >= 0 else -1)
+        assert r.u == expected, (r.t, r.q, r.u, expected)
