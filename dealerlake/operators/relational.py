@@ -125,3 +125,18 @@ def semi_filter(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFra
 
 def non_blank_filter(df: DataFrame, column: str) -> DataFrame:
     return df.where(~is_blank(column))
+
+
+def config_lookup(df: DataFrame, config: DataFrame, key: str, value: str, default: str = "",
+                  max_rows: int = 10_000) -> DataFrame:
+    """Resolve a setting from a small configuration table, ``default`` when absent.
+
+    The configuration is broadcast only after its row count is checked
+    against ``max_rows``; a larger table is joined without the hint and the
+    planner picks the strategy from its size.
+    """
+    settings = config.select(key, value).dropDuplicates([key])
+    small = settings.limit(max_rows + 1).count() <= max_rows
+    side = F.broadcast(settings) if small else settings
+    joined = df.join(side, on=key, how="left")
+    return joined.withColumn(value, F.coalesce(F.col(value), F.lit(default)))

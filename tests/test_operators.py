@@ -216,3 +216,21 @@ def test_header_fields_from_lowest_numeric_item(spark):
 def test_flag_set_on_cancel_wins_tie(spark):
     df = spark.createDataFrame([("k", "20240101", ""), ("k", "20240101", "X")], "key string, aedat string, fksto string")
     assert latest_per_key(df, ["key"], [parse_date("aedat"), flag_set("fksto")]).first()["fksto"] == "X"
+
+
+def test_table_helpers(spark):
+    from dealerlake.operators import cleaning as CL
+    from dealerlake.operators.relational import config_lookup
+
+    df = spark.createDataFrame([("1", " a ", "X"), ("2", None, None), (None, None, None)], "k string, v string, f string")
+    assert CL.drop_empty_rows(df).count() == 2
+    assert CL.project_rename(df, {"v": "value", "k": "key"}).columns == ["value", "key"]
+    assert [r["k"] for r in CL.soft_delete_filter(df, "f", drop=True).collect()] == ["2", None]
+    assert [r["k"] for r in CL.key_list_filter(df, "k", ["2"]).collect()] == ["2"]
+    assert [r["k"] for r in CL.key_list_filter(df, "k", spark.createDataFrame([("1",)], "x string")).collect()] == ["1"]
+    assert CL.stringify_columns(spark.createDataFrame([(5,)], "n int")).schema.simpleString() == "struct<n:string>"
+    assert [r["k"] for r in CL.ordered_extract(df.where("k is not null"), "k", descending=("k",)).collect()] == ["2", "1"]
+    assert CL.union_all(df, df).count() == 6
+    config = spark.createDataFrame([("1", "CL01")], "k string, company string")
+    got = {r["k"]: r["company"] for r in config_lookup(df, config, "k", "company", default="?").collect()}
+    assert got == {"1": "CL01", "2": "?", None: "?"}
