@@ -127,6 +127,41 @@ def sales_order_extract(vbak: DataFrame, vbap: DataFrame, vbpa: DataFrame, water
                          for c in (*SALES_ORDER_COLUMNS, *extra_item_columns)])
 
 
+BILLING_HEADER_COLUMNS = ("vbeln", "fkart", "fkdat", "vkorg", "vtweg", "spart", "kunag", "kunrg", "netwr", "waerk",
+                          "bukrs", "vbtyp", "rfbsk", "fksto", "sfakn", "erdat", "aedat")
+BILLING_ITEM_COLUMNS = ("vbeln", "posnr", "matnr", "arktx", "fkimg", "vrkme", "netwr", "mwsbp", "werks", "matkl",
+                        "pstyv", "aubel", "charg")
+
+
+def billing_headers(vbrk: DataFrame, watermark: date | None = None) -> DataFrame:
+    """Best header version per invoice: latest change date, then cancelled first.
+
+    The pick is a max over (change date, cancelled, row), so it can be taken
+    over any split of the rows and combined again with the same function.
+    """
+    return latest_per_key(vbrk.where(since("erdat", watermark)).select(*BILLING_HEADER_COLUMNS), ["vbeln"],
+                          [parse_date("aedat"), flag_set("fksto")])
+
+
+def billing_items(vbrp: DataFrame) -> DataFrame:
+    """One row per invoice item (repeated pulls collapse)."""
+    return latest_per_key(vbrp.select(*BILLING_ITEM_COLUMNS), ["vbeln", "posnr"])
+
+
+def header_sellers(vbpa: DataFrame) -> DataFrame:
+    """Lowest header-level seller per document (combinable with ``min``)."""
+    return header_partner(vbpa)
+
+
+def assemble_billing(items: DataFrame, headers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Join reduced items, headers and sellers into Bronze billing rows."""
+    rows = items.withColumnRenamed("netwr", "netwr_i").join(
+        headers.withColumnRenamed("netwr", "netwr_h"), on="vbeln", how="inner")
+    rows = lookup(rows, sellers, ["vbeln"], ["vbeln"], how="left")
+    return rows.select(*[F.coalesce("parnr", F.lit("")).alias("parnr") if c == "parnr" else F.col(c)
+                         for c in BILLING_COLUMNS])
+
+
 def billing_extract(vbrk: DataFrame, vbrp: DataFrame, vbpa: DataFrame, watermark: date | None = None) -> DataFrame:
     """Invoice items with header and header seller; one row per invoice item.
 
@@ -135,20 +170,7 @@ def billing_extract(vbrk: DataFrame, vbrp: DataFrame, vbpa: DataFrame, watermark
     earlier uncancelled pull.  Because the choice depends only on the header,
     the best header per invoice is picked first and then joined to the items.
     """
-    header_cols = ["vbeln", "fkart", "fkdat", "vkorg", "vtweg", "spart", "kunag", "kunrg", "netwr", "waerk",
-                   "bukrs", "vbtyp", "rfbsk", "fksto", "sfakn", "erdat", "aedat"]
-    headers = latest_per_key(
-        vbrk.where(since("erdat", watermark)).select(*header_cols),
-        ["vbeln"], [parse_date("aedat"), flag_set("fksto")],
-    ).withColumnRenamed("netwr", "netwr_h")
-    item_cols = ["vbeln", "posnr", "matnr", "arktx", "fkimg", "vrkme", "netwr", "mwsbp", "werks", "matkl",
-                 "pstyv", "aubel", "charg"]
-    items = latest_per_key(vbrp.select(*item_cols), ["vbeln", "posnr"]).withColumnRenamed("netwr", "netwr_i")
-    sellers = header_partner(vbpa)
-    rows = items.join(headers, on="vbeln", how="inner")
-    rows = lookup(rows, sellers, ["vbeln"], ["vbeln"], how="left")
-    return rows.select(*[F.coalesce("parnr", F.lit("")).alias("parnr") if c == "parnr" else F.col(c)
-                         for c in BILLING_COLUMNS])
+    return assemble_billing(billing_items(vbrp), billing_headers(vbrk, watermark), header_sellers(vbpa))
 
 
 def receivable_extract(ar_items: DataFrame, watermark: date | None = None) -> DataFrame:

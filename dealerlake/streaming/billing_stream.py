@@ -2,19 +2,25 @@
 
 One streaming query reads the three landed folders as file streams with the
 declared text schemas and wraps each row in a small envelope
-``(source, vbeln, bucket, row)``.  Each micro-batch:
-
-1. stores its envelopes under ``raw/batch_id=N`` (overwriting that folder, so
-   a replayed batch never duplicates rows);
-2. re-derives the Bronze rows of every invoice the batch touched from all
-   raw rows of those invoices, with the same rule as the batch load, so
-   headers or partners that arrive after their items still take effect;
-3. stores them under ``bronze/batch_id=N``.
-
-The current Bronze table is the newest version of each (vbeln, posnr).
-Raw rows are bucketed by invoice number, and the re-derivation joins on the
-bucket, so dynamic partition pruning reads only the buckets a batch touched.
-No event-time watermark is used: an old invoice may change at any time.
+``(source, vbeln, bucket, row)``.  The batch load's rule is a fold: best
+header per invoice (max), one row per item (max), lowest header seller per
+invoice (min).  So each micro-batch:
+
+1. reduces its own rows to those three partial tables and stores them under
+   ``state/<kind>/batch_id=N`` (overwriting that folder, so a replayed batch
+   never duplicates anything);
+2. for every invoice it touched, combines the stored partials of that
+   invoice across all batches with the same max/min, which equals the rule
+   over all rows ever delivered, so headers or partners arriving after their
+   items still take effect;
+3. stores the resulting Bronze rows under ``bronze/batch_id=N``.
+
+The current Bronze table is the newest stored version of each (vbeln, posnr).
+Partials hold one row per key and batch, far fewer than the raw pulls, and
+are bucketed by invoice number; step 2 joins on the bucket so that dynamic
+partition pruning skips untouched buckets.  A periodic compaction may fold
+old partials into one batch with the same functions.  No event-time
+watermark is used: an old invoice may change at any time.
 """
 
 from __future__ import annotations
@@ -29,26 +35,41 @@ from dealerlake.plans import bronze as B
 from dealerlake.sources.landing import landed_schema
 
 SOURCES = ("vbrk", "vbrp", "vbpa")
-RAW_BUCKETS = 64
+STATE_BUCKETS = 64
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("vbeln"), F.lit(STATE_BUCKETS)).cast("int")
 
 
 def _envelope(stream: DataFrame, source: str) -> DataFrame:
     return stream.select(
-        F.lit(source).alias("source"), F.col("vbeln"),
-        F.pmod(F.xxhash64("vbeln"), F.lit(RAW_BUCKETS)).cast("int").alias("bucket"),
+        F.lit(source).alias("source"), F.col("vbeln"), _bucket().alias("bucket"),
         F.to_json(F.struct(*[F.col(c) for c in stream.columns])).alias("row"),
     )
 
 
-def _unwrap(raw: DataFrame, source: str) -> DataFrame:
-    schema = landed_schema(source)
-    parsed = raw.where(F.col("source") == source).select(F.from_json("row", schema).alias("r"))
+def _unwrap(envelopes: DataFrame, source: str) -> DataFrame:
+    parsed = envelopes.where(F.col("source") == source).select(F.from_json("row", landed_schema(source)).alias("r"))
     return parsed.select("r.*")
 
 
-def derive_bronze(raw: DataFrame, loaded_at) -> DataFrame:
-    """Bronze billing rows from accumulated raw envelopes (batch-load rule)."""
-    return B.bronze_billing(_unwrap(raw, "vbrk"), _unwrap(raw, "vbrp"), _unwrap(raw, "vbpa"), loaded_at, None)
+def partials(envelopes: DataFrame) -> dict[str, DataFrame]:
+    """The micro-batch reduced to best headers, items and lowest sellers."""
+    return {
+        "headers": B.billing_headers(_unwrap(envelopes, "vbrk")),
+        "items": B.billing_items(_unwrap(envelopes, "vbrp")),
+        "sellers": B.header_sellers(_unwrap(envelopes, "vbpa")),
+    }
+
+
+def combine(state: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Fold stored partials of many batches with the same max/min rules."""
+    return {
+        "headers": B.billing_headers(state["headers"]),
+        "items": B.billing_items(state["items"]),
+        "sellers": state["sellers"].groupBy("vbeln").agg(F.min("parnr").alias("parnr")),
+    }
 
 
 def current_bronze(spark: SparkSession, location: str) -> DataFrame:
@@ -73,16 +94,22 @@ def start_billing_stream(spark: SparkSession, landed: dict[str, str], location:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         streams.append(_envelope(reader.parquet(landed[source]), source))
     envelopes = streams[0].unionByName(streams[1]).unionByName(streams[2])
+    columns = {"headers": B.BILLING_HEADER_COLUMNS, "items": B.BILLING_ITEM_COLUMNS, "sellers": ("vbeln", "parnr")}
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         batch.persist()
-        batch.write.mode("overwrite").partitionBy("bucket").parquet(f"{location}/raw/batch_id={batch_id}")
+        for kind, part in partials(batch).items():
+            part.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(
+                f"{location}/state/{kind}/batch_id={batch_id}")
         touched = batch.select("bucket", "vbeln").distinct()
-        raw = session.read.parquet(f"{location}/raw")
-        affected = raw.join(touched, on=["bucket", "vbeln"], how="left_semi")
-        stamp = loaded_at or datetime.now()
-        rows = derive_bronze(affected, stamp)
+        state = {}
+        for kind, cols in columns.items():
+            stored = session.read.parquet(f"{location}/state/{kind}")
+            state[kind] = stored.join(touched, on=["bucket", "vbeln"], how="left_semi").select(*cols)
+        folded = combine(state)
+        rows = B.audit(B.assemble_billing(folded["items"], folded["headers"], folded["sellers"]), "billing",
+                       loaded_at or datetime.now())
         rows.write.mode("overwrite").parquet(f"{location}/bronze/batch_id={batch_id}")
         batch.unpersist()
 
