@@ -77,6 +77,22 @@ def spread_unmatchable(key: Column, matchable: Column, spread: Column) -> Column
     return F.when(matchable, key).otherwise(F.concat(F.lit("\u0000"), spread.cast("string")))
 
 
+# Largest dimension (rows) that a lookup broadcasts once its size is checked.
+DIMENSION_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``dim`` for broadcast only if it holds at most ``max_rows`` rows.
+
+    The count runs on the (small) dimension, not on the fact.  Beyond the
+    bound the dimension is returned unhinted and the planner joins by
+    sort-merge, with adaptive skew handling for hot keys.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim
+
+
 def lookup(
     fact: DataFrame,
     dim: DataFrame,
@@ -85,12 +101,15 @@ def lookup(
     how: str = "left",
     matchable: Column | None = None,
     spread: Column | None = None,
+    broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Join ``fact`` to a key-unique ``dim`` and return fact columns plus the
     dimension's non-key columns.
 
     ``matchable`` marks fact rows that may match at all; the others keep their
     row (left) with NULL dimension columns and are spread by ``spread``.
+    With ``broadcast_rows`` the dimension is broadcast when its checked row
+    count is within that bound, so the fact is not shuffled for the join.
     """
     dim_keys = list(dim_keys)
     fact_key_cols = [col_of(k) for k in fact_keys]
@@ -102,6 +121,8 @@ def lookup(
     f = fact.select("*", *[k.alias(t) for k, t in zip(fact_key_cols, tmp)])
     d = dim.select(*[F.col(k).alias(t) for k, t in zip(dim_keys, tmp)],
                    *[F.col(c) for c in dim.columns if c not in dim_keys])
+    if broadcast_rows is not None:
+        d = bounded_broadcast(d, broadcast_rows)
     return f.join(d, on=tmp, how=how).drop(*tmp)
 
 

@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealerlake.functions.cleaning import flag_set, is_blank, non_blank, parse_amount, parse_date, strip_spaces
-from dealerlake.operators.relational import distinct_rows, latest_per_key, lookup, semi_filter
+from dealerlake.operators.relational import (
+    DIMENSION_BROADCAST_ROWS,
+    bounded_broadcast,
+    distinct_rows,
+    latest_per_key,
+    lookup,
+    semi_filter,
+)
 from dealerlake.plans.gold import census_equipment, item_number
 
 T = strip_spaces
@@ -56,14 +63,15 @@ def plants_in_use(vbrp: DataFrame) -> DataFrame:
 
 
 def machine_lines(billing: DataFrame, material: DataFrame) -> DataFrame:
-    machines = material.where(F.col("is_jd_machine")).select("material_id")
+    machines = bounded_broadcast(material.where(F.col("is_jd_machine")).select("material_id"))
     return semi_filter(billing, machines, ["material_id"])
 
 
 def _with_unit(lines: DataFrame, equipment: DataFrame) -> DataFrame:
     return lookup(lines, census_equipment(equipment).select("batch", "plant", "_equipment_id"),
                   ["batch", "plant"], ["batch", "plant"], how="left",
-                  matchable=non_blank("batch"), spread=F.concat_ws("_", "billing_id", "billing_item"))
+                  matchable=non_blank("batch"), spread=F.concat_ws("_", "billing_id", "billing_item"),
+                  broadcast_rows=DIMENSION_BROADCAST_ROWS)
 
 
 def equipment_match_rate(billing: DataFrame, material: DataFrame, equipment: DataFrame) -> DataFrame:

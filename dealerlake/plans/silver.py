@@ -35,7 +35,7 @@ from dealerlake.functions.rules import (
     receivable_flags,
     vehicle_state,
 )
-from dealerlake.operators.relational import lookup
+from dealerlake.operators.relational import DIMENSION_BROADCAST_ROWS, lookup
 
 T = strip_spaces
 
@@ -112,7 +112,7 @@ def silver_equipment(bronze: DataFrame, material: DataFrame, states=DEFAULT_VEHI
         F.col("_loaded_at"),
     )
     mat = material.select("material_id", F.col("description").alias("model_name"), F.col("division").alias("_div"))
-    joined = lookup(units, mat, ["material_id"], ["material_id"], how="left")
+    joined = lookup(units, mat, ["material_id"], ["material_id"], how="left", broadcast_rows=DIMENSION_BROADCAST_ROWS)
     return joined.select(
         "equipment_id", "description", "serial_number", "material_id", "batch", "plant", "model_name",
         vehicle_state(F.col("_div"), states).alias("vehicle_state"), "_loaded_at",

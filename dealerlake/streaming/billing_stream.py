@@ -1,8 +1,8 @@
 """Streaming Bronze billing load over landed header, item and partner files.
 
 One streaming query reads the three landed folders as file streams with the
-declared text schemas and wraps each row in a small envelope
-``(source, vbeln, bucket, row)``.  The batch load's rule is a fold: best
+declared text schemas and stacks them by column name, each row tagged with
+its source and invoice bucket.  The batch load's rule is a fold: best
 header per invoice (max), one row per item (max), lowest header seller per
 invoice (min).  So each micro-batch:
 
@@ -43,15 +43,12 @@ def _bucket() -> F.Column:
 
 
 def _envelope(stream: DataFrame, source: str) -> DataFrame:
-    return stream.select(
-        F.lit(source).alias("source"), F.col("vbeln"), _bucket().alias("bucket"),
-        F.to_json(F.struct(*[F.col(c) for c in stream.columns])).alias("row"),
-    )
+    """Tag a landed stream with its source and invoice bucket; columns stay as landed."""
+    return stream.select(F.lit(source).alias("source"), _bucket().alias("bucket"), *stream.columns)
 
 
 def _unwrap(envelopes: DataFrame, source: str) -> DataFrame:
-    parsed = envelopes.where(F.col("source") == source).select(F.from_json("row", landed_schema(source)).alias("r"))
-    return parsed.select("r.*")
+    return envelopes.where(F.col("source") == source).select(*landed_schema(source).fieldNames())
 
 
 def partials(envelopes: DataFrame) -> dict[str, DataFrame]:
@@ -93,15 +90,17 @@ def start_billing_stream(spark: SparkSession, landed: dict[str, str], location:
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         streams.append(_envelope(reader.parquet(landed[source]), source))
-    envelopes = streams[0].unionByName(streams[1]).unionByName(streams[2])
+    envelopes = streams[0].unionByName(streams[1], allowMissingColumns=True).unionByName(
+        streams[2], allowMissingColumns=True)
     columns = {"headers": B.BILLING_HEADER_COLUMNS, "items": B.BILLING_ITEM_COLUMNS, "sellers": ("vbeln", "parnr")}
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         batch.persist()
         for kind, part in partials(batch).items():
-            part.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(
-                f"{location}/state/{kind}/batch_id={batch_id}")
+            # One file per bucket and batch keeps the state folder from filling with small files.
+            bucketed = part.withColumn("bucket", _bucket()).repartition("bucket")
+            bucketed.write.mode("overwrite").partitionBy("bucket").parquet(f"{location}/state/{kind}/batch_id={batch_id}")
         touched = batch.select("bucket", "vbeln").distinct()
         state = {}
         for kind, cols in columns.items():
