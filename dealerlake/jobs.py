@@ -23,6 +23,7 @@ from dealerlake.plans import discovery as D
 from dealerlake.plans import gold as G
 from dealerlake.plans import refresh as R
 from dealerlake.plans import silver as S
+from dealerlake.plans import views as VW
 from dealerlake.session import new_location
 from dealerlake.settings import DEFAULT_SETTINGS, RunSettings
 from dealerlake.sources.files import export_csv, write_csv, write_json_lines, write_parquet
@@ -537,3 +538,50 @@ def payload_round_trip(spark: SparkSession, folder: str) -> DataFrame:
                                                   staging=new_location(spark, "records-check")),
                                new_location(spark, "payloads-check"))
     return BT.payload_round_trip(feed, batches)
+
+
+# --------------------------------------------------------------------------- extraction views
+
+
+def extract_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer view with default address versions."""
+    L = Landing(spark, folder)
+    return VW.extract_customer(L.kna1, L.adrc)
+
+
+def extract_seller(spark: SparkSession, folder: str) -> DataFrame:
+    """Seller view: distinct seller partner numbers."""
+    return VW.extract_seller(Landing(spark, folder).vbpa)
+
+
+def extract_sales_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales order item view with header and seller."""
+    L = Landing(spark, folder)
+    return VW.extract_sales_order(L.vbak, L.vbap, L.vbpa)
+
+
+def extract_material(spark: SparkSession, folder: str) -> DataFrame:
+    """Material view with Spanish description (no plant data is landed)."""
+    L = Landing(spark, folder)
+    return VW.extract_material(L.mara, L.makt)
+
+
+def extract_billing(spark: SparkSession, folder: str) -> DataFrame:
+    """Billing item view with header, seller, order reference and batch."""
+    L = Landing(spark, folder)
+    return VW.extract_billing(L.vbrk, L.vbrp, L.vbpa)
+
+
+def extract_equipment(spark: SparkSession, folder: str) -> DataFrame:
+    """Equipment view (no equipment texts are landed)."""
+    return VW.extract_equipment(Landing(spark, folder).equi)
+
+
+def extract_receivables(spark: SparkSession, folder: str) -> DataFrame:
+    """Receivable item view, open and cleared."""
+    return VW.extract_receivables(Landing(spark, folder).ar_items)
+
+
+def extract_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Change document view of the six routed object classes."""
+    return VW.extract_change_log(Landing(spark, folder).change_log)

@@ -234,3 +234,19 @@ def test_table_helpers(spark):
     config = spark.createDataFrame([("1", "CL01")], "k string, company string")
     got = {r["k"]: r["company"] for r in config_lookup(df, config, "k", "company", default="?").collect()}
     assert got == {"1": "CL01", "2": "?", None: "?"}
+
+
+@pytest.mark.parametrize("name,width,keys", [
+    ("extract_customer", 23, None), ("extract_seller", 1, ["SellerPartner"]),
+    ("extract_sales_order", 26, ["SalesOrder", "SalesOrderItem"]), ("extract_material", 21, ["Material"]),
+    ("extract_billing", 35, ["BillingDocument", "BillingItem"]), ("extract_equipment", 11, ["EquipmentNumber"]),
+    ("extract_receivables", 22, ["CompanyCode", "Customer", "AccountingDoc", "FiscalYear", "LineItem"]),
+    ("extract_change_log", 13, None),
+])
+def test_extraction_views_width_and_key(spark, odd, name, width, keys):
+    from dealerlake import jobs
+
+    df = getattr(jobs, name)(spark, odd)
+    assert len(df.columns) == width
+    if keys:
+        assert df.groupBy(*keys).count().where("count > 1").count() == 0
