@@ -436,7 +436,7 @@ def template_ingest_etl(spark: SparkSession, folder: str) -> DataFrame:
     vbrp = Landing(spark, folder).vbrp
     cleaned = trim_strings(vbrp).na.drop(how="all")
     target = new_location(spark, "ingest-vbrp")
-    cleaned.write.mode("overwrite").parquet(target)
+    cleaned.write.mode("errorifexists").parquet(target)
     stored = spark.read.parquet(target)
     counts = P.row_counts("vbrp", vbrp).select("rows_read", "rows_clean")
     written = stored.agg(F.count(F.lit(1)).alias("rows_written"))

@@ -6,14 +6,18 @@ its source and invoice bucket.  The batch load's rule is a fold: best
 header per invoice (max), one row per item (max), lowest header seller per
 invoice (min).  So each micro-batch:
 
-1. reduces its own rows to those three partial tables and stores them under
-   ``state/<kind>/batch_id=N`` (overwriting that folder, so a replayed batch
-   never duplicates anything);
+1. reduces its own rows to those three partial tables and stores them in a
+   fresh folder under ``state/<kind>/batch_id=N``; a replayed batch stores
+   the same folds again, which the max/min combination absorbs;
 2. for every invoice it touched, combines the stored partials of that
    invoice across all batches with the same max/min, which equals the rule
    over all rows ever delivered, so headers or partners arriving after their
    items still take effect;
-3. stores the resulting Bronze rows under ``bronze/batch_id=N``.
+3. stores the resulting Bronze rows in a fresh folder under
+   ``bronze/batch_id=N``; repeated versions of a batch are identical rows.
+
+Nothing is overwritten or deleted, so a lost executor or a restart can
+only add copies that the readers' folds ignore.
 
 The current Bronze table is the newest stored version of each (vbeln, posnr).
 Partials hold one row per key and batch, far fewer than the raw pulls, and
@@ -25,6 +29,8 @@ watermark is used: an old invoice may change at any time.
 
 from __future__ import annotations
 
+import uuid
+
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,7 +77,7 @@ def combine(state: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def current_bronze(spark: SparkSession, location: str) -> DataFrame:
     """The Bronze billing table: newest stored version of each invoice item."""
-    versions = spark.read.parquet(f"{location}/bronze")
+    versions = spark.read.parquet(f"{location}/bronze").drop("attempt")
     latest = latest_per_key(versions, list(B.BILLING_KEYS), [F.col("batch_id")])
     return latest.select(*B.BILLING_COLUMNS, "_loaded_at", "_source")
 
@@ -96,11 +102,13 @@ def start_billing_stream(spark: SparkSession, landed: dict[str, str], location:
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        attempt = uuid.uuid4().hex[:12]
         batch.persist()
         for kind, part in partials(batch).items():
             # One file per bucket and batch keeps the state folder from filling with small files.
             bucketed = part.withColumn("bucket", _bucket()).repartition("bucket")
-            bucketed.write.mode("overwrite").partitionBy("bucket").parquet(f"{location}/state/{kind}/batch_id={batch_id}")
+            bucketed.write.mode("errorifexists").partitionBy("bucket").parquet(
+                f"{location}/state/{kind}/batch_id={batch_id}/attempt={attempt}")
         touched = batch.select("bucket", "vbeln").distinct()
         state = {}
         for kind, cols in columns.items():
@@ -109,7 +117,7 @@ def start_billing_stream(spark: SparkSession, landed: dict[str, str], location:
         folded = combine(state)
         rows = B.audit(B.assemble_billing(folded["items"], folded["headers"], folded["sellers"]), "billing",
                        loaded_at or datetime.now())
-        rows.write.mode("overwrite").parquet(f"{location}/bronze/batch_id={batch_id}")
+        rows.write.mode("errorifexists").parquet(f"{location}/bronze/batch_id={batch_id}/attempt={attempt}")
         batch.unpersist()
 
     writer = envelopes.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)

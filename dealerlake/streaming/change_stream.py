@@ -2,14 +2,17 @@
 
 Change documents are read as a file stream.  Each micro-batch reduces its
 rows to one partial record per (entity, object, change number) and stores it
-under ``partials/batch_id=N``, overwriting that folder so a replayed batch
-cannot double count.  The signal is the grouped combination of all partials:
+in a fresh folder under ``partials/batch_id=N``.  A replayed batch stores the
+same partials again; since the signal counts distinct change numbers and
+takes maxima, repeats cannot double count, and nothing is ever deleted.  The signal is the grouped combination of all partials:
 distinct change numbers, the latest change date and whether any change was
 a delete.  No event-time watermark drops late changes to old objects.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +33,7 @@ def change_partials(rows: DataFrame) -> DataFrame:
 
 def change_signal(spark: SparkSession, location: str) -> DataFrame:
     """Combine all stored partials into one row per entity and object."""
-    partials = spark.read.parquet(f"{location}/partials").drop("batch_id")
+    partials = spark.read.parquet(f"{location}/partials").drop("batch_id", "attempt")
     per_change = partials.groupBy("entity", "object_id", "changenr").agg(
         F.max("last_change").alias("last_change"), F.bool_or("deleted").alias("deleted"))
     return per_change.groupBy("entity", "object_id").agg(
@@ -46,7 +49,9 @@ def start_change_stream(spark: SparkSession, landed_path: str, location: str, ch
     stream = reader.parquet(landed_path)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        change_partials(batch).write.mode("overwrite").parquet(f"{location}/partials/batch_id={batch_id}")
+        attempt = uuid.uuid4().hex[:12]
+        change_partials(batch).write.mode("errorifexists").parquet(
+            f"{location}/partials/batch_id={batch_id}/attempt={attempt}")
 
     writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 hour")

@@ -76,3 +76,24 @@ def test_change_stream_replay_does_not_double_count(spark):
     everything = rows_of(spark, "change_log", first + second)
     assert got == [tuple(r) for r in R.changed_objects(everything, None).collect()]
     assert got[0][2] == 2 and got[0][4] is True
+
+
+def test_replayed_micro_batch_changes_nothing(spark):
+    import os
+
+    root = tempfile.mkdtemp(prefix="run-replay-")
+    landing = {t: f"{root}/landing/{t}" for t in ("vbrk", "vbrp", "vbpa")}
+    location, checkpoint = f"{root}/bronze", f"{root}/checkpoint"
+    land(rows_of(spark, "vbrk", [{"vbeln": "1", "erdat": "20240101", "aedat": "20240101", "fksto": ""}]), landing["vbrk"], 1)
+    land(rows_of(spark, "vbrp", [{"vbeln": "1", "posnr": "000010"}, {"vbeln": "1", "posnr": "000020"}]), landing["vbrp"], 1)
+    land(rows_of(spark, "vbpa", [{"vbeln": "1", "posnr": "000000", "parvw": "VE", "parnr": "7"}]), landing["vbpa"], 1)
+    start_billing_stream(spark, landing, location, checkpoint, LOADED).awaitTermination()
+    before = bag(current_bronze(spark, location), list(B.BILLING_COLUMNS) + ["_loaded_at"])
+    # Simulate a crash after the batch was stored but before it was committed.
+    os.remove(f"{checkpoint}/commits/0")
+    if os.path.exists(f"{checkpoint}/commits/.0.crc"):
+        os.remove(f"{checkpoint}/commits/.0.crc")
+    start_billing_stream(spark, landing, location, checkpoint, LOADED).awaitTermination()
+    after = bag(current_bronze(spark, location), list(B.BILLING_COLUMNS) + ["_loaded_at"])
+    assert len(os.listdir(f"{location}/bronze/batch_id=0")) == 2
+    assert after == before and sum(after.values()) == 2
