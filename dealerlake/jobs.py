@@ -294,7 +294,7 @@ def row_counts(spark: SparkSession, folder: str) -> DataFrame:
 def raw_value_profile(spark: SparkSession, folder: str) -> DataFrame:
     """NULLs, blanks, padding, sentinels and bad dates/amounts of every landed column."""
     L = Landing(spark, folder)
-    return _union([P.raw_value_profile(t, L.table(t)) for t in ERP_TABLES])
+    return P.raw_value_profiles({t: L.table(t) for t in ERP_TABLES})
 
 
 def billing_code_frequency(spark: SparkSession, folder: str) -> DataFrame:

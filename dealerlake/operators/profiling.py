@@ -20,34 +20,45 @@ DATE_COLUMNS = ("erdat", "aedat", "audat", "fkdat", "ersda", "laeda", "budat", "
 AMOUNT_COLUMNS = ("netwr", "mwsbp", "dmbtr", "wrbtr", "kwmeng", "fkimg", "brgew", "ntgew")
 
 
-def unpivot_counts(table: str, agg_row: DataFrame, columns: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Turn one wide row of ``{column}__{measure}`` counters into one row per column."""
-    structs = [
-        F.struct(F.lit(c).alias("column_name"), *[F.col(f"{c}__{m}").alias(m) for m in measures])
-        for c in columns
-    ]
-    return agg_row.select(F.lit(table).alias("table_name"), F.inline(F.array(*structs)))
-
-
 def raw_value_profile(table: str, df: DataFrame) -> DataFrame:
     """NULLs, blanks, padding, date sentinels and unparseable dates/amounts per column."""
-    aggs = []
-    for c in df.columns:
-        v = F.col(c)
-        t = strip_spaces(v)
-        aggs += [
-            F.count_if(v.isNull()).alias(f"{c}__nulls"),
-            F.count_if(t == "").alias(f"{c}__blanks"),
-            F.count_if(v != t).alias(f"{c}__padded"),
-            F.count_if(t.isin(*DATE_SENTINELS)).alias(f"{c}__sentinels"),
-            (F.count_if(non_blank(v) & ~t.isin(*DATE_SENTINELS) & parse_date(v).isNull())
-             if c in DATE_COLUMNS else F.lit(0).cast("bigint")).alias(f"{c}__bad_dates"),
-            (F.count_if(non_blank(v) & ~is_amount_text(v))
-             if c in AMOUNT_COLUMNS else F.lit(0).cast("bigint")).alias(f"{c}__bad_amounts"),
-        ]
-    wide = df.agg(*aggs)
-    return unpivot_counts(table, wide, df.columns,
-                          ["nulls", "blanks", "padded", "sentinels", "bad_dates", "bad_amounts"])
+    return raw_value_profiles({table: df})
+
+
+def _column_cells(table: str, df: DataFrame) -> DataFrame:
+    """Unpivot a table into (table, column, value, kind) cells, one per column per row."""
+    cells = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
+                 F.lit("date" if c in DATE_COLUMNS else "amount" if c in AMOUNT_COLUMNS else "text").alias("kind"))
+        for c in df.columns
+    ])
+    return df.select(F.lit(table).alias("table_name"), F.inline(cells))
+
+
+def raw_value_profiles(tables: dict[str, DataFrame]) -> DataFrame:
+    """Profile every column of several tables in one grouped aggregation.
+
+    Rows are unpivoted into cells and counted by (table, column) with six
+    small counters.  Partial aggregation leaves one row per column per task
+    before the shuffle, and the counter expressions are compiled once for all
+    tables instead of once per column.
+    """
+    parts = [_column_cells(t, df) for t, df in tables.items()]
+    cells = parts[0]
+    for p in parts[1:]:
+        cells = cells.unionByName(p)
+    v = F.col("value")
+    t = strip_spaces(v)
+    sentinel = t.isin(*DATE_SENTINELS)
+    counted = cells.groupBy("table_name", "column_name").agg(
+        F.count_if(v.isNull()).alias("nulls"),
+        F.count_if(t == "").alias("blanks"),
+        F.count_if(v != t).alias("padded"),
+        F.count_if(sentinel).alias("sentinels"),
+        F.count_if((F.col("kind") == "date") & non_blank(v) & ~sentinel & parse_date(v).isNull()).alias("bad_dates"),
+        F.count_if((F.col("kind") == "amount") & non_blank(v) & ~is_amount_text(v)).alias("bad_amounts"),
+    )
+    return counted
 
 
 def row_counts(table: str, df: DataFrame) -> DataFrame:
