@@ -29,6 +29,7 @@ from dealerlake.settings import DEFAULT_SETTINGS, RunSettings
 from dealerlake.sources.files import export_csv, write_csv, write_json_lines, write_parquet
 from dealerlake.sources.landing import ERP_TABLES, Landing, landed_stream_path
 from dealerlake.streaming.billing_stream import current_bronze, start_billing_stream
+from dealerlake.streaming import fold_stream as FS
 from dealerlake.streaming.change_stream import change_signal, start_change_stream
 
 
@@ -585,3 +586,21 @@ def extract_receivables(spark: SparkSession, folder: str) -> DataFrame:
 def extract_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """Change document view of the six routed object classes."""
     return VW.extract_change_log(Landing(spark, folder).change_log)
+
+
+def sales_order_stream_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed order files into Bronze sales orders and return the table."""
+    return _fold_stream(spark, folder, FS.SALES_ORDER)
+
+
+def receivable_stream_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed customer items into Bronze receivables and return the table."""
+    return _fold_stream(spark, folder, FS.RECEIVABLES)
+
+
+def _fold_stream(spark: SparkSession, folder: str, spec) -> DataFrame:
+    location = new_location(spark, f"stream-{spec.source}")
+    landed = {t: landed_stream_path(folder, t) for t in spec.tables}
+    FS.start_fold_stream(spark, spec, landed, location, f"{location}/_checkpoint",
+                         loaded_at=DEFAULT_SETTINGS.loaded_at).awaitTermination()
+    return FS.current_bronze(spark, location, spec)

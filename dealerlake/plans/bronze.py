@@ -107,6 +107,30 @@ def equipment_extract(equi: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- facts
 
 
+ORDER_HEADER_COLUMNS = ("vbeln", "auart", "vkorg", "vtweg", "spart", "kunnr", "waerk", "audat", "erdat", "aedat")
+ORDER_ITEM_COLUMNS = ("vbeln", "posnr", "matnr", "arktx", "kwmeng", "netwr", "abgru", "werks", "vrkme")
+
+
+def order_headers(vbak: DataFrame, watermark: date | None = None) -> DataFrame:
+    """Best header version per order: the latest change date (a combinable max)."""
+    return latest_per_key(vbak.where(since("erdat", watermark)).select(*ORDER_HEADER_COLUMNS), ["vbeln"],
+                          [parse_date("aedat")])
+
+
+def order_items(vbap: DataFrame) -> DataFrame:
+    """One row per order item (repeated pulls collapse)."""
+    return latest_per_key(vbap.select(*ORDER_ITEM_COLUMNS), ["vbeln", "posnr"])
+
+
+def assemble_sales_order(items: DataFrame, headers: DataFrame, sellers: DataFrame,
+                         extra_item_columns: Sequence[str] = ()) -> DataFrame:
+    """Join reduced items, headers and sellers into Bronze order rows."""
+    rows = items.join(headers, on="vbeln", how="inner")
+    rows = lookup(rows, sellers, ["vbeln"], ["vbeln"], how="left")
+    return rows.select(*[F.coalesce("parnr", F.lit("")).alias("parnr") if c == "parnr" else F.col(c)
+                         for c in (*SALES_ORDER_COLUMNS, *extra_item_columns)])
+
+
 def sales_order_extract(vbak: DataFrame, vbap: DataFrame, vbpa: DataFrame, watermark: date | None = None,
                         extra_item_columns: Sequence[str] = ()) -> DataFrame:
     """Order items with header and header seller; one row per order item.
@@ -114,17 +138,8 @@ def sales_order_extract(vbak: DataFrame, vbap: DataFrame, vbpa: DataFrame, water
     The header version with the latest change date wins; headers created
     before the watermark are skipped.
     """
-    header_cols = ["vbeln", "auart", "vkorg", "vtweg", "spart", "kunnr", "waerk", "audat", "erdat", "aedat"]
-    headers = latest_per_key(
-        vbak.where(since("erdat", watermark)).select(*header_cols), ["vbeln"], [parse_date("aedat")]
-    )
-    item_cols = ["vbeln", "posnr", "matnr", "arktx", "kwmeng", "netwr", "abgru", "werks", *extra_item_columns]
-    items = latest_per_key(vbap.select(*item_cols), ["vbeln", "posnr"])
-    sellers = header_partner(vbpa)
-    rows = items.join(headers, on="vbeln", how="inner")
-    rows = lookup(rows, sellers, ["vbeln"], ["vbeln"], how="left")
-    return rows.select(*[F.coalesce("parnr", F.lit("")).alias("parnr") if c == "parnr" else F.col(c)
-                         for c in (*SALES_ORDER_COLUMNS, *extra_item_columns)])
+    return assemble_sales_order(order_items(vbap), order_headers(vbak, watermark), header_sellers(vbpa),
+                                extra_item_columns)
 
 
 BILLING_HEADER_COLUMNS = ("vbeln", "fkart", "fkdat", "vkorg", "vtweg", "spart", "kunag", "kunrg", "netwr", "waerk",

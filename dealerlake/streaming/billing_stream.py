@@ -1,125 +1,28 @@
-"""Streaming Bronze billing load over landed header, item and partner files.
+"""Streaming Bronze billing load: the billing instance of the fold stream.
 
-One streaming query reads the three landed folders as file streams with the
-declared text schemas and stacks them by column name, each row tagged with
-its source and invoice bucket.  The batch load's rule is a fold: best
-header per invoice (max), one row per item (max), lowest header seller per
-invoice (min).  So each micro-batch:
-
-1. reduces its own rows to those three partial tables and stores them in a
-   fresh folder under ``state/<kind>/batch_id=N``; a replayed batch stores
-   the same folds again, which the max/min combination absorbs;
-2. for every invoice it touched, combines the stored partials of that
-   invoice across all batches with the same max/min, which equals the rule
-   over all rows ever delivered, so headers or partners arriving after their
-   items still take effect;
-3. stores the resulting Bronze rows in a fresh folder under
-   ``bronze/batch_id=N``; repeated versions of a batch are identical rows.
-
-Nothing is overwritten or deleted, so a lost executor or a restart can
-only add copies that the readers' folds ignore.
-
-The current Bronze table is the newest stored version of each (vbeln, posnr).
-Partials hold one row per key and batch, far fewer than the raw pulls, and
-are bucketed by invoice number; step 2 joins on the bucket so that dynamic
-partition pruning skips untouched buckets.  A periodic compaction may fold
-old partials into one batch with the same functions.  No event-time
-watermark is used: an old invoice may change at any time.
+See :mod:`dealerlake.streaming.fold_stream` for how state is kept, why a
+replayed micro-batch changes nothing and why no event-time watermark is used.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from dealerlake.operators.relational import latest_per_key
-from dealerlake.plans import bronze as B
-from dealerlake.sources.landing import landed_schema
-
-SOURCES = ("vbrk", "vbrp", "vbpa")
-STATE_BUCKETS = 64
-
-
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("vbeln"), F.lit(STATE_BUCKETS)).cast("int")
-
 
-def _envelope(stream: DataFrame, source: str) -> DataFrame:
-    """Tag a landed stream with its source and invoice bucket; columns stay as landed."""
-    return stream.select(F.lit(source).alias("source"), _bucket().alias("bucket"), *stream.columns)
-
-
-def _unwrap(envelopes: DataFrame, source: str) -> DataFrame:
-    return envelopes.where(F.col("source") == source).select(*landed_schema(source).fieldNames())
-
-
-def partials(envelopes: DataFrame) -> dict[str, DataFrame]:
-    """The micro-batch reduced to best headers, items and lowest sellers."""
-    return {
-        "headers": B.billing_headers(_unwrap(envelopes, "vbrk")),
-        "items": B.billing_items(_unwrap(envelopes, "vbrp")),
-        "sellers": B.header_sellers(_unwrap(envelopes, "vbpa")),
-    }
-
-
-def combine(state: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Fold stored partials of many batches with the same max/min rules."""
-    return {
-        "headers": B.billing_headers(state["headers"]),
-        "items": B.billing_items(state["items"]),
-        "sellers": state["sellers"].groupBy("vbeln").agg(F.min("parnr").alias("parnr")),
-    }
+from dealerlake.streaming.fold_stream import BILLING
+from dealerlake.streaming.fold_stream import current_bronze as fold_current
+from dealerlake.streaming.fold_stream import start_fold_stream
 
 
 def current_bronze(spark: SparkSession, location: str) -> DataFrame:
-    """The Bronze billing table: newest stored version of each invoice item."""
-    versions = spark.read.parquet(f"{location}/bronze").drop("attempt")
-    latest = latest_per_key(versions, list(B.BILLING_KEYS), [F.col("batch_id")])
-    return latest.select(*B.BILLING_COLUMNS, "_loaded_at", "_source")
+    """The Bronze billing table kept by the stream."""
+    return fold_current(spark, location, BILLING)
 
 
 def start_billing_stream(spark: SparkSession, landed: dict[str, str], location: str, checkpoint: str,
                          loaded_at: datetime | None = None, available_now: bool = True,
                          max_files_per_trigger: int | None = None):
-    """Start the stream; ``landed`` maps vbrk/vbrp/vbpa to their landing paths.
-
-    ``loaded_at`` fixes the load time (tests); by default each micro-batch
-    stamps its own time.
-    """
-    streams = []
-    for source in SOURCES:
-        reader = spark.readStream.schema(landed_schema(source))
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        streams.append(_envelope(reader.parquet(landed[source]), source))
-    envelopes = streams[0].unionByName(streams[1], allowMissingColumns=True).unionByName(
-        streams[2], allowMissingColumns=True)
-    columns = {"headers": B.BILLING_HEADER_COLUMNS, "items": B.BILLING_ITEM_COLUMNS, "sellers": ("vbeln", "parnr")}
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        attempt = uuid.uuid4().hex[:12]
-        batch.persist()
-        for kind, part in partials(batch).items():
-            # One file per bucket and batch keeps the state folder from filling with small files.
-            bucketed = part.withColumn("bucket", _bucket()).repartition("bucket")
-            bucketed.write.mode("errorifexists").partitionBy("bucket").parquet(
-                f"{location}/state/{kind}/batch_id={batch_id}/attempt={attempt}")
-        touched = batch.select("bucket", "vbeln").distinct()
-        state = {}
-        for kind, cols in columns.items():
-            stored = session.read.parquet(f"{location}/state/{kind}")
-            state[kind] = stored.join(touched, on=["bucket", "vbeln"], how="left_semi").select(*cols)
-        folded = combine(state)
-        rows = B.audit(B.assemble_billing(folded["items"], folded["headers"], folded["sellers"]), "billing",
-                       loaded_at or datetime.now())
-        rows.write.mode("errorifexists").parquet(f"{location}/bronze/batch_id={batch_id}/attempt={attempt}")
-        batch.unpersist()
-
-    writer = envelopes.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="4 hours")
-    return writer.start()
+    """Start the billing stream; ``landed`` maps vbrk/vbrp/vbpa to their landing paths."""
+    return start_fold_stream(spark, BILLING, landed, location, checkpoint, loaded_at, available_now,
+                             max_files_per_trigger)
