@@ -97,3 +97,20 @@ def test_replayed_micro_batch_changes_nothing(spark):
     after = bag(current_bronze(spark, location), list(B.BILLING_COLUMNS) + ["_loaded_at"])
     assert len(os.listdir(f"{location}/bronze/batch_id=0")) == 2
     assert after == before and sum(after.values()) == 2
+
+
+def test_receivable_stream_late_clearing_replaces_open_item(spark):
+    from dealerlake.streaming import fold_stream as FS
+
+    root = tempfile.mkdtemp(prefix="run-recv-")
+    landing, location, checkpoint = {"ar_items": f"{root}/landing"}, f"{root}/bronze", f"{root}/checkpoint"
+    key = {"bukrs": "CL01", "kunnr": "0001000001", "belnr": "1800000001", "gjahr": "2024", "buzei": "001",
+           "vbeln": "9001"}
+    other = dict(key, bukrs="CL02")
+    land(rows_of(spark, "ar_items", [dict(key, budat="20240101", augbl="", augdt="00000000"), other]), landing["ar_items"], 1)
+    FS.start_fold_stream(spark, FS.RECEIVABLES, landing, location, checkpoint, LOADED).awaitTermination()
+    land(rows_of(spark, "ar_items", [dict(key, budat="20240101", augbl="1400000009", augdt="20240301"),
+                                     dict(key, budat="20240101", augbl="", augdt=None)]), landing["ar_items"], 2)
+    FS.start_fold_stream(spark, FS.RECEIVABLES, landing, location, checkpoint, LOADED).awaitTermination()
+    got = {r["bukrs"]: (r["augbl"], r["augdt"]) for r in FS.current_bronze(spark, location, FS.RECEIVABLES).collect()}
+    assert got == {"CL01": ("1400000009", "20240301"), "CL02": (None, None)}
