@@ -183,6 +183,11 @@ def load_incremental(spark: SparkSession, updates: DataFrame, keys, source: str,
     return stored, state
 
 
+def published(stored: DataFrame) -> DataFrame:
+    """A stored Bronze table without the version key it keeps for later merges."""
+    return stored.drop("_version")
+
+
 def bronze_customer_load(spark: SparkSession, folder: str) -> DataFrame:
     """Daily full load of customers with their default addresses."""
     L = Landing(spark, folder)
@@ -209,26 +214,27 @@ def bronze_equipment_load(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_sales_order_load(spark: SparkSession, folder: str) -> DataFrame:
     """Cursor load of order items merged by order and item; advances the cursor."""
     L = Landing(spark, folder)
-    updates = B.bronze_sales_order(L.vbak, L.vbap, L.vbpa, DEFAULT_SETTINGS.loaded_at, None)
+    updates = B.bronze_sales_order(L.vbak, L.vbap, L.vbpa, DEFAULT_SETTINGS.loaded_at, None, with_version=True)
     stored, _ = load_incremental(spark, updates, B.SALES_ORDER_KEYS, "sales_order", "erdat", None, None,
                                  "bronze-sales-order")
-    return stored
+    return published(stored)
 
 
 def bronze_billing_load(spark: SparkSession, folder: str) -> DataFrame:
     """Cursor load of invoice items merged by invoice and item; advances the cursor."""
     L = Landing(spark, folder)
-    updates = B.bronze_billing(L.vbrk, L.vbrp, L.vbpa, DEFAULT_SETTINGS.loaded_at, None)
+    updates = B.bronze_billing(L.vbrk, L.vbrp, L.vbpa, DEFAULT_SETTINGS.loaded_at, None, with_version=True)
     stored, _ = load_incremental(spark, updates, B.BILLING_KEYS, "billing", "erdat", None, None, "bronze-billing")
-    return stored
+    return published(stored)
 
 
 def bronze_receivable_load(spark: SparkSession, folder: str) -> DataFrame:
     """Cursor load of customer items on posting date, merged on the five keys."""
-    updates = B.bronze_receivables(Landing(spark, folder).ar_items, DEFAULT_SETTINGS.loaded_at, None)
+    updates = B.bronze_receivables(Landing(spark, folder).ar_items, DEFAULT_SETTINGS.loaded_at, None,
+                                   with_version=True)
     stored, _ = load_incremental(spark, updates, B.RECEIVABLE_KEYS, "receivables", "budat", None, None,
                                  "bronze-receivables")
-    return stored
+    return published(stored)
 
 
 def watermark_state(spark: SparkSession, folder: str) -> DataFrame:

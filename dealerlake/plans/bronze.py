@@ -123,23 +123,26 @@ def order_items(vbap: DataFrame) -> DataFrame:
 
 
 def assemble_sales_order(items: DataFrame, headers: DataFrame, sellers: DataFrame,
-                         extra_item_columns: Sequence[str] = ()) -> DataFrame:
+                         extra_item_columns: Sequence[str] = (), with_version: bool = False) -> DataFrame:
     """Join reduced items, headers and sellers into Bronze order rows."""
     rows = items.join(headers, on="vbeln", how="inner")
     rows = lookup(rows, sellers, ["vbeln"], ["vbeln"], how="left")
-    return rows.select(*[F.coalesce("parnr", F.lit("")).alias("parnr") if c == "parnr" else F.col(c)
-                         for c in (*SALES_ORDER_COLUMNS, *extra_item_columns)])
+    out = [F.coalesce("parnr", F.lit("")).alias("parnr") if c == "parnr" else F.col(c)
+           for c in (*SALES_ORDER_COLUMNS, *extra_item_columns)]
+    if with_version:
+        out.append(F.struct(parse_date("aedat").alias("changed")).alias("_version"))
+    return rows.select(*out)
 
 
 def sales_order_extract(vbak: DataFrame, vbap: DataFrame, vbpa: DataFrame, watermark: date | None = None,
-                        extra_item_columns: Sequence[str] = ()) -> DataFrame:
+                        extra_item_columns: Sequence[str] = (), with_version: bool = False) -> DataFrame:
     """Order items with header and header seller; one row per order item.
 
     The header version with the latest change date wins; headers created
     before the watermark are skipped.
     """
     return assemble_sales_order(order_items(vbap), order_headers(vbak, watermark), header_sellers(vbpa),
-                                extra_item_columns)
+                                extra_item_columns, with_version)
 
 
 BILLING_HEADER_COLUMNS = ("vbeln", "fkart", "fkdat", "vkorg", "vtweg", "spart", "kunag", "kunrg", "netwr", "waerk",
@@ -168,16 +171,28 @@ def header_sellers(vbpa: DataFrame) -> DataFrame:
     return header_partner(vbpa)
 
 
-def assemble_billing(items: DataFrame, headers: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Join reduced items, headers and sellers into Bronze billing rows."""
+def billing_version() -> Column:
+    """Version key of a billing row: header change date, then cancelled first."""
+    return F.struct(parse_date("aedat").alias("changed"), flag_set("fksto").alias("cancelled"))
+
+
+def assemble_billing(items: DataFrame, headers: DataFrame, sellers: DataFrame, with_version: bool = False) -> DataFrame:
+    """Join reduced items, headers and sellers into Bronze billing rows.
+
+    With ``with_version`` the rows carry ``_version`` so that later loads can
+    be merged by the same rule (see :func:`merge_versions`).
+    """
     rows = items.withColumnRenamed("netwr", "netwr_i").join(
         headers.withColumnRenamed("netwr", "netwr_h"), on="vbeln", how="inner")
     rows = lookup(rows, sellers, ["vbeln"], ["vbeln"], how="left")
-    return rows.select(*[F.coalesce("parnr", F.lit("")).alias("parnr") if c == "parnr" else F.col(c)
-                         for c in BILLING_COLUMNS])
+    out = [F.coalesce("parnr", F.lit("")).alias("parnr") if c == "parnr" else F.col(c) for c in BILLING_COLUMNS]
+    if with_version:
+        out.append(billing_version().alias("_version"))
+    return rows.select(*out)
 
 
-def billing_extract(vbrk: DataFrame, vbrp: DataFrame, vbpa: DataFrame, watermark: date | None = None) -> DataFrame:
+def billing_extract(vbrk: DataFrame, vbrp: DataFrame, vbpa: DataFrame, watermark: date | None = None,
+                    with_version: bool = False) -> DataFrame:
     """Invoice items with header and header seller; one row per invoice item.
 
     Per key the candidate with the latest header change date wins, then a
@@ -185,10 +200,11 @@ def billing_extract(vbrk: DataFrame, vbrp: DataFrame, vbpa: DataFrame, watermark
     earlier uncancelled pull.  Because the choice depends only on the header,
     the best header per invoice is picked first and then joined to the items.
     """
-    return assemble_billing(billing_items(vbrp), billing_headers(vbrk, watermark), header_sellers(vbpa))
+    return assemble_billing(billing_items(vbrp), billing_headers(vbrk, watermark), header_sellers(vbpa),
+                            with_version)
 
 
-def receivable_extract(ar_items: DataFrame, watermark: date | None = None) -> DataFrame:
+def receivable_extract(ar_items: DataFrame, watermark: date | None = None, with_version: bool = False) -> DataFrame:
     """Open and cleared customer items, one row per five-part key.
 
     A cleared version beats an open one, then the latest clearing date.
@@ -197,8 +213,12 @@ def receivable_extract(ar_items: DataFrame, watermark: date | None = None) -> Da
         *RECEIVABLE_KEYS, "budat", "bldat", "zfbdt", "dmbtr", "waers", "augbl", "augdt"
     )
     best = latest_per_key(rows, RECEIVABLE_KEYS, [non_blank("augbl"), parse_date("augdt")])
-    return best.select(*RECEIVABLE_KEYS, "budat", "bldat", "zfbdt", "dmbtr", "waers", "augbl", "augdt",
-                       F.lit("").alias("zterm"), F.lit("").alias("xblnr"))
+    out = [*RECEIVABLE_KEYS, "budat", "bldat", "zfbdt", "dmbtr", "waers", "augbl", "augdt",
+           F.lit("").alias("zterm"), F.lit("").alias("xblnr")]
+    if with_version:
+        out.append(F.struct(non_blank("augbl").alias("cleared"), parse_date("augdt").alias("cleared_on"))
+                   .alias("_version"))
+    return best.select(*out)
 
 
 # --------------------------------------------------------------------------- loads
@@ -221,20 +241,48 @@ def bronze_equipment(equi, loaded_at: datetime) -> DataFrame:
 
 
 def bronze_sales_order(vbak, vbap, vbpa, loaded_at: datetime, watermark: date | None = None,
-                       extra_item_columns: Sequence[str] = ()) -> DataFrame:
-    return audit(sales_order_extract(vbak, vbap, vbpa, watermark, extra_item_columns), "sales_order", loaded_at)
+                       extra_item_columns: Sequence[str] = (), with_version: bool = False) -> DataFrame:
+    rows = audit(sales_order_extract(vbak, vbap, vbpa, watermark, extra_item_columns, with_version), "sales_order",
+                 loaded_at)
+    return _version_last(rows) if with_version else rows
+
+
+def _version_last(rows: DataFrame) -> DataFrame:
+    return rows.select(*[c for c in rows.columns if c != "_version"], "_version")
 
 
-def bronze_billing(vbrk, vbrp, vbpa, loaded_at: datetime, watermark: date | None = None) -> DataFrame:
-    return audit(billing_extract(vbrk, vbrp, vbpa, watermark), "billing", loaded_at)
+def bronze_billing(vbrk, vbrp, vbpa, loaded_at: datetime, watermark: date | None = None,
+                   with_version: bool = False) -> DataFrame:
+    rows = audit(billing_extract(vbrk, vbrp, vbpa, watermark, with_version), "billing", loaded_at)
+    return _version_last(rows) if with_version else rows
 
 
-def bronze_receivables(ar_items, loaded_at: datetime, watermark: date | None = None) -> DataFrame:
-    return audit(receivable_extract(ar_items, watermark), "receivables", loaded_at)
+def bronze_receivables(ar_items, loaded_at: datetime, watermark: date | None = None,
+                       with_version: bool = False) -> DataFrame:
+    rows = audit(receivable_extract(ar_items, watermark, with_version), "receivables", loaded_at)
+    return _version_last(rows) if with_version else rows
 
 
 def merge_into(target: DataFrame | None, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keyed merge; an absent target means the first load."""
+    """Keyed merge; an absent target means the first load.
+
+    Rows that carry ``_version`` are merged by version, so a stale version
+    reloaded by a later cursor window (an undated header is read by every
+    window) never replaces a newer one; other rows are upserted.
+    """
     if target is None:
         return updates
+    if "_version" in target.columns and "_version" in updates.columns:
+        return merge_versions(target, updates, keys)
     return keyed_upsert(target, updates, keys)
+
+
+def merge_versions(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep, per key, the row with the greatest ``_version`` across target and updates.
+
+    This is the load's own tie rule applied across loads, so merging cursor
+    windows in any order, or replaying one, gives the same table as a single
+    full load.
+    """
+    both = target.unionByName(updates.select(*target.columns))
+    return latest_per_key(both, keys, [F.col("_version")])

@@ -31,7 +31,7 @@ a_bronze_billing AS (
   SELECT i.vbeln, i.posnr, h.fkart, h.fkdat, h.vkorg, h.vtweg, h.spart, h.kunag, h.kunrg, h.netwr AS netwr_h, h.waerk,
     h.bukrs, h.vbtyp, h.rfbsk, h.fksto, h.sfakn, i.matnr, i.arktx, i.fkimg, i.vrkme, i.netwr AS netwr_i, i.mwsbp,
     i.werks, i.matkl, i.pstyv, i.aubel, i.charg, coalesce(s.parnr, '') AS parnr, h.erdat,
-    TIMESTAMP '2025-07-01 06:00:00' AS _loaded_at, 'billing' AS _source
+    TIMESTAMP '2025-07-01 06:00:00' AS _loaded_at, 'billing' AS _source, nullif((CASE WHEN trim(h.aedat, ' ') IN ('00000000', '99991231') THEN NULL WHEN regexp_full_match(trim(h.aedat, ' '), '[0-9]{8}') THEN CAST(try_strptime(trim(h.aedat, ' '), '%Y%m%d') AS DATE) WHEN regexp_full_match(trim(h.aedat, ' '), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(trim(h.aedat, ' '), '%Y-%m-%d') AS DATE) END), DATE '9999-12-31') AS _vd, coalesce(trim(h.fksto, ' ') = 'X', false) AS _vx
   FROM a_bill_itm i JOIN a_bill_hdr h ON i.vbeln = h.vbeln LEFT JOIN a_bill_seller s ON i.vbeln = s.vbeln),
 b_bill_hdr AS (
   SELECT * FROM (
@@ -48,10 +48,12 @@ b_bronze_billing AS (
   SELECT i.vbeln, i.posnr, h.fkart, h.fkdat, h.vkorg, h.vtweg, h.spart, h.kunag, h.kunrg, h.netwr AS netwr_h, h.waerk,
     h.bukrs, h.vbtyp, h.rfbsk, h.fksto, h.sfakn, i.matnr, i.arktx, i.fkimg, i.vrkme, i.netwr AS netwr_i, i.mwsbp,
     i.werks, i.matkl, i.pstyv, i.aubel, i.charg, coalesce(s.parnr, '') AS parnr, h.erdat,
-    TIMESTAMP '2025-07-01 06:00:00' AS _loaded_at, 'billing' AS _source
+    TIMESTAMP '2025-07-01 06:00:00' AS _loaded_at, 'billing' AS _source, nullif((CASE WHEN trim(h.aedat, ' ') IN ('00000000', '99991231') THEN NULL WHEN regexp_full_match(trim(h.aedat, ' '), '[0-9]{8}') THEN CAST(try_strptime(trim(h.aedat, ' '), '%Y%m%d') AS DATE) WHEN regexp_full_match(trim(h.aedat, ' '), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(trim(h.aedat, ' '), '%Y-%m-%d') AS DATE) END), DATE '9999-12-31') AS _vd, coalesce(trim(h.fksto, ' ') = 'X', false) AS _vx
   FROM b_bill_itm i JOIN b_bill_hdr h ON i.vbeln = h.vbeln LEFT JOIN b_bill_seller s ON i.vbeln = s.vbeln),
-run_b AS (SELECT * FROM a_bronze_billing x WHERE NOT EXISTS (SELECT 1 FROM b_bronze_billing y WHERE y.vbeln = x.vbeln AND y.posnr = x.posnr)
-          UNION ALL SELECT * FROM b_bronze_billing)
+run_b AS (SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY vbeln, posnr ORDER BY _vd DESC NULLS LAST, _vx DESC, fkart DESC NULLS LAST, fkdat DESC NULLS LAST, vkorg DESC NULLS LAST, vtweg DESC NULLS LAST, spart DESC NULLS LAST, kunag DESC NULLS LAST, kunrg DESC NULLS LAST, netwr_h DESC NULLS LAST, waerk DESC NULLS LAST, bukrs DESC NULLS LAST, vbtyp DESC NULLS LAST, rfbsk DESC NULLS LAST, fksto DESC NULLS LAST, sfakn DESC NULLS LAST, matnr DESC NULLS LAST, arktx DESC NULLS LAST, fkimg DESC NULLS LAST, vrkme DESC NULLS LAST, netwr_i DESC NULLS LAST, mwsbp DESC NULLS LAST, werks DESC NULLS LAST, matkl DESC NULLS LAST, pstyv DESC NULLS LAST, aubel DESC NULLS LAST, charg DESC NULLS LAST, parnr DESC NULLS LAST, erdat DESC NULLS LAST) AS rn
+    FROM (SELECT * FROM a_bronze_billing UNION ALL SELECT * FROM b_bronze_billing UNION ALL SELECT * FROM b_bronze_billing))
+  WHERE rn = 1)
 SELECT coalesce(a.vbeln, b.vbeln) AS vbeln, coalesce(a.posnr, b.posnr) AS posnr,
   CASE WHEN b.vbeln IS NULL THEN 'A' WHEN a.vbeln IS NULL THEN 'B' ELSE 'both-differ' END AS side
 FROM bronze_billing a FULL OUTER JOIN run_b b ON a.vbeln = b.vbeln AND a.posnr = b.posnr

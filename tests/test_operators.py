@@ -250,3 +250,18 @@ def test_extraction_views_width_and_key(spark, odd, name, width, keys):
     assert len(df.columns) == width
     if keys:
         assert df.groupBy(*keys).count().where("count > 1").count() == 0
+
+
+def test_versioned_merge_never_lets_a_stale_window_win(spark):
+    # An undated header version is read by every cursor window.
+    vbrk = table(spark, "vbrk", [{"vbeln": "1", "erdat": None, "aedat": "20230101", "fksto": "", "fkart": "OLD"},
+                                 {"vbeln": "1", "erdat": "20240101", "aedat": "20240201", "fksto": "", "fkart": "NEW"}])
+    vbrp = table(spark, "vbrp", [{"vbeln": "1", "posnr": "000010"}])
+    vbpa = table(spark, "vbpa", [{"vbeln": "1", "posnr": "000000", "parvw": "VE", "parnr": "5"}])
+    first = B.bronze_billing(vbrk, vbrp, vbpa, LOADED, None, with_version=True)
+    later = B.bronze_billing(vbrk, vbrp, vbpa, LOADED, date(2024, 7, 1), with_version=True)
+    assert later.first()["fkart"] == "OLD"
+    merged = B.merge_into(B.merge_into(first, later, B.BILLING_KEYS), later, B.BILLING_KEYS)
+    assert [r["fkart"] for r in merged.collect()] == ["NEW"]
+    plain = keyed_upsert(first.drop("_version"), later.drop("_version"), B.BILLING_KEYS)
+    assert [r["fkart"] for r in plain.collect()] == ["OLD"]
