@@ -439,17 +439,22 @@ def seller_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def template_ingest_etl(spark: SparkSession, folder: str) -> DataFrame:
-    """Trim a landed table, drop all-NULL rows, store it and check the counts."""
-    vbrp = Landing(spark, folder).vbrp
-    cleaned = trim_strings(vbrp).na.drop(how="all")
+    """Trim a landed table, drop all-NULL rows, store it and check the counts.
+
+    Rows read and rows kept are counted by observations during the write, so
+    the table is scanned once; rows written come from the stored copy.
+    """
+    from pyspark.sql import Observation
+
+    read_obs, clean_obs = Observation("rows_read"), Observation("rows_clean")
+    vbrp = Landing(spark, folder).vbrp.observe(read_obs, F.count(F.lit(1)).alias("n"))
+    cleaned = trim_strings(vbrp).na.drop(how="all").observe(clean_obs, F.count(F.lit(1)).alias("n"))
     target = new_location(spark, "ingest-vbrp")
     cleaned.write.mode("errorifexists").parquet(target)
     stored = spark.read.parquet(target)
-    counts = P.row_counts("vbrp", vbrp).select("rows_read", "rows_clean")
-    written = stored.agg(F.count(F.lit(1)).alias("rows_written"))
-    check = counts.join(written, how="inner", on=F.col("rows_clean") == F.col("rows_written"))
-    if check.limit(1).count() == 0:
-        raise RuntimeError(f"rows written to {target} differ from rows after cleaning")
+    rows_read, rows_clean, rows_written = read_obs.get["n"], clean_obs.get["n"], stored.count()
+    if rows_clean != rows_written or rows_clean > rows_read:
+        raise RuntimeError(f"ingest counts disagree: read {rows_read}, clean {rows_clean}, written {rows_written}")
     return stored
 
 
