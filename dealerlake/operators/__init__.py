@@ -1,0 +1 @@
+"""Table-level operators: keyed dedup, lookups, merges, profiling, validation, payload batching, delivery."""
