@@ -65,6 +65,15 @@ def ordered_extract(df: DataFrame, *keys: str, descending: tuple[str, ...] = ())
     return df.orderBy(*[F.col(k).desc_nulls_last() if k in descending else F.col(k).asc_nulls_first() for k in keys])
 
 
+def limit_rows(df: DataFrame, n: int, *order: str) -> DataFrame:
+    """A preview of ``n`` rows; with sort keys the preview is repeatable.
+
+    Ordered, it plans as a per-partition top-k and a merge of at most ``n``
+    rows per partition, never a full sort.
+    """
+    return df.orderBy(*order).limit(n) if order else df.limit(n)
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """Stack tables by column name and keep duplicates."""
     out = frames[0]

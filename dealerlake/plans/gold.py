@@ -30,6 +30,12 @@ def item_number(c: str) -> Column:
     return F.coalesce(F.col(c).try_cast("decimal(38,0)"), F.lit(_NO_NUMBER).cast("decimal(38,0)"))
 
 
+def reportable_filter(df: DataFrame, brand: str, drop_cancelled: bool = False) -> DataFrame:
+    """Rows of one brand and, for invoice lines, only those not cancelled."""
+    rows = df.where(F.col("brand") == brand)
+    return rows.where(~F.col("is_cancelled")) if drop_cancelled else rows
+
+
 def customer_dim(customer: DataFrame) -> DataFrame:
     """One row per customer ID; address repeats share the name and tax ID."""
     return customer.groupBy("customer_id").agg(F.max("tax_id").alias("tax_id"), F.max("name").alias("name"))
@@ -61,7 +67,7 @@ def gold_property(customer: DataFrame, s: RunSettings = DEFAULT_SETTINGS) -> Dat
 
 
 def gold_item(material: DataFrame, s: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return to_gold_text(material.where(F.col("brand") == s.brand).select(
+    return to_gold_text(reportable_filter(material, s.brand).select(
         identification(s).alias("identification"), F.col("material_id").alias("id"),
         F.col("created_date").alias("createdAt"), F.col("_loaded_at").alias("updatedAt"),
         F.col("material_id").alias("sku"), "description",
@@ -192,7 +198,7 @@ def gold_sales_census(billing: DataFrame, equipment: DataFrame, customer: DataFr
     match, so they are spread over all partitions instead of hashing to one.
     """
     lines = billing.where(~F.col("is_cancelled"))
-    brand_materials = material.where(F.col("brand") == s.brand).select(
+    brand_materials = reportable_filter(material, s.brand).select(
         "material_id", F.col("is_jd_machine").alias("_is_machine"))
     rows = lookup(lines, brand_materials, ["material_id"], ["material_id"], how="inner", broadcast_rows=DIM)
     names = customer_dim(customer).select("customer_id", F.col("name").alias("_customer_name"))

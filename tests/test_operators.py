@@ -265,3 +265,14 @@ def test_versioned_merge_never_lets_a_stale_window_win(spark):
     assert [r["fkart"] for r in merged.collect()] == ["NEW"]
     plain = keyed_upsert(first.drop("_version"), later.drop("_version"), B.BILLING_KEYS)
     assert [r["fkart"] for r in plain.collect()] == ["OLD"]
+
+
+def test_limit_rows_and_reportable_filter(spark):
+    from dealerlake.operators.cleaning import limit_rows
+    from dealerlake.plans.gold import reportable_filter
+
+    df = spark.createDataFrame([(i, "JD" if i % 2 else "OTHER", i % 3 == 0) for i in range(10)],
+                               "n int, brand string, is_cancelled boolean")
+    assert [r["n"] for r in limit_rows(df, 3, "n").collect()] == [0, 1, 2]
+    assert limit_rows(df, 4).count() == 4
+    assert sorted(r["n"] for r in reportable_filter(df, "JD", drop_cancelled=True).collect()) == [1, 5, 7]
