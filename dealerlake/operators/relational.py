@@ -161,3 +161,24 @@ def config_lookup(df: DataFrame, config: DataFrame, key: str, value: str, defaul
     side = F.broadcast(settings) if small else settings
     joined = df.join(side, on=key, how="left")
     return joined.withColumn(value, F.coalesce(F.col(value), F.lit(default)))
+
+
+def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str],
+                  op: str = "op") -> DataFrame:
+    """Apply row-level inserts (I), updates (U) and deletes (D) to a snapshot.
+
+    ``changes`` carries the target's columns plus ``op`` and the ordering
+    columns.  Per key the last change by ``order`` wins (a grouped max, so a
+    key with many changes is combined map-side): a delete removes the key,
+    an insert or update replaces or adds the row.  Keys without changes keep
+    their snapshot row.
+    """
+    keys = list(keys)
+    values = [c for c in target.columns if c not in keys]
+    last = changes.groupBy(*keys).agg(F.max(F.struct(
+        *[F.col(o) for o in order], F.col(op).alias("__op"), *[F.col(c) for c in values])).alias("__last"))
+    touched = last.select(*keys)
+    kept = target.join(touched, on=keys, how="left_anti")
+    upserts = last.where(F.col("__last.__op") != "D").select(
+        *keys, *[F.col(f"__last.{c}").alias(c) for c in values])
+    return kept.unionByName(upserts.select(*target.columns))

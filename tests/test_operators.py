@@ -276,3 +276,18 @@ def test_limit_rows_and_reportable_filter(spark):
     assert [r["n"] for r in limit_rows(df, 3, "n").collect()] == [0, 1, 2]
     assert limit_rows(df, 4).count() == 4
     assert sorted(r["n"] for r in reportable_filter(df, "JD", drop_cancelled=True).collect()) == [1, 5, 7]
+
+
+def test_apply_changes_last_operation_wins(spark):
+    from dealerlake.operators.relational import apply_changes
+
+    snapshot = spark.createDataFrame([("1", "a"), ("2", "b"), ("3", "c")], "k string, v string")
+    changes = spark.createDataFrame([
+        ("1", "a1", "U", 1), ("1", "a2", "U", 2),
+        ("2", None, "D", 1),
+        ("3", None, "D", 1), ("3", "c2", "I", 2),
+        ("4", "d", "I", 1), ("4", None, "D", 2),
+        ("5", "e", "I", 1),
+    ], "k string, v string, op string, seq int")
+    got = sorted(tuple(r) for r in apply_changes(snapshot, changes, ["k"], ["seq"]).collect())
+    assert got == [("1", "a2"), ("3", "c2"), ("5", "e")]
