@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealerlake.functions.cleaning import non_blank
+from dealerlake.functions.cleaning import non_blank, parse_date
 from dealerlake.operators import batching as BT
 from dealerlake.operators import delivery as DL
 from dealerlake.operators import profiling as P
@@ -177,15 +177,35 @@ def load_incremental(spark: SparkSession, updates: DataFrame, keys, source: str,
     The cursor is written only after the table write has succeeded, so a
     failed run is simply repeated from the old cursor.
     """
-    stored = _store(spark, B.merge_into(prior_target, updates, keys), name)
+    merged = B.merge_into(prior_target, updates, keys)
+    stored = store_by_month(spark, merged, date_column, keys, new_location(spark, name))
     state = R.watermark_state({source: updates.select(date_column)}, {source: prior_watermark})
     state = _store(spark, state, f"{name}-watermark")
     return stored, state
 
 
 def published(stored: DataFrame) -> DataFrame:
-    """A stored Bronze table without the version key it keeps for later merges."""
-    return stored.drop("_version")
+    """A stored Bronze table without the version key and month it keeps for later use."""
+    return stored.drop("_version", "_created_month")
+
+
+# Write tasks per creation month; bounds the files of one month partition.
+MONTH_SPREAD = 16
+
+
+def store_by_month(spark: SparkSession, df: DataFrame, date_column: str, keys, path: str) -> DataFrame:
+    """Store a fact table partitioned by the month of its creation date.
+
+    Date-bounded reads of the stored layer then prune whole months.  Rows are
+    first spread by (month, key hash) so each month is written by a bounded
+    number of tasks and a busy month does not fall to one task; undated rows
+    go to the default partition.
+    """
+    month = F.date_format(parse_date(date_column), "yyyy-MM")
+    spread = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(MONTH_SPREAD))
+    laid_out = df.withColumn("_created_month", month).repartition("_created_month", spread)
+    laid_out.write.mode("errorifexists").partitionBy("_created_month").parquet(path)
+    return spark.read.parquet(path)
 
 
 def bronze_customer_load(spark: SparkSession, folder: str) -> DataFrame:
