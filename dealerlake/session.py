@@ -7,6 +7,7 @@ that a lost executor can be replaced and any node can read the result.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,10 +39,19 @@ def build_session(master: str | None = None, app_name: str = "dealerlake", conf:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder for stored layers and stream checkpoints."""
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared folder for stored layers and stream checkpoints.
+
+    It is read from ``spark.checkpoint.dir``.  Only a local-mode session,
+    where driver and executors share one machine, gets a scratch folder of
+    its own when the setting is unset; on a cluster the setting is required.
+    """
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="dealerlake-"))
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
 
