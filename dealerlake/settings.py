@@ -14,6 +14,7 @@ from datetime import date, datetime
 class RunSettings:
     loaded_at: datetime = datetime(2025, 7, 1, 6, 0, 0)
     as_of: date = date(2025, 7, 1)
+    # Placeholder company identity in the documented layout; set per deployment.
     company_tax_id: str = "76123456-7"
     default_plant: str = "1010"
     dealer_code: str = "DEALER_CL"

@@ -33,11 +33,13 @@ def test_strip_zeros_and_digits(spark):
     df = one_col(spark, ["0000012345", "0000000000", " 000123 ", None])
     got = [tuple(r) for r in df.select(C.strip_zeros("v"), C.digits_only("v")).collect()]
     assert got == [("12345", "0000012345"), ("", "0000000000"), ("123", "000123"), (None, None)]
+    # Made-up tax IDs for the test.
     tax = one_col(spark, ["12.345.678-K", "12345678-9"]).select(C.digits_only("v")).collect()
     assert [r[0] for r in tax] == ["12345678", "123456789"]
 
 
 def test_merge_name_parts_skips_nulls(spark):
+    # Made-up name parts for the test.
     df = spark.createDataFrame([(" Ana ", "  Pérez"), ("Solo", None), (None, None)], "a string, b string")
     assert [r[0] for r in df.select(C.merge_name_parts("a", "b")).collect()] == ["Ana Pérez", "Solo", ""]
 
@@ -96,6 +98,7 @@ def test_unit_value_half_up_and_zero_quantity(spark):
 
 
 def test_composite_id_keeps_null_parts(spark):
+    # A made-up company tax ID and plant for the test.
     df = spark.createDataFrame([("76123456-7", "1010"), ("a", None)], "x string, y string")
     assert [r[0] for r in df.select(FM.composite_id("x", "y")).collect()] == ["76123456-7_1010", "a_"]
 
