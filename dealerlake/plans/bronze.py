@@ -1,9 +1,9 @@
 """Bronze layer: extraction views landed as text plus audit columns.
 
 Masters (customer, seller, material, equipment) are full snapshots; facts
-(orders, billing, receivables) are cursor loads merged by key.  Every
-function returns a DataFrame; the ``write_*`` helpers store it and only then
-advance the cursor.
+(orders, billing, receivables) are cursor loads merged by key and version.
+Every function returns a DataFrame; :func:`dealerlake.jobs.load_incremental`
+stores a merged load and only then advances the cursor.
 
 Repeated pulls are reduced with grouped ``max(struct(...))`` before any join,
 so each header, item and partner list is one row per key when the joins run.
