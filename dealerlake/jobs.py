@@ -41,6 +41,11 @@ def customers(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTING
     return S.silver_customer(B.bronze_customer(L.kna1, L.adrc, s.loaded_at))
 
 
+def customer_lookup(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Silver customers for ID, name and tax ID lookups (no address join)."""
+    return S.silver_customer(B.audit(B.customer_master(Landing(spark, folder).kna1), "customer", s.loaded_at))
+
+
 def sellers(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     return S.silver_seller(B.bronze_seller(Landing(spark, folder).vbpa, s.loaded_at))
 
@@ -134,32 +139,32 @@ def gold_seller(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_order(spark: SparkSession, folder: str) -> DataFrame:
     """Order feed: one record per order with header status."""
-    return G.gold_order(sales_orders(spark, folder), customers(spark, folder))
+    return G.gold_order(sales_orders(spark, folder), customer_lookup(spark, folder))
 
 
 def gold_order_item(spark: SparkSession, folder: str) -> DataFrame:
     """Order item feed with unit value and the item's own status."""
-    return G.gold_order_item(sales_orders(spark, folder), customers(spark, folder))
+    return G.gold_order_item(sales_orders(spark, folder), customer_lookup(spark, folder))
 
 
 def gold_invoice(spark: SparkSession, folder: str) -> DataFrame:
     """Invoice feed: one record per billing document."""
-    return G.gold_invoice(billing(spark, folder), customers(spark, folder))
+    return G.gold_invoice(billing(spark, folder), customer_lookup(spark, folder))
 
 
 def gold_invoice_item(spark: SparkSession, folder: str) -> DataFrame:
     """Invoice item feed with material category and parent invoice."""
-    return G.gold_invoice_item(billing(spark, folder), customers(spark, folder), materials(spark, folder))
+    return G.gold_invoice_item(billing(spark, folder), customer_lookup(spark, folder), materials(spark, folder))
 
 
 def gold_receivable(spark: SparkSession, folder: str) -> DataFrame:
     """Receivable feed with due dates, status and payment date."""
-    return G.gold_receivable(receivables(spark, folder), customers(spark, folder))
+    return G.gold_receivable(receivables(spark, folder), customer_lookup(spark, folder))
 
 
 def gold_sales_census(spark: SparkSession, folder: str) -> DataFrame:
     """Census of uncancelled invoice lines of the brand, with machine VIN, model and state."""
-    return G.gold_sales_census(billing(spark, folder), equipment(spark, folder), customers(spark, folder),
+    return G.gold_sales_census(billing(spark, folder), equipment(spark, folder), customer_lookup(spark, folder),
                                materials(spark, folder))
 
 

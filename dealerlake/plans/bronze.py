@@ -74,6 +74,21 @@ def customer_extract(kna1: DataFrame, adrc: DataFrame) -> DataFrame:
     )
 
 
+def customer_master(kna1: DataFrame) -> DataFrame:
+    """Customer extract rows without addresses, one per customer.
+
+    Lookups that need only a customer's ID, name or tax ID use this instead
+    of :func:`customer_extract`: address versions repeat a customer but never
+    change those fields, so the address table need not be read at all.
+    """
+    none = F.lit(None).cast("string")
+    return kna1.select(
+        F.col("kunnr").alias("customer_number"), "name1", "name2", none.alias("street"), none.alias("city"),
+        F.col("regio").alias("region"), none.alias("postal_code"), F.col("land1").alias("country"),
+        none.alias("tel_number"), F.lit("").alias("email"), "stcd1", "stcd2", "loevm", "erdat",
+    )
+
+
 def seller_extract(vbpa: DataFrame) -> DataFrame:
     """Distinct seller partner numbers (role VE) at header or item level."""
     sellers = vbpa.where((strip_spaces("parvw") == "VE") & non_blank("parnr")).select("parnr")
