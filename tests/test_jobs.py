@@ -45,3 +45,12 @@ def test_scalar_seller_lookup_fails_on_ambiguous_invoices(spark, sf001):
 
 def test_replay_check_finds_nothing(spark, odd):
     assert jobs.incremental_replay_check(spark, odd).count() == 0
+
+
+def test_customer_lookup_without_addresses_equals_full_entity(spark, odd):
+    from dealerlake.plans.gold import customer_dim
+
+    full = customer_dim(jobs.customers(spark, odd))
+    lean = customer_dim(jobs.customer_lookup(spark, odd))
+    assert full.exceptAll(lean).count() == 0 and lean.exceptAll(full).count() == 0
+    assert full.count() == lean.count()
