@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealerlake.llm import decontamination, mixing, personal_data, quality, simhash, token_shards, url_filter
+from dealerlake.llm import decontamination, mixing, near_vectors, personal_data, quality, simhash, token_shards, url_filter
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +75,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", count("email"), count("ip"), count("card"), count("phone"), F.sha2(joined("base"), 256).alias("base_sha256"), joined(F.concat("base", "terms")).alias("spans")
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of each embedding; ``kept`` marks one vector of each group."""
+    found = near_vectors.near_vectors(table(spark, folder, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
