@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealerlake.llm import decontamination, mixing, near_vectors, personal_data, quality, simhash, token_shards, url_filter
+from dealerlake.llm import decontamination, language_model, mixing, near_vectors, personal_data, quality, simhash, token_shards, url_filter
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +81,9 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and group of each embedding; ``kept`` marks one vector of each group."""
     found = near_vectors.near_vectors(table(spark, folder, "embeddings"))
     return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document by word frequencies and by a language model, both learned outside the held-out fold."""
+    found = language_model.score_texts(table(spark, folder, "documents"), fold("doc_id", 10) != 0)
+    return found.select(F.col("id").alias("doc_id"), (F.coalesce(fold("id", 10), F.lit(-1)) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
