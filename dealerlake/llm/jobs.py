@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealerlake.llm import decontamination, language_model, mixing, near_vectors, personal_data, quality, simhash, token_shards, url_filter
+from dealerlake.llm import decontamination, language_model, mixing, near_vectors, personal_data, quality, repeated_text, simhash, token_shards, url_filter
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +87,9 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of each document by word frequencies and by a language model, both learned outside the held-out fold."""
     found = language_model.score_texts(table(spark, folder, "documents"), fold("doc_id", 10) != 0)
     return found.select(F.col("id").alias("doc_id"), (F.coalesce(fold("id", 10), F.lit(-1)) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats passages of 50 bytes or more of earlier ones, and a digest of the rest."""
+    found = repeated_text.without_repeats(table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
