@@ -102,8 +102,16 @@ def earliest(segments: np.ndarray, offsets: np.ndarray, owners: np.ndarray, leng
     return found[place]
 
 
+def short(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The part of each stretch and 32 more bits of its hash.
+
+    Two stretches of a part rarely share them, and then only cause a needless look at their passages.
+    """
+    return (hashes % np.uint64(parts)).astype(np.int64), (hashes // np.uint64(parts)).astype(np.uint32)
+
+
 def shared_stretches(texts: DataFrame, parts: int, length: int) -> DataFrame:
-    """(row, stretches): hashes of stretches of each text that another text has as well."""
+    """(row, stretches): stretches of each text that another text has as well, as 32 bits of their hash times ``parts`` plus their part."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,19 +121,21 @@ def shared_stretches(texts: DataFrame, parts: int, length: int) -> DataFrame:
                 hashes, doc = hashes[order], doc[order].astype(np.uint32)
                 fresh = np.append(True, (hashes[1:] != hashes[:-1]) | (doc[1:] != doc[:-1]))[: len(hashes)]
                 hashes, doc = hashes[fresh], doc[fresh]
-                rows = np.array(batch.column(0)[lo:hi].to_numpy())
-                # Lowest hashes crowd near zero: deal them out by their other end.
-                part = (hashes % np.uint64(parts)).astype(np.int64)
+                part, stretch = short(hashes, parts)
                 by_part = np.argsort(part, kind="stable")
-                cuts = np.searchsorted(part[by_part], np.arange(parts + 1))
+                part, stretch, doc = part[by_part], stretch[by_part], doc[by_part]
+                cuts = np.searchsorted(part, np.arange(parts + 1))
                 for p in range(parts):
                     if cuts[p] < cuts[p + 1]:
-                        chosen = by_part[cuts[p] : cuts[p + 1]]
-                        yield pa.RecordBatch.from_arrays([pa.array([p], pa.int32()), _binary(hashes[chosen]), _binary(rows[doc[chosen]])], ["part", "hashes", "rows"])
+                        held, which = np.unique(doc[cuts[p] : cuts[p + 1]], return_inverse=True)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([p], pa.int32()), _binary(stretch[cuts[p] : cuts[p + 1]]), pa.array([batch.column(0)[lo:hi].take(pa.array(held)).to_pylist()], pa.list_(pa.int64())), _binary(which.astype(np.uint32))],
+                            ["part", "stretches", "rows", "which"],
+                        )
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Keeps the first text of each stretch; later ones are reported at once, so a common stretch takes no more room than a rare one."""
-        part, known, owner, told, held = None, np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool), []
+        part, known, owner, told, held = None, np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, bool), []
 
         def settle():
             nonlocal known, owner, told, held
@@ -139,7 +149,7 @@ def shared_stretches(texts: DataFrame, parts: int, length: int) -> DataFrame:
             size = np.diff(np.append(first, len(every)))
             report = np.repeat(size > 1, size) & ~told_
             known, owner, told = every[first], rows[first], told_[first] | (size > 1)
-            rows, every = rows[report], every[report]
+            rows, every = rows[report], every[report].astype(np.uint64) * np.uint64(parts) + np.uint64(part)
             order = np.argsort(rows, kind="stable")
             rows, every = rows[order], every[order]
             first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1])) if len(rows) else np.zeros(0, np.int64)
@@ -147,28 +157,28 @@ def shared_stretches(texts: DataFrame, parts: int, length: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(rows[first]), pa.array([every[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())], ["row", "stretches"])
 
         for batch in batches:
-            for one, hashes, rows in zip(*(c.to_pylist() for c in batch.columns)):
+            for one, stretches, rows, which in zip(*(c.to_pylist() for c in batch.columns)):
                 if one != part:
                     if held:
                         yield settle()
                     part, known, owner, told = one, known[:0], owner[:0], told[:0]
-                held.append((np.frombuffer(hashes, np.uint64), np.frombuffer(rows, np.int64)))
+                held.append((np.frombuffer(stretches, np.uint32), np.array(rows, np.int64)[np.frombuffer(which, np.uint32)]))
                 if sum(len(h) for h, _ in held) > max(1 << 20, len(known)):
                     yield settle()
         if held:
             yield settle()
 
-    found = texts.mapInArrow(scan, "part int, hashes binary, rows binary").repartition("part").sortWithinPartitions("part").mapInArrow(meet, "row long, stretches binary")
+    found = texts.mapInArrow(scan, "part int, stretches binary, rows array<long>, which binary").repartition("part").sortWithinPartitions("part").mapInArrow(meet, "row long, stretches binary")
     return found.groupBy("row").agg(F.collect_list("stretches").alias("stretches"))
 
 
 def repeated_spans(texts: DataFrame, length: int = 50) -> DataFrame:
-    """(row, spans): bytes of each text covered by passages that start in a text of a smaller ``doc``.
+    """(row, spans): bytes of each text covered by passages that start in a text of a smaller id.
 
-    ``texts`` has ``row`` (told apart by it), ``doc`` (their order) and ``text``.
+    ``texts`` has ``row`` (told apart by it), ``id`` (their order, nulls last) and ``text``.
     """
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    places = parts * 16
+    places = parts * 8
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Segments of text that hold passages around shared stretches, dealt out by stretch."""
@@ -176,19 +186,20 @@ def repeated_spans(texts: DataFrame, length: int = 50) -> DataFrame:
             for lo, hi, data, offsets in text_blocks(batch.column(2), _BLOCK_BYTES):
                 shared = batch.column(3)[lo:hi].flatten().to_pylist()
                 hashes, doc, start, count = passage_runs(data, offsets, length)
-                kept = np.flatnonzero(np.isin(hashes, np.frombuffer(b"".join(shared), np.uint64)))
+                part, stretch = short(hashes, parts)
+                kept = np.flatnonzero(np.isin(stretch.astype(np.uint64) * np.uint64(parts) + part.astype(np.uint64), np.frombuffer(b"".join(shared), np.uint64)))
                 place = (hashes[kept] // np.uint64(parts) % np.uint64(places)).astype(np.int64)
                 kept = kept[order := np.argsort(place, kind="stable")]
                 place = place[order]
                 first = np.flatnonzero(np.append(True, place[1:] != place[:-1])) if len(kept) else np.zeros(0, np.int64)
-                rows, docs = (batch.column(c)[lo:hi].to_numpy() for c in (0, 1))
+                rows, docs = batch.column(0)[lo:hi].to_numpy(), batch.column(1)[lo:hi].fill_null(np.iinfo(np.int64).max).to_numpy()
                 for a, b in zip(first, np.append(first[1:], len(place))):
                     one = kept[a:b]
                     size = count[one] + length - 1
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array([place[a]], pa.int32()), _binary(rows[doc[one]]), _binary(docs[doc[one]]), _binary((start[one] - offsets[doc[one]]).astype(np.int64)),
-                            _binary(size), _binary(data[ranges(start[one], size)]),
+                            pa.array([place[a]], pa.int32()), _binary(rows[doc[one]]), _binary(docs[doc[one]]), _binary((start[one] - offsets[doc[one]]).astype(np.uint32)),
+                            _binary(size.astype(np.uint32)), _binary(data[ranges(start[one], size)]),
                         ],
                         ["place", "rows", "docs", "starts", "sizes", "bytes"],
                     )
@@ -198,6 +209,7 @@ def repeated_spans(texts: DataFrame, length: int = 50) -> DataFrame:
 
         def settle():
             rows, docs, starts, sizes, data = (np.concatenate(c) for c in zip(*held))
+            starts, sizes = starts.astype(np.int64), sizes.astype(np.int64)
             ends = np.cumsum(sizes)
             _, one, which = np.unique(span_hashes(data, ends - sizes, ends), return_index=True, return_inverse=True)
             owners = np.full(len(one), np.iinfo(np.int64).max)
@@ -225,12 +237,12 @@ def repeated_spans(texts: DataFrame, length: int = 50) -> DataFrame:
                     yield settle()
                     held, total = [], 0
                 place = one
-                held.append([np.frombuffer(c, t) for c, t in zip(columns, (np.int64, np.int64, np.int64, np.int64, np.uint8))])
+                held.append([np.frombuffer(c, t) for c, t in zip(columns, (np.int64, np.int64, np.uint32, np.uint32, np.uint8))])
                 total += len(columns[-1])
         if held:
             yield settle()
 
-    segments = texts.join(shared_stretches(texts, parts, length), "row").select("row", "doc", "text", "stretches").mapInArrow(
+    segments = texts.join(shared_stretches(texts, parts, length), "row").select("row", "id", "text", "stretches").mapInArrow(
         cut, "place int, rows binary, docs binary, starts binary, sizes binary, bytes binary"
     )
     found = segments.repartition("place").sortWithinPartitions("place").mapInArrow(resolve, "row long, spans binary")
@@ -245,10 +257,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows with equal ids never count against each other.  Texts are dealt out by row once; this exchange serves all steps.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    last = F.lit(2**63 - 1)
-    texts = docs.select(
-        F.xxhash64(id_col, text).alias("row"), F.coalesce(F.col(id_col).cast("long"), last).alias("doc"), text.alias("text"), F.col(id_col).cast("long").alias("id")
-    ).repartition("row")
+    # Every step reads these three columns, so Spark deals the texts out once and uses that exchange again.
+    texts = docs.select(F.xxhash64(id_col, text).alias("row"), F.col(id_col).cast("long").alias("id"), text.alias("text")).repartition("row")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
