@@ -22,8 +22,8 @@ from dealerlake.llm.bytetext import ranges, span_hashes, text_blocks
 
 _STRETCH = 16
 _BLOCK_BYTES = 4 << 20
-# Text that one transform holds; a place with more is divided only between different stretches.
-_SORT_BYTES = 3 << 20
+# Text that one transform holds; a place with more is divided, but never passages around one stretch.
+_SORT_BYTES = 1 << 20
 
 
 def _binary(a: np.ndarray) -> pa.Array:
@@ -111,142 +111,175 @@ def short(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shared_stretches(texts: DataFrame, parts: int, length: int) -> DataFrame:
-    """(row, stretches): stretches of each text that another text has as well, as 32 bits of their hash times ``parts`` plus their part."""
+    """(bucket, stretches): for each bucket of texts those of their stretches that another text has as well, as 32 bits of their hash times ``parts`` plus their part."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi, data, offsets in text_blocks(batch.column(2), _BLOCK_BYTES):
+            for lo, hi, data, offsets in text_blocks(batch.column(3), _BLOCK_BYTES):
                 hashes, doc, _, _ = passage_runs(data, offsets, length)
-                order = np.lexsort([doc, hashes])
-                hashes, doc = hashes[order], doc[order].astype(np.uint32)
-                fresh = np.append(True, (hashes[1:] != hashes[:-1]) | (doc[1:] != doc[:-1]))[: len(hashes)]
-                hashes, doc = hashes[fresh], doc[fresh]
                 part, stretch = short(hashes, parts)
-                by_part = np.argsort(part, kind="stable")
-                part, stretch, doc = part[by_part], stretch[by_part], doc[by_part]
+                order = np.lexsort([doc, stretch, part])
+                part, stretch, doc = part[order], stretch[order], doc[order]
+                fresh = np.append(True, (part[1:] != part[:-1]) | (stretch[1:] != stretch[:-1]) | (doc[1:] != doc[:-1]))[: len(part)]
+                part, stretch, bucket = part[fresh], stretch[fresh], batch.column(0)[lo:hi].to_numpy()[doc[fresh]]
+                # A stretch of several texts of this block is shared already; one entry for each bucket tells it.
+                twice = np.append(False, (part[1:] == part[:-1]) & (stretch[1:] == stretch[:-1]))[: len(part)]
+                twice[:-1] |= twice[1:]
+                fresh = np.append(True, (part[1:] != part[:-1]) | (stretch[1:] != stretch[:-1]) | (bucket[1:] != bucket[:-1]))[: len(part)]
+                part, stretch, bucket, twice = part[fresh], stretch[fresh], bucket[fresh], twice[fresh]
                 cuts = np.searchsorted(part, np.arange(parts + 1))
-                for p in range(parts):
-                    if cuts[p] < cuts[p + 1]:
-                        held, which = np.unique(doc[cuts[p] : cuts[p + 1]], return_inverse=True)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([p], pa.int32()), _binary(stretch[cuts[p] : cuts[p + 1]]), pa.array([batch.column(0)[lo:hi].take(pa.array(held)).to_pylist()], pa.list_(pa.int64())), _binary(which.astype(np.uint32))],
-                            ["part", "stretches", "rows", "which"],
-                        )
+                for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+                    if a < b:
+                        yield pa.RecordBatch.from_arrays([pa.array([p], pa.int32()), _binary(stretch[a:b]), _binary(bucket[a:b].astype(np.int32)), _binary(twice[a:b])], ["part", "stretches", "buckets", "twice"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Keeps the first text of each stretch; later ones are reported at once, so a common stretch takes no more room than a rare one."""
-        part, known, owner, told, held = None, np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, bool), []
+        """Keeps where each stretch came up first; later buckets are reported at once, so a common stretch takes no more room than a rare one."""
+        nothing = np.zeros(0, np.uint32), np.zeros(0, np.int32), np.zeros(0, bool)
+        part, known, held = None, nothing, []
 
         def settle():
-            nonlocal known, owner, told, held
-            hashes, rows = (np.concatenate(c) for c in zip(*held))
+            """Adds what is held to what is known: stretch, bucket, and whether it is known to be shared."""
+            nonlocal known, held
+            new = np.repeat([False, True], [len(known[0]), sum(len(h[0]) for h in held)])
+            every, bucket, shared = (np.concatenate(c) for c in zip(known, *held))
             held = []
-            every = np.concatenate([known, hashes])
             order = np.argsort(every, kind="stable")
-            rows, told_ = np.concatenate([owner, rows])[order], np.concatenate([told, np.zeros(len(hashes), bool)])[order]
-            every = every[order]
+            every, bucket, shared, new = every[order], bucket[order], shared[order], new[order]
             first = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
             size = np.diff(np.append(first, len(every)))
-            report = np.repeat(size > 1, size) & ~told_
-            known, owner, told = every[first], rows[first], told_[first] | (size > 1)
-            rows, every = rows[report], every[report].astype(np.uint64) * np.uint64(parts) + np.uint64(part)
-            order = np.argsort(rows, kind="stable")
-            rows, every = rows[order], every[order]
-            first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1])) if len(rows) else np.zeros(0, np.int64)
-            ends = np.append(first[1:], len(rows))
-            return pa.RecordBatch.from_arrays([pa.array(rows[first]), pa.array([every[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())], ["row", "stretches"])
+            told = shared & ~new
+            now = np.logical_or.reduceat(shared, first) | (size > 1)
+            report = np.repeat(now, size) & ~told
+            known = every[first], bucket[first], now
+            bucket, every = bucket[report], every[report].astype(np.uint64) * np.uint64(parts) + np.uint64(part)
+            order = np.argsort(bucket, kind="stable")
+            bucket, every = bucket[order], every[order]
+            first = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))[: len(bucket)]
+            return pa.RecordBatch.from_arrays([pa.array(bucket[first]), pa.array([x.tobytes() for x in np.split(every, first[1:])][: len(first)], pa.binary())], ["bucket", "stretches"])
 
         for batch in batches:
-            for one, stretches, rows, which in zip(*(c.to_pylist() for c in batch.columns)):
+            for one, *columns in zip(*(c.to_pylist() for c in batch.columns)):
                 if one != part:
                     if held:
                         yield settle()
-                    part, known, owner, told = one, known[:0], owner[:0], told[:0]
-                held.append((np.frombuffer(stretches, np.uint32), np.array(rows, np.int64)[np.frombuffer(which, np.uint32)]))
-                if sum(len(h) for h, _ in held) > max(1 << 20, len(known)):
+                    part, known = one, nothing
+                held.append([np.frombuffer(c, t) for c, t in zip(columns, (np.uint32, np.int32, bool))])
+                if sum(len(h[0]) for h in held) > max(1 << 20, len(known[0])):
                     yield settle()
         if held:
             yield settle()
 
-    found = texts.mapInArrow(scan, "part int, stretches binary, rows array<long>, which binary").repartition("part").sortWithinPartitions("part").mapInArrow(meet, "row long, stretches binary")
-    return found.groupBy("row").agg(F.collect_list("stretches").alias("stretches"))
-
+    found = texts.mapInArrow(scan, "part int, stretches binary, buckets binary, twice binary").repartition("part").sortWithinPartitions("part")
+    return found.mapInArrow(meet, "bucket int, stretches binary")
 
-def repeated_spans(texts: DataFrame, length: int = 50) -> DataFrame:
-    """(row, spans): bytes of each text covered by passages that start in a text of a smaller id.
-
-    ``texts`` has ``row`` (told apart by it), ``id`` (their order, nulls last) and ``text``.
-    """
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    places = parts * 8
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Segments of text that hold passages around shared stretches, dealt out by stretch."""
-        for batch in batches:
-            for lo, hi, data, offsets in text_blocks(batch.column(2), _BLOCK_BYTES):
-                shared = batch.column(3)[lo:hi].flatten().to_pylist()
+def cut_segments(texts: pa.Table, shared: pa.Table, parts: int, length: int) -> pa.Table:
+    """Segments of a bucket's texts that hold passages around shared stretches, dealt to places by stretch."""
+    wanted = np.unique(np.frombuffer(b"".join(shared.column("stretches").to_pylist()), np.uint64))
+    places, rows_out = parts * 2, []
+    if len(wanted):
+        for batch in texts.combine_chunks().to_batches():
+            for lo, hi, data, offsets in text_blocks(batch.column(3), 4 * _BLOCK_BYTES):
                 hashes, doc, start, count = passage_runs(data, offsets, length)
                 part, stretch = short(hashes, parts)
-                kept = np.flatnonzero(np.isin(stretch.astype(np.uint64) * np.uint64(parts) + part.astype(np.uint64), np.frombuffer(b"".join(shared), np.uint64)))
+                kept = np.flatnonzero(np.isin(stretch.astype(np.uint64) * np.uint64(parts) + part.astype(np.uint64), wanted))
                 place = (hashes[kept] // np.uint64(parts) % np.uint64(places)).astype(np.int64)
                 kept = kept[order := np.argsort(place, kind="stable")]
                 place = place[order]
-                first = np.flatnonzero(np.append(True, place[1:] != place[:-1])) if len(kept) else np.zeros(0, np.int64)
-                rows, docs = batch.column(0)[lo:hi].to_numpy(), batch.column(1)[lo:hi].fill_null(np.iinfo(np.int64).max).to_numpy()
+                first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))[: len(place)]
+                rows, ids = batch.column(1)[lo:hi].to_numpy(), batch.column(2)[lo:hi].fill_null(np.iinfo(np.int64).max).to_numpy(zero_copy_only=False)
                 for a, b in zip(first, np.append(first[1:], len(place))):
                     one = kept[a:b]
                     size = count[one] + length - 1
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array([place[a]], pa.int32()), _binary(rows[doc[one]]), _binary(docs[doc[one]]), _binary((start[one] - offsets[doc[one]]).astype(np.uint32)),
-                            _binary(size.astype(np.uint32)), _binary(data[ranges(start[one], size)]),
-                        ],
-                        ["place", "rows", "docs", "starts", "sizes", "bytes"],
-                    )
+                    text = data[ranges(start[one], size)].tobytes()
+                    columns = rows[doc[one]], ids[doc[one]], (start[one] - offsets[doc[one]]).astype(np.uint32), size.astype(np.uint32)
+                    rows_out.append((int(place[a]), batch.column(0)[0].as_py(), *(c.tobytes() for c in columns), pa.compress(text, "zstd", asbytes=True)))
+    return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows_out) if rows_out else [()] * 7, _SEGMENTS)], schema=_SEGMENTS)
+
+
+_SEGMENTS = pa.schema([("place", pa.int32()), ("bucket", pa.int32()), *((c, pa.binary()) for c in ("rows", "ids", "starts", "sizes", "bytes"))])
+
 
+def first_owners(data: np.ndarray, offsets: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
+    """``earliest`` in portions of bounded size, between which no stretch is shared."""
+    if len(data) <= _SORT_BYTES:
+        return earliest(data, offsets, owners, length)
+    hashes, segment, _, _ = passage_runs(data, offsets, length)
+    stretch = np.zeros(len(owners), np.uint64)
+    stretch[segment] = hashes
+    portion = (stretch >> np.uint64(8)) % np.uint64(len(data) // _SORT_BYTES + 1)
+    found, size = np.empty(len(data), np.int64), np.diff(offsets)
+    for p in np.unique(portion):
+        chosen = np.flatnonzero(portion == p)
+        at = ranges(offsets[chosen], size[chosen])
+        found[at] = earliest(data[at], np.append(0, np.cumsum(size[chosen])), owners[chosen], length)
+    return found
+
+
+def repeated_spans(texts: DataFrame, parts: int, length: int) -> DataFrame:
+    """(bucket, row, spans): bytes of each text covered by passages that start in a text of a smaller id.
+
+    ``texts`` has ``bucket``, ``row`` (told apart by it), ``id`` (their order, nulls last) and ``text``.
+    """
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, held, total = None, [], 0
 
         def settle():
-            rows, docs, starts, sizes, data = (np.concatenate(c) for c in zip(*held))
-            starts, sizes = starts.astype(np.int64), sizes.astype(np.int64)
+            buckets, rows, ids, starts, sizes, data = (np.concatenate(c) for c in zip(*held))
             ends = np.cumsum(sizes)
             _, one, which = np.unique(span_hashes(data, ends - sizes, ends), return_index=True, return_inverse=True)
             owners = np.full(len(one), np.iinfo(np.int64).max)
-            np.minimum.at(owners, which, docs)
+            np.minimum.at(owners, which, ids)
             at = np.append(0, np.cumsum(sizes[one]))
-            first = earliest(data[ranges((ends - sizes)[one], sizes[one])], at, owners, length)
+            first = first_owners(data[ranges((ends - sizes)[one], sizes[one])], at, owners, length)
             # Back to every text that holds a segment: which of its passages has an earlier owner?
             n = sizes - length + 1
-            passage = ranges(at[which], n)
-            later = first[passage] < np.repeat(docs, n)
-            row, start = np.repeat(rows, n)[later], ranges(starts, n)[later]
-            order = np.lexsort([start, row])
-            row, start = row[order], start[order]
-            new = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (start[1:] > start[:-1] + length))) if len(row) else np.zeros(0, np.int64)
-            spans = np.stack([start[new], start[np.append(new[1:], len(row)) - 1] + length if len(row) else start], axis=1)
-            row = row[new]
-            first = np.flatnonzero(np.append(True, row[1:] != row[:-1])) if len(row) else np.zeros(0, np.int64)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(row[first]), pa.array([spans[a:b].tobytes() for a, b in zip(first, np.append(first[1:], len(row)))], pa.binary())], ["row", "spans"]
-            )
+            later = first[ranges(at[which], n)] < np.repeat(ids, n)
+            bucket, row, start = np.repeat(buckets, n)[later], np.repeat(rows, n)[later], ranges(starts, n)[later]
+            order = np.lexsort([start, row, bucket])
+            bucket, row, start = bucket[order], row[order], start[order]
+            new = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (start[1:] > start[:-1] + length)))[: len(row)]
+            last = np.append(new[1:], len(row))[: len(new)] - 1
+            spans = np.stack([row[new], start[new], start[last] + length], axis=1)
+            bucket = bucket[new]
+            first = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))[: len(bucket)]
+            return pa.RecordBatch.from_arrays([pa.array(bucket[first].astype(np.int32)), pa.array([x.tobytes() for x in np.split(spans, first[1:])][: len(first)], pa.binary())], ["bucket", "spans"])
 
         for batch in batches:
-            for one, *columns in zip(*(c.to_pylist() for c in batch.columns)):
+            for one, bucket, rows, ids, starts, sizes, data in zip(*(c.to_pylist() for c in batch.columns)):
                 if one != place and total > _SORT_BYTES:
                     yield settle()
                     held, total = [], 0
                 place = one
-                held.append([np.frombuffer(c, t) for c, t in zip(columns, (np.int64, np.int64, np.uint32, np.uint32, np.uint8))])
-                total += len(columns[-1])
+                rows, ids, starts, sizes = (np.frombuffer(c, t).astype(np.int64) for c, t in ((rows, np.int64), (ids, np.int64), (starts, np.uint32), (sizes, np.uint32)))
+                held.append((np.full(len(rows), bucket), rows, ids, starts, sizes, np.frombuffer(pa.decompress(data, int(sizes.sum()), "zstd", asbytes=True), np.uint8)))
+                total += len(held[-1][-1])
         if held:
             yield settle()
 
-    segments = texts.join(shared_stretches(texts, parts, length), "row").select("row", "id", "text", "stretches").mapInArrow(
-        cut, "place int, rows binary, docs binary, starts binary, sizes binary, bytes binary"
+    shared = shared_stretches(texts, parts, length)
+    segments = texts.groupBy("bucket").cogroup(shared.groupBy("bucket")).applyInArrow(
+        lambda t, s: cut_segments(t, s, parts, length), "place int, bucket int, rows binary, ids binary, starts binary, sizes binary, bytes binary"
     )
-    found = segments.repartition("place").sortWithinPartitions("place").mapInArrow(resolve, "row long, spans binary")
-    return found.groupBy("row").agg(F.collect_list("spans").alias("spans"))
+    return segments.repartition("place").sortWithinPartitions("place").mapInArrow(resolve, "bucket int, spans binary")
+
+
+def kept_text(texts: pa.Table, found: pa.Table) -> pa.Table:
+    """The texts of a bucket without their spans."""
+    spans = np.frombuffer(b"".join(found.column("spans").to_pylist()), np.int64).reshape(-1, 3)
+    spans = spans[np.argsort(spans[:, 0], kind="stable")]
+    out = []
+    for batch in texts.combine_chunks().to_batches():
+        for lo, hi, data, offsets in text_blocks(batch.column(3)):
+            for i, (row, key) in enumerate(zip(batch.column(1)[lo:hi].to_pylist(), batch.column(2)[lo:hi].to_pylist())):
+                own = data[offsets[i] : offsets[i + 1]]
+                a, b = np.searchsorted(spans[:, 0], [row, row + 1])
+                edges = np.bincount(spans[a:b, 1], minlength=len(own) + 1) - np.bincount(spans[a:b, 2], minlength=len(own) + 1)
+                gone = np.cumsum(edges)[:-1] > 0
+                kept = own[~gone].tobytes() if a < b else own.tobytes()
+                out.append((key, len(own), len(own) - len(kept), int(gone[:1].sum() + (gone[1:] > gone[:-1]).sum()), kept))
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.large_binary() if sum(len(o[-1]) for o in out) >> 31 else pa.binary())
+    return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 5, kinds)], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
@@ -254,27 +287,12 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     ``kept`` joins the remaining bytes.  Passages are judged on the input and may overlap; none crosses
     documents.  A null text is empty, texts shorter than ``length`` stay whole, a null id comes after all others, and
-    rows with equal ids never count against each other.  Texts are dealt out by row once; this exchange serves all steps.
+    rows with equal ids never count against each other.  ``kept`` is binary, as a span may end within a character.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    # Every step reads these three columns, so Spark deals the texts out once and uses that exchange again.
-    texts = docs.select(F.xxhash64(id_col, text).alias("row"), F.col(id_col).cast("long").alias("id"), text.alias("text")).repartition("row")
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo, hi, data, offsets in text_blocks(batch.column(1)):
-                out = []
-                for i, found in enumerate(batch.column(2)[lo:hi].to_pylist()):
-                    own = data[offsets[i] : offsets[i + 1]]
-                    edges = np.zeros(len(own) + 1, np.int32)
-                    if found:
-                        spans = np.frombuffer(b"".join(found), np.int64).reshape(-1, 2)
-                        np.add.at(edges, spans[:, 0], 1)
-                        np.add.at(edges, spans[:, 1], -1)
-                    gone = np.cumsum(edges)[:-1] > 0
-                    kept = own[~gone].tobytes() if found else own.tobytes()
-                    out.append((len(own), len(own) - len(kept), int(gone[:1].sum() + (gone[1:] > gone[:-1]).sum()), kept))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[lo:hi], *(pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary())))], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    spans = repeated_spans(texts, length)
-    return texts.join(spans, "row", "left").select("id", "text", "spans").mapInArrow(keep, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    # Every step reads these columns, bucket by bucket, so Spark deals the texts out once and uses that exchange again.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    row = F.xxhash64(id_col, text)
+    texts = docs.select(F.pmod(row, F.lit(parts * 2)).cast("int").alias("bucket"), row.alias("row"), F.col(id_col).cast("long").alias("id"), text.alias("text")).repartition("bucket")
+    spans = repeated_spans(texts, parts, length)
+    return texts.groupBy("bucket").cogroup(spans.groupBy("bucket")).applyInArrow(kept_text, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
