@@ -17,6 +17,7 @@ from dealerlake.operators import batching as BT
 from dealerlake.operators import delivery as DL
 from dealerlake.operators import profiling as P
 from dealerlake.operators import validation as V
+from dealerlake.operators.relational import keyed_upsert
 from dealerlake.operators.cleaning import first_column_counts, trim_strings
 from dealerlake.plans import bronze as B
 from dealerlake.plans import discovery as D
@@ -27,8 +28,8 @@ from dealerlake.plans import views as VW
 from dealerlake.session import new_location
 from dealerlake.settings import DEFAULT_SETTINGS, RunSettings
 from dealerlake.sources.files import export_csv, write_csv, write_json_lines, write_parquet
+from dealerlake.sources.tables import newest_version, publish, read_table
 from dealerlake.sources.landing import ERP_TABLES, Landing, landed_stream_path
-from dealerlake.streaming.billing_stream import current_bronze, start_billing_stream
 from dealerlake.streaming import fold_stream as FS
 from dealerlake.streaming.change_stream import change_signal, start_change_stream
 
@@ -76,96 +77,107 @@ def receivables(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTI
     return S.silver_receivable(B.bronze_receivables(L.ar_items, s.loaded_at, None), s.as_of)
 
 
+def _publish(df: DataFrame, name: str, tables: str | None, keys=None) -> DataFrame:
+    """Store a layer as the newest version of its table, merged on ``keys`` into the one before.
+
+    ``tables`` is the folder that keeps a deployment's tables from run to run; without it the run gets one of its own.
+    """
+    spark = df.sparkSession
+    root = tables or new_location(spark, "tables")
+    before = read_table(spark, root, name) if keys else None
+    return publish(df if before is None else keyed_upsert(before, df, keys), root, name)
+
+
 # --------------------------------------------------------------------------- Silver entities
 
 
-def silver_customer(spark: SparkSession, folder: str) -> DataFrame:
+def silver_customer(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Typed customers: merged name, digit-only tax ID and phone, deletion flag."""
-    return customers(spark, folder)
+    return _publish(customers(spark, folder, s), "silver_customer", tables)
 
 
-def silver_seller(spark: SparkSession, folder: str) -> DataFrame:
+def silver_seller(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Typed sellers with zero-stripped IDs that join the documents' sellers."""
-    return sellers(spark, folder)
+    return _publish(sellers(spark, folder, s), "silver_seller", tables)
 
 
-def silver_material(spark: SparkSession, folder: str) -> DataFrame:
+def silver_material(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Typed materials with rule-driven brand and category."""
-    return materials(spark, folder)
+    return _publish(materials(spark, folder, s), "silver_material", tables)
 
 
-def silver_equipment(spark: SparkSession, folder: str) -> DataFrame:
+def silver_equipment(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Typed equipment with VIN, model name and new/used state."""
-    return equipment(spark, folder)
+    return _publish(equipment(spark, folder, s), "silver_equipment", tables)
 
 
-def silver_sales_order(spark: SparkSession, folder: str) -> DataFrame:
+def silver_sales_order(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Typed order items with rejected/billed/open status."""
-    return sales_orders(spark, folder)
+    return _publish(sales_orders(spark, folder, s), "silver_sales_order", tables, ("order_id", "order_item"))
 
 
-def silver_billing(spark: SparkSession, folder: str) -> DataFrame:
+def silver_billing(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Typed invoice items with invoice type, status and cancellation flag."""
-    return billing(spark, folder)
+    return _publish(billing(spark, folder, s), "silver_billing", tables, ("billing_id", "billing_item"))
 
 
-def silver_receivable(spark: SparkSession, folder: str) -> DataFrame:
+def silver_receivable(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Typed receivable items with cleared/overdue flags and status."""
-    return receivables(spark, folder)
+    return _publish(receivables(spark, folder, s), "silver_receivable", tables, ("company_code", "customer_id", "doc_number", "fiscal_year", "line_item"))
 
 
 # --------------------------------------------------------------------------- Gold feeds
 
 
-def gold_customer(spark: SparkSession, folder: str) -> DataFrame:
+def gold_customer(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Customer feed."""
-    return G.gold_customer(customers(spark, folder))
+    return _publish(G.gold_customer(customers(spark, folder, s), s=s), "gold_customer", tables)
 
 
-def gold_property(spark: SparkSession, folder: str) -> DataFrame:
+def gold_property(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Property feed: one property per customer."""
-    return G.gold_property(customers(spark, folder))
+    return _publish(G.gold_property(customers(spark, folder, s), s=s), "gold_property", tables)
 
 
-def gold_item(spark: SparkSession, folder: str) -> DataFrame:
+def gold_item(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Item feed: materials of the reported brand."""
-    return G.gold_item(materials(spark, folder))
+    return _publish(G.gold_item(materials(spark, folder, s), s=s), "gold_item", tables)
 
 
-def gold_seller(spark: SparkSession, folder: str) -> DataFrame:
+def gold_seller(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Seller feed."""
-    return G.gold_seller(sellers(spark, folder))
+    return _publish(G.gold_seller(sellers(spark, folder, s)), "gold_seller", tables)
 
 
-def gold_order(spark: SparkSession, folder: str) -> DataFrame:
+def gold_order(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Order feed: one record per order with header status."""
-    return G.gold_order(sales_orders(spark, folder), customer_lookup(spark, folder))
+    return _publish(G.gold_order(sales_orders(spark, folder, s), customer_lookup(spark, folder, s), s=s), "gold_order", tables)
 
 
-def gold_order_item(spark: SparkSession, folder: str) -> DataFrame:
+def gold_order_item(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Order item feed with unit value and the item's own status."""
-    return G.gold_order_item(sales_orders(spark, folder), customer_lookup(spark, folder))
+    return _publish(G.gold_order_item(sales_orders(spark, folder, s), customer_lookup(spark, folder, s), s=s), "gold_order_item", tables)
 
 
-def gold_invoice(spark: SparkSession, folder: str) -> DataFrame:
+def gold_invoice(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Invoice feed: one record per billing document."""
-    return G.gold_invoice(billing(spark, folder), customer_lookup(spark, folder))
+    return _publish(G.gold_invoice(billing(spark, folder, s), customer_lookup(spark, folder, s), s=s), "gold_invoice", tables)
 
 
-def gold_invoice_item(spark: SparkSession, folder: str) -> DataFrame:
+def gold_invoice_item(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Invoice item feed with material category and parent invoice."""
-    return G.gold_invoice_item(billing(spark, folder), customer_lookup(spark, folder), materials(spark, folder))
+    return _publish(G.gold_invoice_item(billing(spark, folder, s), customer_lookup(spark, folder, s), materials(spark, folder, s), s=s), "gold_invoice_item", tables)
 
 
-def gold_receivable(spark: SparkSession, folder: str) -> DataFrame:
+def gold_receivable(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Receivable feed with due dates, status and payment date."""
-    return G.gold_receivable(receivables(spark, folder), customer_lookup(spark, folder))
+    return _publish(G.gold_receivable(receivables(spark, folder, s), customer_lookup(spark, folder, s), s=s), "gold_receivable", tables)
 
 
-def gold_sales_census(spark: SparkSession, folder: str) -> DataFrame:
+def gold_sales_census(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Census of uncancelled invoice lines of the brand, with machine VIN, model and state."""
-    return G.gold_sales_census(billing(spark, folder), equipment(spark, folder), customer_lookup(spark, folder),
-                               materials(spark, folder))
+    return _publish(G.gold_sales_census(billing(spark, folder, s), equipment(spark, folder, s), customer_lookup(spark, folder, s),
+                               materials(spark, folder, s), s=s), "gold_sales_census", tables)
 
 
 # --------------------------------------------------------------------------- Bronze loads (stored)
@@ -175,91 +187,64 @@ def _store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return write_parquet(df, new_location(spark, name))
 
 
-def load_incremental(spark: SparkSession, updates: DataFrame, keys, source: str, date_column: str,
-                     prior_target: DataFrame | None, prior_watermark, name: str) -> tuple[DataFrame, DataFrame]:
-    """Merge a cursor load into the target, store it, then store the advanced cursor.
-
-    The cursor is written only after the table write has succeeded, so a
-    failed run is simply repeated from the old cursor.
-    """
-    merged = B.merge_into(prior_target, updates, keys)
-    stored = store_by_month(spark, merged, date_column, keys, new_location(spark, name))
-    state = R.watermark_state({source: updates.select(date_column)}, {source: prior_watermark})
-    state = _store(spark, state, f"{name}-watermark")
-    return stored, state
-
-
-def published(stored: DataFrame) -> DataFrame:
-    """A stored Bronze table without the version key and month it keeps for later use."""
-    return stored.drop("_version", "_created_month")
-
-
-# Write tasks per creation month; bounds the files of one month partition.
-MONTH_SPREAD = 16
+def load_incremental(spark: SparkSession, extract, keys, date_column: str, name: str, tables: str | None) -> DataFrame:
+    """Extract rows from the table's cursor on, merge them into its newest version and store the result with the new cursor.
 
-
-def store_by_month(spark: SparkSession, df: DataFrame, date_column: str, keys, path: str) -> DataFrame:
-    """Store a fact table partitioned by the month of its creation date.
-
-    Date-bounded reads of the stored layer then prune whole months.  Rows are
-    first spread by (month, key hash) so each month is written by a bounded
-    number of tasks and a busy month does not fall to one task; undated rows
-    go to the default partition.
+    ``extract`` takes the cursor (None at first).  The new cursor is the latest
+    date among the stored rows, so a file that lands meanwhile is read next time.  The table is partitioned
+    by the month of ``date_column``; Spark splits busy months over several tasks.  The version key stays with the
+    stored rows for later merges.
     """
-    month = F.date_format(parse_date(date_column), "yyyy-MM")
-    spread = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(MONTH_SPREAD))
-    laid_out = df.withColumn("_created_month", month).repartition("_created_month", spread)
-    laid_out.write.mode("errorifexists").partitionBy("_created_month").parquet(path)
-    return spark.read.parquet(path)
+    root = tables or new_location(spark, "tables")
+    last = newest_version(spark, root, name)
+    before = read_table(spark, root, name)
+    merged = B.merge_into(before.drop("_created_month") if before is not None else None, extract(last.cursor if last else None), keys)
+    by_month = merged.withColumn("_created_month", F.date_format(parse_date(date_column), "yyyy-MM")).hint("rebalance", "_created_month")
+    latest = lambda stored: stored.agg(F.max(parse_date(date_column))).first()[0]
+    return publish(by_month, root, name, "_created_month", latest).drop("_version", "_created_month")
 
 
-def bronze_customer_load(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_customer_load(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Daily full load of customers with their default addresses."""
     L = Landing(spark, folder)
-    return _store(spark, B.bronze_customer(L.kna1, L.adrc, DEFAULT_SETTINGS.loaded_at), "bronze-customer")
+    return _publish(B.bronze_customer(L.kna1, L.adrc, s.loaded_at), "bronze_customer", tables)
 
 
-def bronze_seller_load(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_seller_load(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Daily full load of the distinct seller list."""
-    return _store(spark, B.bronze_seller(Landing(spark, folder).vbpa, DEFAULT_SETTINGS.loaded_at), "bronze-seller")
+    return _publish(B.bronze_seller(Landing(spark, folder).vbpa, s.loaded_at), "bronze_seller", tables)
 
 
-def bronze_material_load(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_material_load(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Daily full load of materials with Spanish descriptions."""
     L = Landing(spark, folder)
-    return _store(spark, B.bronze_material(L.mara, L.makt, DEFAULT_SETTINGS.loaded_at), "bronze-material")
+    return _publish(B.bronze_material(L.mara, L.makt, s.loaded_at), "bronze_material", tables)
 
 
-def bronze_equipment_load(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_equipment_load(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Daily full load of equipment units."""
-    return _store(spark, B.bronze_equipment(Landing(spark, folder).equi, DEFAULT_SETTINGS.loaded_at),
-                  "bronze-equipment")
+    return _publish(B.bronze_equipment(Landing(spark, folder).equi, s.loaded_at), "bronze_equipment", tables)
 
 
-def bronze_sales_order_load(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_sales_order_load(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Cursor load of order items merged by order and item; advances the cursor."""
     L = Landing(spark, folder)
-    updates = B.bronze_sales_order(L.vbak, L.vbap, L.vbpa, DEFAULT_SETTINGS.loaded_at, None, with_version=True)
-    stored, _ = load_incremental(spark, updates, B.SALES_ORDER_KEYS, "sales_order", "erdat", None, None,
-                                 "bronze-sales-order")
-    return published(stored)
+    extract = lambda cursor: B.bronze_sales_order(L.vbak, L.vbap, L.vbpa, s.loaded_at, cursor, with_version=True)
+    return load_incremental(spark, extract, B.SALES_ORDER_KEYS, "erdat", "bronze_sales_order", tables)
 
 
-def bronze_billing_load(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_billing_load(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Cursor load of invoice items merged by invoice and item; advances the cursor."""
     L = Landing(spark, folder)
-    updates = B.bronze_billing(L.vbrk, L.vbrp, L.vbpa, DEFAULT_SETTINGS.loaded_at, None, with_version=True)
-    stored, _ = load_incremental(spark, updates, B.BILLING_KEYS, "billing", "erdat", None, None, "bronze-billing")
-    return published(stored)
+    extract = lambda cursor: B.bronze_billing(L.vbrk, L.vbrp, L.vbpa, s.loaded_at, cursor, with_version=True)
+    return load_incremental(spark, extract, B.BILLING_KEYS, "erdat", "bronze_billing", tables)
 
 
-def bronze_receivable_load(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_receivable_load(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Cursor load of customer items on posting date, merged on the five keys."""
-    updates = B.bronze_receivables(Landing(spark, folder).ar_items, DEFAULT_SETTINGS.loaded_at, None,
-                                   with_version=True)
-    stored, _ = load_incremental(spark, updates, B.RECEIVABLE_KEYS, "receivables", "budat", None, None,
-                                 "bronze-receivables")
-    return published(stored)
+    L = Landing(spark, folder)
+    extract = lambda cursor: B.bronze_receivables(L.ar_items, s.loaded_at, cursor, with_version=True)
+    return load_incremental(spark, extract, B.RECEIVABLE_KEYS, "budat", "bronze_receivables", tables)
 
 
 def watermark_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,9 +302,9 @@ def incremental_replay_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows read, rows after cleaning and distinct rows of each landed table."""
+    """Rows read, rows that are not NULL throughout and distinct rows, as landed, of each table."""
     L = Landing(spark, folder)
-    parts = [P.row_counts(t, trim_strings(L.table(t))) for t in ERP_TABLES]
+    parts = [P.row_counts(t, L.table(t)) for t in ERP_TABLES]
     return _union(parts)
 
 
@@ -485,15 +470,17 @@ def template_ingest_etl(spark: SparkSession, folder: str) -> DataFrame:
 
 def template_gold_export(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per value of a stored table's first column, written as CSV."""
-    stored = _store(spark, Landing(spark, folder).vbrp, "stored-vbrp")
-    counts = first_column_counts(stored)
+    counts = first_column_counts(Landing(spark, folder).vbrp)
     write_csv(counts, new_location(spark, "vbrp-counts-csv"))
     return counts
 
 
 def gold_feed_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The census feed exported as CSV and read back."""
-    return export_csv(gold_sales_census(spark, folder), new_location(spark, "census-csv"))
+    """The census feed exported as CSV, read back and compared with the feed by row count and checksum."""
+    feed = gold_sales_census(spark, folder)
+    back = export_csv(feed, new_location(spark, "census-csv"))
+    V.require_equal(feed, back, "the census feed and its CSV export")
+    return back
 
 
 def payload_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -510,29 +497,13 @@ FEEDS = {
 }
 
 
-def all_feed_batches(spark: SparkSession, folder: str) -> DataFrame:
-    parts = [BT.payload_batches(fn(spark, folder), name, DEFAULT_SETTINGS.batch_size,
-                                staging=new_location(spark, f"records-{name}")) for name, fn in FEEDS.items()]
-    return write_json_lines(_union(parts), new_location(spark, "payloads-all"))
-
-
-def deliver_feeds(spark: SparkSession, folder: str) -> DataFrame:
-    """Deliver the ten feeds' stored batches (dry run: payloads validated, nothing sent).
-
-    Returns the final outcome per batch.
-    """
-    batches = all_feed_batches(spark, folder)
-    log = DL.deliver_batches(batches, DL.ValidatingTransport(DEFAULT_SETTINGS.batch_size),
-                             DL.DeliveryPolicy(requests_per_minute=10**9), sleep=lambda _s: None)
-    return DL.final_outcomes(log)
-
-
-def send_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Append-only attempt log of a dry-run delivery, read back from storage."""
-    batches = all_feed_batches(spark, folder)
-    log = DL.deliver_batches(batches, DL.ValidatingTransport(DEFAULT_SETTINGS.batch_size),
-                             DL.DeliveryPolicy(requests_per_minute=10**9), sleep=lambda _s: None)
-    return DL.append_send_log(log, new_location(spark, "send-log"))
+def deliver_feeds(spark: SparkSession, folder: str, transport, log_path: str, policy: DL.DeliveryPolicy = DL.DeliveryPolicy(),
+                  s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
+    """Send the ten feeds' batches that the log at ``log_path`` does not list as delivered; returns the outcome of each batch."""
+    parts = [BT.payload_batches(fn(spark, folder, s, tables), name, s.batch_size, staging=new_location(spark, f"records-{name}"))
+             for name, fn in FEEDS.items()]
+    batches = write_json_lines(_union(parts), new_location(spark, "payloads-all"))
+    return DL.final_outcomes(DL.deliver_batches(batches, transport, log_path, policy))
 
 
 # --------------------------------------------------------------------------- streams
@@ -540,12 +511,7 @@ def send_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def billing_stream_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed billing files into Bronze billing and return the table."""
-    location = new_location(spark, "stream-billing")
-    landed = {t: landed_stream_path(folder, t) for t in ("vbrk", "vbrp", "vbpa")}
-    query = start_billing_stream(spark, landed, location, f"{location}/_checkpoint",
-                                 loaded_at=DEFAULT_SETTINGS.loaded_at)
-    query.awaitTermination()
-    return current_bronze(spark, location)
+    return _fold_stream(spark, folder, FS.BILLING)
 
 
 def change_log_stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -565,7 +531,9 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def receivable_aging(spark: SparkSession, folder: str) -> DataFrame:
     """Open receivable amounts by days-past-due bucket as of the run's date."""
-    return D.receivable_aging(receivables(spark, folder), DEFAULT_SETTINGS.as_of)
+    s, extra = DEFAULT_SETTINGS, ("shkzg", "wrbtr")
+    bronze = B.audit(B.receivable_extract(Landing(spark, folder).ar_items, extra=extra), "receivables", s.loaded_at)
+    return D.receivable_aging(S.silver_receivable(bronze, s.as_of, extra), s.as_of)
 
 
 def payload_round_trip(spark: SparkSession, folder: str) -> DataFrame:

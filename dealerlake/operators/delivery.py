@@ -6,11 +6,13 @@ run at once.  The HTTP client is supplied by the caller as a ``transport``
 callable ``(feed, payload) -> status code`` (plus an optional ``login()``),
 which keeps credentials and network access out of this module.
 
-Response policy: 200 is sent; 400 is rejected and alerted, not retried;
+Response policy: 200 is sent; 400 splits the batch in halves until the
+rejected record stands alone, which is logged with its payload and alerted
+while all others are delivered;
 401 logs in again and retries; 429 backs off 1, 2, 4, 8 ... up to 60 s;
 500 retries three times with back-off, then alerts.  Retries of 401 and 429
-are capped.  Delivery is at least once: rerunning with the previous log skips
-batches already sent.
+are capped.  Delivery is at least once: batches that the log lists as done are
+skipped, and a task that Spark runs again may send its batches again.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType, TimestampType
 
@@ -33,7 +36,10 @@ SEND_LOG_SCHEMA = StructType([
     StructField("outcome", StringType()),
     StructField("alert", BooleanType()),
     StructField("sent_at", TimestampType()),
+    StructField("rejected_record", StringType()),
 ])
+# Outcomes after which a batch needs no further delivery.
+DONE = ("sent", "split", "rejected")
 
 
 @dataclass(frozen=True)
@@ -53,53 +59,82 @@ def backoff_seconds(retry: int, policy: DeliveryPolicy) -> float:
 
 def send_one(feed: str, batch_id: str, payload: str, transport: Callable, policy: DeliveryPolicy,
              sleep: Callable[[float], None], clock: Callable[[], float]) -> list[tuple]:
-    """Send one batch under the policy; one log row per attempt."""
+    """Send one batch under the policy; one log row per attempt, the batch's own outcome last."""
     rows = []
-    attempt = 0
     retries = {"401": 0, "429": 0, "500": 0}
+
+    def log(code: int, outcome: str, alert: bool = False, record: str | None = None) -> None:
+        now = pd.Timestamp(round(clock() * 1_000_000), unit="us")
+        rows.append((feed, batch_id, len(rows) + 1, code, outcome, alert, now, record))
+
     while True:
-        attempt += 1
         code = int(transport(feed, payload))
-        now = pd.Timestamp(round(clock() * 1_000_000), unit="us")
         if code == 200:
-            rows.append((feed, batch_id, attempt, code, "sent", False, now))
-            return rows
-        if code == 400:
-            rows.append((feed, batch_id, attempt, code, "rejected", True, now))
-            return rows
-        if code == 401 and retries["401"] < policy.auth_retries:
+            log(code, "sent")
+        elif code == 400:
+            records = _records(payload)
+            if len(records) < 2:
+                log(code, "rejected", True, payload)
+                return rows
+            log(code, "retry")
+            parts = []
+            for i, half in enumerate((records[: len(records) // 2], records[len(records) // 2:])):
+                parts.append(send_one(feed, f"{batch_id}.{i}", json.dumps(half, ensure_ascii=False), transport, policy, sleep, clock))
+            failed = any(part[-1][4] == "failed" for part in parts)
+            log(code, "failed" if failed else "split", failed)
+            return [*parts[0], *parts[1], *rows]
+        elif code == 401 and retries["401"] < policy.auth_retries:
             retries["401"] += 1
-            rows.append((feed, batch_id, attempt, code, "retry", False, now))
+            log(code, "retry")
             login = getattr(transport, "login", None)
             if login is not None:
                 login()
             continue
-        if code == 429 and retries["429"] < policy.throttle_retries:
-            rows.append((feed, batch_id, attempt, code, "retry", False, now))
+        elif code == 429 and retries["429"] < policy.throttle_retries:
+            log(code, "retry")
             sleep(backoff_seconds(retries["429"], policy))
             retries["429"] += 1
             continue
-        if code >= 500 and retries["500"] < policy.server_error_retries:
-            rows.append((feed, batch_id, attempt, code, "retry", False, now))
+        elif code >= 500 and retries["500"] < policy.server_error_retries:
+            log(code, "retry")
             sleep(backoff_seconds(retries["500"], policy))
             retries["500"] += 1
             continue
-        rows.append((feed, batch_id, attempt, code, "failed", True, now))
+        else:
+            log(code, "failed", True)
         return rows
 
 
-def deliver_batches(batches: DataFrame, transport: Callable, policy: DeliveryPolicy = DeliveryPolicy(),
-                    sent_log: DataFrame | None = None, sleep: Callable[[float], None] = time.sleep,
-                    clock: Callable[[], float] = time.time) -> DataFrame:
-    """Send every batch not yet sent and return the attempt log.
+def _records(payload: str) -> list:
+    """Records of a payload; a text that is no JSON array counts as one."""
+    try:
+        found = json.loads(payload)
+    except ValueError:
+        return []
+    return found if isinstance(found, list) else []
+
+
+def read_send_log(spark: SparkSession, path: str) -> DataFrame:
+    """All attempts logged at ``path``; none before the first delivery."""
+    try:
+        return spark.read.schema(SEND_LOG_SCHEMA).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], SEND_LOG_SCHEMA)
+
+
+def deliver_batches(batches: DataFrame, transport: Callable, log_path: str, policy: DeliveryPolicy = DeliveryPolicy(),
+                    sleep: Callable[[float], None] = time.sleep, clock: Callable[[], float] = time.time) -> DataFrame:
+    """Send every batch that the log at ``log_path`` does not list as done, append all attempts to it, and return it.
 
-    Each lane sends its batches one after another, at most
-    ``requests_per_minute / lanes`` per minute.
+    The sending happens here, in one action; reading the returned log sends
+    nothing.  Each lane sends its batches one after another, at most
+    ``requests_per_minute / lanes`` per minute; the requests for a split batch follow without a pause.
     """
-    todo = batches.select("feed", "batch_id", "payload")
-    if sent_log is not None:
-        done = sent_log.where(F.col("outcome") == "sent").select("feed", "batch_id")
-        todo = todo.join(done, on=["feed", "batch_id"], how="left_anti")
+    spark = batches.sparkSession
+    done = read_send_log(spark, log_path).where(F.col("outcome").isin(*DONE)).select("feed", "batch_id")
+    todo = batches.select("feed", "batch_id", "payload").join(done, on=["feed", "batch_id"], how="left_anti")
     lanes = max(1, policy.lanes)
     todo = todo.withColumn("_lane", F.pmod(F.xxhash64("batch_id"), F.lit(lanes)))
     todo = todo.repartition("feed", "_lane").sortWithinPartitions("feed", "batch_id")
@@ -118,41 +153,12 @@ def deliver_batches(batches: DataFrame, transport: Callable, policy: DeliveryPol
                 out.extend(send_one(feed, batch_id, payload, transport, policy, sleep, clock))
             yield pd.DataFrame(out, columns=SEND_LOG_SCHEMA.fieldNames())
 
-    return todo.drop("_lane").mapInPandas(run, SEND_LOG_SCHEMA)
+    todo.drop("_lane").mapInPandas(run, SEND_LOG_SCHEMA).write.mode("append").parquet(log_path)
+    return read_send_log(spark, log_path)
 
 
 def final_outcomes(log: DataFrame) -> DataFrame:
     """One row per batch: its last attempt."""
-    last = log.groupBy("feed", "batch_id").agg(F.max(F.struct("attempt", "status_code", "outcome", "alert",
-                                                               "sent_at")).alias("_l"))
+    last = log.groupBy("feed", "batch_id").agg(F.max(F.struct("sent_at", "attempt", "status_code", "outcome", "alert",
+                                                               "rejected_record")).alias("_l"))
     return last.select("feed", "batch_id", "_l.*")
-
-
-class ValidatingTransport:
-    """Dry-run transport: checks each payload the way the partner API would
-    accept it (a JSON array of 1..``size`` flat objects of strings) and
-    answers 200 or 400 without sending anything."""
-
-    def __init__(self, size: int = 500):
-        self.size = size
-
-    def login(self) -> None:
-        return None
-
-    def __call__(self, feed: str, payload: str) -> int:
-        try:
-            records = json.loads(payload)
-        except ValueError:
-            return 400
-        if not isinstance(records, list) or not 1 <= len(records) <= self.size:
-            return 400
-        for r in records:
-            if not isinstance(r, dict) or not all(isinstance(v, str) for v in r.values()):
-                return 400
-        return 200
-
-
-def append_send_log(log: DataFrame, path: str) -> DataFrame:
-    """Append attempts to the send log (one action) and return the whole log."""
-    log.write.mode("append").parquet(path)
-    return log.sparkSession.read.schema(SEND_LOG_SCHEMA).parquet(path)

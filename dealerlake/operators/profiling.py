@@ -55,7 +55,7 @@ def raw_value_profiles(tables: dict[str, DataFrame]) -> DataFrame:
         F.count_if(t == "").alias("blanks"),
         F.count_if(v != t).alias("padded"),
         F.count_if(sentinel).alias("sentinels"),
-        F.count_if((F.col("kind") == "date") & non_blank(v) & ~sentinel & parse_date(v).isNull()).alias("bad_dates"),
+        F.count_if((F.col("kind") == "date") & non_blank(v) & ~sentinel & (t != "9999-12-31") & parse_date(v).isNull()).alias("bad_dates"),
         F.count_if((F.col("kind") == "amount") & non_blank(v) & ~is_amount_text(v)).alias("bad_amounts"),
     )
     return counted
@@ -96,9 +96,3 @@ def grain_check(input_name: str, df: DataFrame, keys: Sequence[str], where: Colu
     return per_key.where(F.col("n_rows") > 1).select(
         F.lit(input_name).alias("input_name"), F.col("__key").alias("key_value"), "n_rows", "n_distinct_rows"
     )
-
-
-def distinct_values(df: DataFrame, column: Column, name: str) -> DataFrame:
-    """Distinct values of an expression with how many rows carry each."""
-    return df.groupBy(column.alias(name)).agg(F.count(F.lit(1)).alias("n"))
-

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealerlake.functions.cleaning import col_of, is_blank, strip_spaces
+from dealerlake.functions.cleaning import col_of, strip_spaces
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()) -> DataFrame:
@@ -144,10 +144,6 @@ def semi_filter(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFra
     return df.join(other.select(*keys), on=list(keys), how="left_semi")
 
 
-def non_blank_filter(df: DataFrame, column: str) -> DataFrame:
-    return df.where(~is_blank(column))
-
-
 def config_lookup(df: DataFrame, config: DataFrame, key: str, value: str, default: str = "",
                   max_rows: int = 10_000) -> DataFrame:
     """Resolve a setting from a small configuration table, ``default`` when absent.

@@ -219,17 +219,19 @@ def billing_extract(vbrk: DataFrame, vbrp: DataFrame, vbpa: DataFrame, watermark
                             with_version)
 
 
-def receivable_extract(ar_items: DataFrame, watermark: date | None = None, with_version: bool = False) -> DataFrame:
+def receivable_extract(ar_items: DataFrame, watermark: date | None = None, with_version: bool = False,
+                       extra: Sequence[str] = ()) -> DataFrame:
     """Open and cleared customer items, one row per five-part key.
 
     A cleared version beats an open one, then the latest clearing date.
+    ``extra`` names further landed columns to keep.
     """
     rows = ar_items.where(since("budat", watermark)).select(
-        *RECEIVABLE_KEYS, "budat", "bldat", "zfbdt", "dmbtr", "waers", "augbl", "augdt"
+        *RECEIVABLE_KEYS, "budat", "bldat", "zfbdt", "dmbtr", "waers", "augbl", "augdt", *extra
     )
     best = latest_per_key(rows, RECEIVABLE_KEYS, [non_blank("augbl"), parse_date("augdt")])
     out = [*RECEIVABLE_KEYS, "budat", "bldat", "zfbdt", "dmbtr", "waers", "augbl", "augdt",
-           F.lit("").alias("zterm"), F.lit("").alias("xblnr")]
+           F.lit("").alias("zterm"), F.lit("").alias("xblnr"), *extra]
     if with_version:
         out.append(F.struct(non_blank("augbl").alias("cleared"), parse_date("augdt").alias("cleared_on"))
                    .alias("_version"))

@@ -233,11 +233,14 @@ AGING_BUCKETS = (("not due", None, 0), ("1-30", 1, 30), ("31-60", 31, 60), ("61-
 def receivable_aging(receivable: DataFrame, as_of: date) -> DataFrame:
     """Open receivable amounts per company, customer and days-past-due bucket.
 
-    Items without a due date are reported as ``no due date``.  One grouped
+    Amounts are in the document's currency (``wrbtr``); credit items
+    (``shkzg`` H) reduce what is owed.  Items without a due date are reported as ``no due date``.  One grouped
     aggregate; the status of open items depends on ``as_of`` and is
     recomputed on every run.
     """
     open_items = receivable.where(~F.col("is_cleared"))
+    amount = parse_amount("wrbtr", 15, 2)
+    owed = F.when(strip_spaces("shkzg") == "H", -amount).otherwise(amount)
     days = F.datediff(F.lit(as_of), F.col("due_date"))
     bucket = F.when(F.col("due_date").isNull(), F.lit("no due date"))
     for label, lo, hi in AGING_BUCKETS:
@@ -248,4 +251,4 @@ def receivable_aging(receivable: DataFrame, as_of: date) -> DataFrame:
             cond = cond & (days <= hi)
         bucket = bucket.when(cond, F.lit(label))
     return open_items.groupBy("company_code", "customer_id", "currency", bucket.alias("bucket")).agg(
-        F.count(F.lit(1)).alias("n_items"), F.sum("amount").cast("decimal(25,2)").alias("open_amount"))
+        F.count(F.lit(1)).alias("n_items"), F.sum(owed).cast("decimal(25,2)").alias("open_amount"))

@@ -41,11 +41,11 @@ def customer_dim(customer: DataFrame) -> DataFrame:
     return customer.groupBy("customer_id").agg(F.max("tax_id").alias("tax_id"), F.max("name").alias("name"))
 
 
-def first_item(df: DataFrame, key: str, item: str, fields: list[str]) -> DataFrame:
-    """Fields of the lowest-numbered item per ``key``."""
+def first_item(df: DataFrame, key: str, item: str, fields: list[str], *more: Column) -> DataFrame:
+    """Fields of the lowest-numbered item per ``key``, and ``more`` aggregates over all its items."""
     packed = F.struct(item_number(item).alias("_n"), F.col(item).alias("_i"), *[F.col(f) for f in fields])
-    best = df.groupBy(key).agg(F.min(packed).alias("_first"))
-    return best.select(key, *[F.col(f"_first.{f}").alias(f) for f in fields])
+    best = df.groupBy(key).agg(F.min(packed).alias("_first"), *more)
+    return best.select(key, *[F.col(f"_first.{f}").alias(f) for f in fields], *best.columns[2:])
 
 
 def gold_customer(customer: DataFrame, s: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -85,13 +85,12 @@ def gold_seller(seller: DataFrame) -> DataFrame:
 def gold_order(orders: DataFrame, customer: DataFrame, s: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """One record per order; status '2' only if every item is rejected."""
     fields = ["created_date", "_loaded_at", "order_date", "customer_id", "seller_id"]
-    header = first_item(orders, "order_id", "order_item", fields)
-    status = orders.groupBy("order_id").agg(
+    status = (
         F.when(F.bool_and(F.col("status") == "2"), F.lit("2"))
         .when(F.bool_or(F.col("status") == "1"), F.lit("1"))
         .otherwise(F.lit("0")).alias("status")
     )
-    rows = header.join(status, on="order_id", how="inner")
+    rows = first_item(orders, "order_id", "order_item", fields, status).where("order_id is not null")
     rows = lookup(rows, customer_dim(customer).select("customer_id", "tax_id"), ["customer_id"], ["customer_id"],
                   broadcast_rows=DIM)
     return to_gold_text(rows.select(

@@ -8,6 +8,7 @@ another table, one key-unique lookup.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -195,8 +196,8 @@ def silver_billing(bronze: DataFrame) -> DataFrame:
     )
 
 
-def silver_receivable(bronze: DataFrame, as_of: date) -> DataFrame:
-    """Typed receivable items with cleared and overdue flags and status.
+def silver_receivable(bronze: DataFrame, as_of: date, extra: Sequence[str] = ()) -> DataFrame:
+    """Typed receivable items with cleared and overdue flags and status; ``extra`` columns stay as landed.
 
     Status depends on ``as_of``; recompute it for open items on every run.
     """
@@ -213,11 +214,11 @@ def silver_receivable(bronze: DataFrame, as_of: date) -> DataFrame:
         T("waers").alias("currency"),
         T("augbl").alias("clearing_doc"),
         parse_date("augdt").alias("clearing_date"),
-        F.col("_loaded_at"),
+        F.col("_loaded_at"), *extra,
     )
     cleared, overdue, status = receivable_flags("clearing_doc", "due_date", as_of)
     return typed.select(
         "company_code", "customer_id", "doc_number", "fiscal_year", "line_item", "posting_date",
         "document_date", "due_date", "amount", "currency", "clearing_doc", "clearing_date",
-        cleared.alias("is_cleared"), overdue.alias("is_overdue"), status.alias("status"), "_loaded_at",
+        cleared.alias("is_cleared"), overdue.alias("is_overdue"), status.alias("status"), "_loaded_at", *extra,
     )

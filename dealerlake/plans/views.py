@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dealerlake.functions.cleaning import non_blank, parse_date, strip_spaces
 from dealerlake.operators.cleaning import project_rename
-from dealerlake.operators.relational import header_partner, latest_per_key, lookup
+from dealerlake.operators.relational import distinct_rows, header_partner, latest_per_key, lookup
 from dealerlake.plans import bronze as B
 from dealerlake.plans.refresh import change_log_extract
 
@@ -152,5 +152,5 @@ def extract_receivables(ar_items: DataFrame) -> DataFrame:
 
 
 def extract_change_log(change_log: DataFrame) -> DataFrame:
-    """Field-level changes of the six object classes the refreshes use (13 columns)."""
-    return project_rename(change_log_extract(change_log), CHANGE_LOG_VIEW)
+    """Field-level changes of the six object classes the refreshes use (13 columns), each once however often it was pulled."""
+    return project_rename(distinct_rows(change_log_extract(change_log)), CHANGE_LOG_VIEW)

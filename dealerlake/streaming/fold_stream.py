@@ -142,16 +142,19 @@ def start_fold_stream(spark: SparkSession, spec: FoldSpec, landed: dict[str, str
         session = batch.sparkSession
         attempt = uuid.uuid4().hex[:12]
         batch.persist()
+        kept = {}
         partials = spec.partial({t: _rows_of(batch, t) for t in spec.tables})
         for part, rows in partials.items():
             # One file per bucket and batch keeps the state folder from filling with small files.
             bucketed = rows.withColumn("_bucket", _bucket(spec.document)).repartition("_bucket")
+            kept[part] = bucketed.schema
             bucketed.write.mode("errorifexists").partitionBy("_bucket").parquet(
                 f"{location}/state/{part}/batch_id={batch_id}/attempt={attempt}")
         touched = batch.select("_bucket", spec.document).distinct()
         stored = {}
         for part, cols in spec.parts.items():
-            rows = session.read.parquet(f"{location}/state/{part}")
+            # A declared schema: a part that no batch has filled yet reads as empty.
+            rows = session.read.schema(kept[part]).parquet(f"{location}/state/{part}")
             stored[part] = rows.join(touched, on=["_bucket", spec.document], how="left_semi").select(*cols)
         out = B.audit(spec.assemble(spec.fold(stored)), spec.source, loaded_at or datetime.now())
         out.write.mode("errorifexists").parquet(f"{location}/bronze/batch_id={batch_id}/attempt={attempt}")

@@ -1,10 +1,13 @@
 """Jobs without reference SQL, checked by their laws on the given tables."""
 
 import json
+import tempfile
+from datetime import date
 
 import pytest
 
 from dealerlake import jobs
+from dealerlake.settings import RunSettings
 
 
 def test_golden_diff_finds_no_difference(spark, odd):
@@ -24,12 +27,31 @@ def test_payload_batches_laws_on_the_invoice_item_feed(spark, sf001):
     assert all(len(json.loads(b["payload"])) == b["n_records"] for b in batches)
 
 
-def test_dry_run_delivery_sends_every_batch(spark, sf001):
-    outcomes = jobs.deliver_feeds(spark, sf001).collect()
-    assert outcomes and all(r["outcome"] == "sent" and r["status_code"] == 200 for r in outcomes)
-    assert {r["feed"] for r in outcomes} == set(jobs.FEEDS)
-    log = jobs.send_log(spark, sf001)
-    assert log.count() == len(outcomes)
+def land(spark, source, where, root):
+    """A drop of the landed tables with only the documents that ``where`` keeps."""
+    folder = tempfile.mkdtemp(prefix="drop-", dir=root)
+    for name in ("vbak", "vbap", "vbpa", "vbrk", "vbrp", "ar_items"):
+        df = spark.read.parquet(f"{source}/{name}.parquet")
+        (df.where(where[name]) if name in where else df).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("load", [jobs.bronze_sales_order_load, jobs.bronze_billing_load, jobs.bronze_receivable_load])
+def test_loads_after_two_drops_and_a_replay_equal_one_full_load(spark, odd, load):
+    root = tempfile.mkdtemp(prefix="run-loads-")
+    early = "coalesce(replace(trim({0}), '-', ''), '') < '20240701'"  # undated documents land at once
+    first = land(spark, odd, {"vbak": early.format("erdat"), "vbrk": early.format("erdat"), "ar_items": early.format("budat")}, root)
+    sizes = [load(spark, folder, tables=root).count() for folder in (first, odd, odd)]
+    assert 0 < sizes[0] < sizes[1] == sizes[2]
+    full, merged = load(spark, odd), load(spark, odd, tables=root)
+    assert full.exceptAll(merged).count() == 0 and merged.exceptAll(full).count() == 0
+
+
+def test_a_later_date_changes_overdue_status_without_duplicates(spark, odd):
+    root = tempfile.mkdtemp(prefix="run-silver-")
+    runs = [jobs.silver_receivable(spark, odd, RunSettings(as_of=day), root) for day in (date(2023, 1, 1), date(2025, 7, 1))]
+    assert runs[0].count() == runs[1].count()
+    assert runs[0].where("is_overdue").count() < runs[1].where("is_overdue").count()
 
 
 def test_contract_check_is_clean(spark, odd):

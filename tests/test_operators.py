@@ -1,7 +1,9 @@
 """Operators on small built tables: dedup rules, lookups, batching, export and delivery."""
 
 import json
+import os
 import tempfile
+import uuid
 from collections import Counter
 from datetime import date, datetime
 
@@ -9,11 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealerlake.functions.cleaning import flag_set, parse_date
-from dealerlake.operators import batching, delivery
+from dealerlake.operators import batching, delivery, profiling, validation
 from dealerlake.operators.relational import keyed_upsert, latest_per_key, lookup
 from dealerlake.plans import bronze as B
 from dealerlake.plans import discovery as D
 from dealerlake.plans import refresh as R
+from dealerlake.plans import silver as S
+from dealerlake.plans import views as VW
 from dealerlake.sources.files import export_csv
 from dealerlake.sources.landing import LANDED_COLUMNS
 
@@ -151,16 +155,73 @@ def test_backoff_is_capped():
     assert [delivery.backoff_seconds(i, p) for i in range(8)] == [1, 2, 4, 8, 16, 32, 60, 60]
 
 
-def test_deliver_skips_batches_already_sent(spark):
-    batches = spark.createDataFrame([("item", "b1", "[{\"a\": \"1\"}]"), ("item", "b2", "[]")],
-                                    "feed string, batch_id string, payload string")
-    log = delivery.deliver_batches(batches, delivery.ValidatingTransport(), delivery.DeliveryPolicy(10**9),
-                                   sleep=lambda s: None)
-    first = {r["batch_id"]: r["outcome"] for r in delivery.final_outcomes(log).collect()}
-    assert first == {"b1": "sent", "b2": "rejected"}
-    rerun = delivery.deliver_batches(batches, delivery.ValidatingTransport(), delivery.DeliveryPolicy(10**9),
-                                     sent_log=log, sleep=lambda s: None)
-    assert [r["batch_id"] for r in rerun.collect()] == ["b2"]
+class CountingTransport:
+    """Stands in for the partner's interface: files every request, and rejects payloads with the made-up record "bad"."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def __call__(self, feed, payload):
+        if '"bad"' in payload:
+            return 400
+        with open(os.path.join(self.folder, uuid.uuid4().hex), "w") as f:
+            f.write(payload)
+        return 200
+
+    def delivered(self):
+        return [r["a"] for name in os.listdir(self.folder) for r in json.load(open(os.path.join(self.folder, name)))]
+
+
+FAST = delivery.DeliveryPolicy(10**9)
+
+
+def test_one_bad_record_leaves_the_others_delivered_once(spark):
+    transport, log = CountingTransport(tempfile.mkdtemp(prefix="run-sent-")), tempfile.mkdtemp(prefix="run-log-") + "/log"
+    feed = spark.createDataFrame([("bad" if i == 321 else str(i),) for i in range(500)], "a string")
+    batches = batching.payload_batches(feed, "item")
+    sent = delivery.deliver_batches(batches, transport, log, FAST, sleep=lambda s: None)
+    assert sorted(transport.delivered()) == sorted(str(i) for i in range(500) if i != 321)
+    assert [json.loads(r.rejected_record) for r in sent.where("alert").collect()] == [[{"a": "bad"}]]
+    assert sent.count() == sent.count() and len(transport.delivered()) == 499  # reading the log sends nothing
+    delivery.deliver_batches(batches, transport, log, FAST, sleep=lambda s: None)
+    assert len(transport.delivered()) == 499
+
+
+def test_a_new_feed_is_sent_despite_an_old_log(spark):
+    transport, log = CountingTransport(tempfile.mkdtemp(prefix="run-sent-")), tempfile.mkdtemp(prefix="run-log-") + "/log"
+    for day in ("monday", "tuesday"):
+        batches = batching.payload_batches(spark.createDataFrame([(day,)], "a string"), "item")
+        delivery.deliver_batches(batches, transport, log, FAST, sleep=lambda s: None)
+    assert sorted(transport.delivered()) == ["monday", "tuesday"]
+
+
+def test_receivable_aging_subtracts_credits(spark):
+    items = table(spark, "ar_items", [
+        {"bukrs": "C", "kunnr": "1", "belnr": b, "gjahr": "2025", "buzei": "1", "zfbdt": "20250620", "dmbtr": "9", "wrbtr": w, "waers": "USD", "shkzg": s}
+        for b, w, s in (("1", "100", "S"), ("2", "30", "H"))
+    ])
+    as_of, extra = date(2025, 7, 1), ("shkzg", "wrbtr")
+    bronze = B.audit(B.receivable_extract(items, extra=extra), "receivables", datetime(2025, 7, 1))
+    got = D.receivable_aging(S.silver_receivable(bronze, as_of, extra), as_of).collect()
+    assert [(r.currency, r.bucket, r.n_items, float(r.open_amount)) for r in got] == [("USD", "1-30", 2, 70.0)]
+
+
+def test_profiles_take_values_as_landed(spark):
+    rows = spark.createDataFrame([("x", "9999-12-31"), (" x", "20240230")], "a string, erdat string")
+    assert profiling.row_counts("t", rows).first().rows_distinct == 2
+    assert {r.column_name: r.bad_dates for r in profiling.raw_value_profile("t", rows).collect()} == {"a": 0, "erdat": 1}
+
+
+def test_change_log_view_holds_each_change_once(spark):
+    change = {"objectclas": "DEBI", "objectid": "1", "changenr": "7", "fname": "NAME1"}
+    assert VW.extract_change_log(table(spark, "change_log", [change, change])).count() == 1
+
+
+def test_unequal_exports_are_reported(spark):
+    a, b = (spark.createDataFrame([(v,), ("1",)], "a string") for v in "23")
+    validation.require_equal(a, a, "copies")
+    with pytest.raises(RuntimeError, match="differ"):
+        validation.require_equal(a, b, "tables")
 
 
 def test_seller_scalar_lookup_fails_on_two_matches(spark):

@@ -18,6 +18,12 @@ JOBS = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def unstored(monkeypatch):
+    """Jobs return the plan that computes their table, not the one that reads it back."""
+    monkeypatch.setattr(jobs, "publish", lambda df, *_, **__: df)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_plan_has_no_forbidden_operators(spark, sf001, capsys, name):
     getattr(jobs, name)(spark, sf001).explain(mode="formatted")
@@ -33,3 +39,9 @@ def test_census_reads_only_needed_columns(spark, sf001, capsys):
     vbrp_schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "charg" in line]
     assert vbrp_schemas and all("vgbel" not in s and "lgort" not in s for s in vbrp_schemas)
     assert "Window" not in plan
+
+
+def test_orders_are_read_once(spark, sf001, capsys):
+    jobs.gold_order(spark, sf001).explain(mode="formatted")
+    places = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Location")]
+    assert [sum(f"/{t}.parquet" in line for line in places) for t in ("vbak", "vbap")] == [1, 1]

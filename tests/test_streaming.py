@@ -7,7 +7,7 @@ from datetime import datetime
 from dealerlake.plans import bronze as B
 from dealerlake.plans import refresh as R
 from dealerlake.sources.landing import LANDED_COLUMNS, landed_schema
-from dealerlake.streaming.billing_stream import current_bronze, start_billing_stream
+from dealerlake.streaming import fold_stream as FS
 from dealerlake.streaming.change_stream import change_signal, start_change_stream
 
 LOADED = datetime(2025, 7, 1, 6, 0, 0)
@@ -44,15 +44,15 @@ def test_billing_stream_equals_batch_load_across_restarts(spark):
     }
     for t, rows in drop1.items():
         land(rows_of(spark, t, rows), landing[t], 1)
-    start_billing_stream(spark, {t: landing[t] for t in landing}, location, checkpoint, LOADED).awaitTermination()
-    first = bag(current_bronze(spark, location), ["vbeln", "fksto", "parnr"])
+    FS.start_fold_stream(spark, FS.BILLING, {t: landing[t] for t in landing}, location, checkpoint, LOADED).awaitTermination()
+    first = bag(FS.current_bronze(spark, location, FS.BILLING), ["vbeln", "fksto", "parnr"])
     assert first == Counter({("9002", "", ""): 1})
     for t, rows in drop2.items():
         land(rows_of(spark, t, rows), landing[t], 2)
     # Restart from the same checkpoint: only the new files are read.
-    start_billing_stream(spark, {t: landing[t] for t in landing}, location, checkpoint, LOADED).awaitTermination()
-    start_billing_stream(spark, {t: landing[t] for t in landing}, location, checkpoint, LOADED).awaitTermination()
-    streamed = current_bronze(spark, location)
+    FS.start_fold_stream(spark, FS.BILLING, {t: landing[t] for t in landing}, location, checkpoint, LOADED).awaitTermination()
+    FS.start_fold_stream(spark, FS.BILLING, {t: landing[t] for t in landing}, location, checkpoint, LOADED).awaitTermination()
+    streamed = FS.current_bronze(spark, location, FS.BILLING)
     batch = B.bronze_billing(spark.read.schema(landed_schema("vbrk")).parquet(landing["vbrk"]).drop("part"),
                              spark.read.schema(landed_schema("vbrp")).parquet(landing["vbrp"]),
                              spark.read.schema(landed_schema("vbpa")).parquet(landing["vbpa"]), LOADED)
@@ -87,20 +87,19 @@ def test_replayed_micro_batch_changes_nothing(spark):
     land(rows_of(spark, "vbrk", [{"vbeln": "1", "erdat": "20240101", "aedat": "20240101", "fksto": ""}]), landing["vbrk"], 1)
     land(rows_of(spark, "vbrp", [{"vbeln": "1", "posnr": "000010"}, {"vbeln": "1", "posnr": "000020"}]), landing["vbrp"], 1)
     land(rows_of(spark, "vbpa", [{"vbeln": "1", "posnr": "000000", "parvw": "VE", "parnr": "7"}]), landing["vbpa"], 1)
-    start_billing_stream(spark, landing, location, checkpoint, LOADED).awaitTermination()
-    before = bag(current_bronze(spark, location), list(B.BILLING_COLUMNS) + ["_loaded_at"])
+    FS.start_fold_stream(spark, FS.BILLING, landing, location, checkpoint, LOADED).awaitTermination()
+    before = bag(FS.current_bronze(spark, location, FS.BILLING), list(B.BILLING_COLUMNS) + ["_loaded_at"])
     # Simulate a crash after the batch was stored but before it was committed.
     os.remove(f"{checkpoint}/commits/0")
     if os.path.exists(f"{checkpoint}/commits/.0.crc"):
         os.remove(f"{checkpoint}/commits/.0.crc")
-    start_billing_stream(spark, landing, location, checkpoint, LOADED).awaitTermination()
-    after = bag(current_bronze(spark, location), list(B.BILLING_COLUMNS) + ["_loaded_at"])
+    FS.start_fold_stream(spark, FS.BILLING, landing, location, checkpoint, LOADED).awaitTermination()
+    after = bag(FS.current_bronze(spark, location, FS.BILLING), list(B.BILLING_COLUMNS) + ["_loaded_at"])
     assert len(os.listdir(f"{location}/bronze/batch_id=0")) == 2
     assert after == before and sum(after.values()) == 2
 
 
 def test_receivable_stream_late_clearing_replaces_open_item(spark):
-    from dealerlake.streaming import fold_stream as FS
 
     root = tempfile.mkdtemp(prefix="run-recv-")
     landing, location, checkpoint = {"ar_items": f"{root}/landing"}, f"{root}/bronze", f"{root}/checkpoint"
