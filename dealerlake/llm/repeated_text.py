@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from dealerlake.llm.bytetext import ranges, span_hashes, text_blocks
 
 _STRETCH = 16
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 # Text that one transform holds; a place with more is divided, but never passages around one stretch.
 _SORT_BYTES = 1 << 20
 
@@ -179,7 +179,7 @@ def cut_segments(texts: pa.Table, shared: pa.Table, parts: int, length: int) ->
     places, rows_out = parts * 2, []
     if len(wanted):
         for batch in texts.combine_chunks().to_batches():
-            for lo, hi, data, offsets in text_blocks(batch.column(3), 4 * _BLOCK_BYTES):
+            for lo, hi, data, offsets in text_blocks(batch.column(3), _BLOCK_BYTES):
                 hashes, doc, start, count = passage_runs(data, offsets, length)
                 part, stretch = short(hashes, parts)
                 kept = np.flatnonzero(np.isin(stretch.astype(np.uint64) * np.uint64(parts) + part.astype(np.uint64), wanted))
@@ -200,22 +200,6 @@ def cut_segments(texts: pa.Table, shared: pa.Table, parts: int, length: int) ->
 _SEGMENTS = pa.schema([("place", pa.int32()), ("bucket", pa.int32()), *((c, pa.binary()) for c in ("rows", "ids", "starts", "sizes", "bytes"))])
 
 
-def first_owners(data: np.ndarray, offsets: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
-    """``earliest`` in portions of bounded size, between which no stretch is shared."""
-    if len(data) <= _SORT_BYTES:
-        return earliest(data, offsets, owners, length)
-    hashes, segment, _, _ = passage_runs(data, offsets, length)
-    stretch = np.zeros(len(owners), np.uint64)
-    stretch[segment] = hashes
-    portion = (stretch >> np.uint64(8)) % np.uint64(len(data) // _SORT_BYTES + 1)
-    found, size = np.empty(len(data), np.int64), np.diff(offsets)
-    for p in np.unique(portion):
-        chosen = np.flatnonzero(portion == p)
-        at = ranges(offsets[chosen], size[chosen])
-        found[at] = earliest(data[at], np.append(0, np.cumsum(size[chosen])), owners[chosen], length)
-    return found
-
-
 def repeated_spans(texts: DataFrame, parts: int, length: int) -> DataFrame:
     """(bucket, row, spans): bytes of each text covered by passages that start in a text of a smaller id.
 
@@ -225,17 +209,23 @@ def repeated_spans(texts: DataFrame, parts: int, length: int) -> DataFrame:
         place, held, total = None, [], 0
 
         def settle():
-            buckets, rows, ids, starts, sizes, data = (np.concatenate(c) for c in zip(*held))
-            ends = np.cumsum(sizes)
-            _, one, which = np.unique(span_hashes(data, ends - sizes, ends), return_index=True, return_inverse=True)
-            owners = np.full(len(one), np.iinfo(np.int64).max)
-            np.minimum.at(owners, which, ids)
-            at = np.append(0, np.cumsum(sizes[one]))
-            first = first_owners(data[ranges((ends - sizes)[one], sizes[one])], at, owners, length)
-            # Back to every text that holds a segment: which of its passages has an earlier owner?
-            n = sizes - length + 1
-            later = first[ranges(at[which], n)] < np.repeat(ids, n)
-            bucket, row, start = np.repeat(buckets, n)[later], np.repeat(rows, n)[later], ranges(starts, n)[later]
+            """Solves what is held in portions of bounded size, between which no stretch is shared."""
+            buckets, rows, ids, starts, sizes, content, stretch, data = (np.concatenate(c) for c in zip(*held))
+            begins, out = np.cumsum(sizes) - sizes, []
+            portion = (stretch >> np.uint64(8)) % np.uint64(len(data) // _SORT_BYTES + 1)
+            for p in np.unique(portion):
+                of = np.flatnonzero(portion == p)
+                _, one, which = np.unique(content[of], return_index=True, return_inverse=True)
+                owners = np.full(len(one), np.iinfo(np.int64).max)
+                np.minimum.at(owners, which, ids[of])
+                size = sizes[of[one]]
+                at = np.append(0, np.cumsum(size))
+                first = earliest(data[ranges(begins[of[one]], size)], at, owners, length)
+                # Back to every text that holds a segment: which of its passages has an earlier owner?
+                n = sizes[of] - length + 1
+                later = first[ranges(at[which], n)] < np.repeat(ids[of], n)
+                out.append((np.repeat(buckets[of], n)[later], np.repeat(rows[of], n)[later], ranges(starts[of], n)[later]))
+            bucket, row, start = (np.concatenate(c) for c in zip(*out))
             order = np.lexsort([start, row, bucket])
             bucket, row, start = bucket[order], row[order], start[order]
             new = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (start[1:] > start[:-1] + length)))[: len(row)]
@@ -252,7 +242,10 @@ def repeated_spans(texts: DataFrame, parts: int, length: int) -> DataFrame:
                     held, total = [], 0
                 place = one
                 rows, ids, starts, sizes = (np.frombuffer(c, t).astype(np.int64) for c, t in ((rows, np.int64), (ids, np.int64), (starts, np.uint32), (sizes, np.uint32)))
-                held.append((np.full(len(rows), bucket), rows, ids, starts, sizes, np.frombuffer(pa.decompress(data, int(sizes.sum()), "zstd", asbytes=True), np.uint8)))
+                data = np.frombuffer(pa.decompress(data, int(sizes.sum()), "zstd", asbytes=True), np.uint8)
+                ends = np.append(0, np.cumsum(sizes))
+                stretch = passage_runs(data, ends, length)[0]  # all passages of a segment have one
+                held.append((np.full(len(rows), bucket, np.int32), rows, ids, starts, sizes, span_hashes(data, ends[:-1], ends[1:]), stretch, data))
                 total += len(held[-1][-1])
         if held:
             yield settle()
