@@ -21,7 +21,7 @@ from dealerlake.llm.storage import stored
 
 # In a block, ``terms`` are the sorted hashes of its words and ``ends`` where each one's ``positions`` end.
 INDEX_SCHEMA = "block long, ids array<long>, n_words array<int>, terms binary, ends binary, positions binary"
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 _CANDIDATES = 1 << 20
 _PASSAGES = 1 << 19
 # Free positions between two documents of a block, so that no passage reaches from one into the next.
@@ -29,7 +29,7 @@ _GAP = 256
 
 
 def positional_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Postings of all words, one row for each block of about 4 MB of text.
+    """Postings of all words, one row for each block of about 2 MB of text.
 
     Words are runs of letters and digits in any script, with A-Z as a-z, known by a 64-bit hash.
     """

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealerlake.llm.bytetext import NOT_SPACE, mixed, span_hashes, text_blocks, word_spans
+from dealerlake.llm.storage import stored
 
 BUCKETS = 1 << 16
 CHARACTERS = (3, 5)
@@ -109,7 +110,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 4000) -> Qualit
         labels.where("id is not null and label in (0, 1)").groupBy("id").agg(F.min("label").cast("int").alias("label"))
         .orderBy(F.xxhash64("id"), "id").limit(max_documents)
     )
-    rows = training_rows(docs, chosen).collect()
+    rows = stored(training_rows(docs, chosen), "training-rows").toLocalIterator()
     rows = sorted((r.label, bytes(r.buckets), bytes(r.shares)) for r in rows if r.buckets)
     return train([(y, np.frombuffer(b, np.uint32), np.frombuffer(s, np.float32)) for y, b, s in rows])
 
