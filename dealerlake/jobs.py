@@ -17,7 +17,7 @@ from dealerlake.operators import batching as BT
 from dealerlake.operators import delivery as DL
 from dealerlake.operators import profiling as P
 from dealerlake.operators import validation as V
-from dealerlake.operators.relational import keyed_upsert
+from dealerlake.operators.relational import keyed_upsert, replace_objects
 from dealerlake.operators.cleaning import first_column_counts, trim_strings
 from dealerlake.plans import bronze as B
 from dealerlake.plans import discovery as D
@@ -53,12 +53,12 @@ def sellers(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS)
 
 def materials(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     L = Landing(spark, folder)
-    return S.silver_material(B.bronze_material(L.mara, L.makt, s.loaded_at))
+    return S.silver_material(B.bronze_material(L.mara, L.makt, s.loaded_at), s.brand_rules)
 
 
 def equipment(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     L = Landing(spark, folder)
-    return S.silver_equipment(B.bronze_equipment(L.equi, s.loaded_at), materials(spark, folder, s))
+    return S.silver_equipment(B.bronze_equipment(L.equi, s.loaded_at), materials(spark, folder, s), s.vehicle_states)
 
 
 def sales_orders(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -199,9 +199,12 @@ def load_incremental(spark: SparkSession, extract, keys, date_column: str, name:
     last = newest_version(spark, root, name)
     before = read_table(spark, root, name)
     merged = B.merge_into(before.drop("_created_month") if before is not None else None, extract(last.cursor if last else None), keys)
-    by_month = merged.withColumn("_created_month", F.date_format(parse_date(date_column), "yyyy-MM")).hint("rebalance", "_created_month")
     latest = lambda stored: stored.agg(F.max(parse_date(date_column))).first()[0]
-    return publish(by_month, root, name, "_created_month", latest).drop("_version", "_created_month")
+    return publish(by_month(merged, date_column), root, name, "_created_month", latest).drop("_version", "_created_month")
+
+
+def by_month(rows: DataFrame, date_column: str) -> DataFrame:
+    return rows.withColumn("_created_month", F.date_format(parse_date(date_column), "yyyy-MM")).hint("rebalance", "_created_month")
 
 
 def bronze_customer_load(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
@@ -265,11 +268,50 @@ def changed_objects(spark: SparkSession, folder: str) -> DataFrame:
     return R.changed_objects(Landing(spark, folder).change_log, DEFAULT_SETTINGS.change_cursor)
 
 
-def billing_change_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Cursor-loaded billing with every changed invoice re-read in full."""
-    L = Landing(spark, folder)
-    s = DEFAULT_SETTINGS
-    return R.billing_change_refresh(L.vbrk, L.vbrp, L.vbpa, L.change_log, s.change_cursor, s.loaded_at)
+def refresh_changed(spark: SparkSession, folder: str, entity: str, s: RunSettings, tables: str | None) -> DataFrame:
+    """Bring an entity's Bronze table up to date with the change log.
+
+    Objects changed since the last refresh are re-read in full and replace
+    their stored rows; deleted ones leave.  The change cursor is stored after
+    the table.  Without a stored table, rows from the change cursor on make it.
+    """
+    landing, root, name = Landing(spark, folder), tables or new_location(spark, "tables"), f"bronze_{entity}"
+    done, before = newest_version(spark, root, f"{name}_changes"), newest_version(spark, root, name)
+    cursor = done.cursor if done and done.cursor else s.change_cursor
+    log = _store(spark, R.changed_objects(landing.change_log, cursor).where(F.col("entity") == entity), f"changed-{entity}")
+    changed = log.select("object_id")
+    target = spark.read.parquet(before.path).drop("_created_month") if before else R.bronze_rows(entity, landing, s.loaded_at, cursor)
+    merged = replace_objects(target, R.bronze_rows(entity, landing, s.loaded_at, only=changed), changed, R.OBJECT_COLUMNS[entity])
+    versioned = "_version" in merged.columns
+    stored = publish(by_month(merged, "erdat") if versioned else merged, root, name, "_created_month" if versioned else None,
+                     lambda _: before.cursor if before else None)
+    publish(log, root, f"{name}_changes", cursor_of=lambda rows: rows.agg(F.greatest(F.max("last_change"), F.lit(cursor))).first()[0])
+    return stored.drop("_version", "_created_month")
+
+
+def billing_change_refresh(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
+    """Bronze billing with every changed invoice re-read in full."""
+    return refresh_changed(spark, folder, "billing", s, tables)
+
+
+def sales_order_change_refresh(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
+    """Bronze sales orders with every changed order re-read in full."""
+    return refresh_changed(spark, folder, "sales_order", s, tables)
+
+
+def customer_change_refresh(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
+    """Bronze customers with every changed customer re-read."""
+    return refresh_changed(spark, folder, "customer", s, tables)
+
+
+def material_change_refresh(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
+    """Bronze materials with every changed material re-read."""
+    return refresh_changed(spark, folder, "material", s, tables)
+
+
+def equipment_change_refresh(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
+    """Bronze equipment with every changed unit re-read."""
+    return refresh_changed(spark, folder, "equipment", s, tables)
 
 
 def apply_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,9 +322,8 @@ def apply_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def cancellation_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Cursor-loaded billing plus the current rows of cancelled invoices."""
-    L = Landing(spark, folder)
     s = DEFAULT_SETTINGS
-    return R.cancellation_refresh(L.vbrk, L.vbrp, L.vbpa, s.change_cursor, s.loaded_at)
+    return R.cancellation_refresh(Landing(spark, folder), s.change_cursor, s.loaded_at)
 
 
 def late_clearing_refresh(spark: SparkSession, folder: str) -> DataFrame:

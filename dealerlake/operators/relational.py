@@ -55,14 +55,13 @@ def keyed_upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) ->
     return kept.unionByName(updates.select(*target.columns))
 
 
-def replace_objects(target: DataFrame, fresh: DataFrame, object_key: str) -> DataFrame:
-    """Replace every target row of an object that ``fresh`` carries, keep the rest.
+def replace_objects(target: DataFrame, fresh: DataFrame, changed: DataFrame, object_key: str) -> DataFrame:
+    """Replace every target row of the ``changed`` objects (one column) by their ``fresh`` rows, keep the rest.
 
-    Used when a whole document is re-read: items that vanished from the source
-    leave with their document, and new items arrive with it.
+    Items that vanished from the source leave, new ones arrive, and an object
+    without fresh rows was deleted.
     """
-    touched = fresh.select(object_key).distinct()
-    kept = target.join(touched, on=object_key, how="left_anti")
+    kept = target.join(changed.toDF(object_key), on=object_key, how="left_anti")
     return kept.unionByName(fresh.select(*target.columns))
 
 
@@ -77,22 +76,6 @@ def spread_unmatchable(key: Column, matchable: Column, spread: Column) -> Column
     return F.when(matchable, key).otherwise(F.concat(F.lit("\u0000"), spread.cast("string")))
 
 
-# Largest dimension (rows) that a lookup broadcasts once its size is checked.
-DIMENSION_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    The count runs on the (small) dimension, not on the fact.  Beyond the
-    bound the dimension is returned unhinted and the planner joins by
-    sort-merge, with adaptive skew handling for hot keys.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
 def lookup(
     fact: DataFrame,
     dim: DataFrame,
@@ -101,15 +84,13 @@ def lookup(
     how: str = "left",
     matchable: Column | None = None,
     spread: Column | None = None,
-    broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Join ``fact`` to a key-unique ``dim`` and return fact columns plus the
     dimension's non-key columns.
 
     ``matchable`` marks fact rows that may match at all; the others keep their
     row (left) with NULL dimension columns and are spread by ``spread``.
-    With ``broadcast_rows`` the dimension is broadcast when its checked row
-    count is within that bound, so the fact is not shuffled for the join.
+    Spark broadcasts the dimension if its size is below the session's bound.
     """
     dim_keys = list(dim_keys)
     fact_key_cols = [col_of(k) for k in fact_keys]
@@ -121,8 +102,6 @@ def lookup(
     f = fact.select("*", *[k.alias(t) for k, t in zip(fact_key_cols, tmp)])
     d = dim.select(*[F.col(k).alias(t) for k, t in zip(dim_keys, tmp)],
                    *[F.col(c) for c in dim.columns if c not in dim_keys])
-    if broadcast_rows is not None:
-        d = bounded_broadcast(d, broadcast_rows)
     return f.join(d, on=tmp, how=how).drop(*tmp)
 
 
@@ -144,18 +123,9 @@ def semi_filter(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFra
     return df.join(other.select(*keys), on=list(keys), how="left_semi")
 
 
-def config_lookup(df: DataFrame, config: DataFrame, key: str, value: str, default: str = "",
-                  max_rows: int = 10_000) -> DataFrame:
-    """Resolve a setting from a small configuration table, ``default`` when absent.
-
-    The configuration is broadcast only after its row count is checked
-    against ``max_rows``; a larger table is joined without the hint and the
-    planner picks the strategy from its size.
-    """
-    settings = config.select(key, value).dropDuplicates([key])
-    small = settings.limit(max_rows + 1).count() <= max_rows
-    side = F.broadcast(settings) if small else settings
-    joined = df.join(side, on=key, how="left")
+def config_lookup(df: DataFrame, config: DataFrame, key: str, value: str, default: str = "") -> DataFrame:
+    """Resolve a setting from a configuration table, ``default`` when absent."""
+    joined = df.join(config.select(key, value).dropDuplicates([key]), on=key, how="left")
     return joined.withColumn(value, F.coalesce(F.col(value), F.lit(default)))
 
 

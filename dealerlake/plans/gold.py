@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dealerlake.functions.cleaning import non_blank, strip_zeros
 from dealerlake.functions.formatting import composite_id, to_gold_text, unit_value
-from dealerlake.operators.relational import DIMENSION_BROADCAST_ROWS as DIM, lookup
+from dealerlake.operators.relational import lookup
 from dealerlake.settings import DEFAULT_SETTINGS, RunSettings
 
 # Sorts unparseable item numbers after every real one.
@@ -91,8 +91,7 @@ def gold_order(orders: DataFrame, customer: DataFrame, s: RunSettings = DEFAULT_
         .otherwise(F.lit("0")).alias("status")
     )
     rows = first_item(orders, "order_id", "order_item", fields, status).where("order_id is not null")
-    rows = lookup(rows, customer_dim(customer).select("customer_id", "tax_id"), ["customer_id"], ["customer_id"],
-                  broadcast_rows=DIM)
+    rows = lookup(rows, customer_dim(customer).select("customer_id", "tax_id"), ["customer_id"], ["customer_id"])
     return to_gold_text(rows.select(
         identification(s).alias("identification"), F.col("order_id").alias("id"),
         F.col("created_date").alias("createdAt"), F.col("_loaded_at").alias("updatedAt"),
@@ -103,8 +102,7 @@ def gold_order(orders: DataFrame, customer: DataFrame, s: RunSettings = DEFAULT_
 
 
 def gold_order_item(orders: DataFrame, customer: DataFrame, s: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    rows = lookup(orders, customer_dim(customer).select("customer_id", "tax_id"), ["customer_id"], ["customer_id"],
-                  broadcast_rows=DIM)
+    rows = lookup(orders, customer_dim(customer).select("customer_id", "tax_id"), ["customer_id"], ["customer_id"])
     return to_gold_text(rows.select(
         identification(s).alias("identification"), composite_id("order_id", "order_item").alias("id"),
         F.col("order_id").alias("orderId"), F.col("order_date").alias("issuedAt"), "status",
@@ -121,8 +119,7 @@ def gold_invoice(billing: DataFrame, customer: DataFrame, s: RunSettings = DEFAU
     fields = ["customer_id", "billing_date", "invoice_type", "invoice_status", "sales_order_ref",
               "created_date", "_loaded_at"]
     header = first_item(billing, "billing_id", "billing_item", fields)
-    rows = lookup(header, customer_dim(customer).select("customer_id", "tax_id"), ["customer_id"], ["customer_id"],
-                  broadcast_rows=DIM)
+    rows = lookup(header, customer_dim(customer).select("customer_id", "tax_id"), ["customer_id"], ["customer_id"])
     return to_gold_text(rows.select(
         identification(s).alias("identification"), F.col("billing_id").alias("id"),
         F.col("customer_id").alias("clientId"), F.col("tax_id").alias("clientDocument"),
@@ -136,10 +133,9 @@ def gold_invoice(billing: DataFrame, customer: DataFrame, s: RunSettings = DEFAU
 def gold_invoice_item(billing: DataFrame, customer: DataFrame, material: DataFrame,
                       s: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """One record per invoice line; category comes from the material master."""
-    rows = lookup(billing, customer_dim(customer).select("customer_id", "tax_id"), ["customer_id"], ["customer_id"],
-                  broadcast_rows=DIM)
+    rows = lookup(billing, customer_dim(customer).select("customer_id", "tax_id"), ["customer_id"], ["customer_id"])
     cats = material.select("material_id", F.col("item_category").alias("_material_category"))
-    rows = lookup(rows, cats, ["material_id"], ["material_id"], broadcast_rows=DIM)
+    rows = lookup(rows, cats, ["material_id"], ["material_id"])
     credit = F.col("invoice_type") == "0"
     return to_gold_text(rows.select(
         identification(s).alias("identification"), composite_id("billing_id", "billing_item").alias("id"),
@@ -160,8 +156,7 @@ def gold_invoice_item(billing: DataFrame, customer: DataFrame, material: DataFra
 
 def gold_receivable(receivable: DataFrame, customer: DataFrame, s: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     names = customer_dim(customer).select("customer_id", F.col("name").alias("_customer_name"))
-    rows = lookup(receivable, names, ["customer_id"], ["customer_id"],
-                  broadcast_rows=DIM)
+    rows = lookup(receivable, names, ["customer_id"], ["customer_id"])
     return to_gold_text(rows.select(
         identification(s).alias("identification"),
         composite_id("doc_number", "fiscal_year", "line_item").alias("id"),
@@ -199,12 +194,11 @@ def gold_sales_census(billing: DataFrame, equipment: DataFrame, customer: DataFr
     lines = billing.where(~F.col("is_cancelled"))
     brand_materials = reportable_filter(material, s.brand).select(
         "material_id", F.col("is_jd_machine").alias("_is_machine"))
-    rows = lookup(lines, brand_materials, ["material_id"], ["material_id"], how="inner", broadcast_rows=DIM)
+    rows = lookup(lines, brand_materials, ["material_id"], ["material_id"], how="inner")
     names = customer_dim(customer).select("customer_id", F.col("name").alias("_customer_name"))
-    rows = lookup(rows, names, ["customer_id"], ["customer_id"], how="inner", broadcast_rows=DIM)
+    rows = lookup(rows, names, ["customer_id"], ["customer_id"], how="inner")
     rows = lookup(rows, census_equipment(equipment), ["batch", "plant"], ["batch", "plant"], how="left",
-                  matchable=non_blank("batch"), spread=F.concat_ws("_", "billing_id", "billing_item"),
-                  broadcast_rows=DIM)
+                  matchable=non_blank("batch"), spread=F.concat_ws("_", "billing_id", "billing_item"))
     machine_hit = F.col("_is_machine") & F.col("_equipment_id").isNotNull()
     return to_gold_text(rows.select(
         F.lit(s.dealer_code).alias("dealerCode"), F.col("billing_id").alias("billingDocument"),

@@ -6,9 +6,11 @@ and the company identity are parameters, so a rerun reproduces its output.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime
 
+from dealerlake.functions.rules import DEFAULT_BRAND_RULES, DEFAULT_VEHICLE_STATES, BrandRule
+
 
 @dataclass(frozen=True)
 class RunSettings:
@@ -25,6 +27,9 @@ class RunSettings:
     replay_split: date = date(2024, 7, 1)
     # Payload size accepted by the partner API per request.
     batch_size: int = 500
+    # Classification rules; ``dealerlake.sources.files`` reads both from CSV.
+    brand_rules: tuple[BrandRule, ...] = DEFAULT_BRAND_RULES
+    vehicle_states: dict[str, str] = field(default_factory=lambda: dict(DEFAULT_VEHICLE_STATES))
 
 
 DEFAULT_SETTINGS = RunSettings()

@@ -7,7 +7,11 @@ from datetime import date
 import pytest
 
 from dealerlake import jobs
+from dealerlake.plans import refresh as R
+from dealerlake.plans.silver import silver_material
 from dealerlake.settings import RunSettings
+from dealerlake.sources import files
+from dealerlake.sources.landing import LANDED_COLUMNS, landed_schema
 
 
 def test_golden_diff_finds_no_difference(spark, odd):
@@ -54,6 +58,52 @@ def test_a_later_date_changes_overdue_status_without_duplicates(spark, odd):
     assert runs[0].where("is_overdue").count() < runs[1].where("is_overdue").count()
 
 
+# Per entity: landed rows of an object, and the column whose new value shows an edit.
+CHANGED = {
+    "customer": ("DEBI", "kunnr", {"kna1": {"erdat": "20250105"}}, "name1"),
+    "material": ("MATERIAL", "matnr", {"mara": {}, "makt": {"spras": "S"}}, "maktx"),
+    "equipment": ("EQUI", "equnr", {"equi": {}}, "sernr"),
+    "sales_order": ("VERKBELEG", "vbeln", {"vbak": {"erdat": "20250105"}, "vbap": {"posnr": "000010"}}, "arktx"),
+    "billing": ("FAKTBELEG", "vbeln", {"vbrk": {"erdat": "20250105"}, "vbrp": {"posnr": "000010"}}, "arktx"),
+}
+
+
+@pytest.mark.parametrize("entity", CHANGED)
+def test_changed_objects_are_read_again_and_deleted_ones_leave(spark, entity):
+    kind, key, tables, edited = CHANGED[entity]
+    root = tempfile.mkdtemp(prefix="run-changes-")
+
+    def run(name, texts, changes):
+        for table in ("kna1", "adrc", "mara", "makt", "equi", "vbak", "vbap", "vbrk", "vbrp", "vbpa"):
+            rows = [{**tables[table], key: one, edited: text} for one, text in texts] if table in tables else []
+            if table in ("vbap", "vbrp") and rows and name == "later":
+                rows.append({**rows[0], "posnr": "000020"})
+            write(table, name, rows)
+        write("change_log", name, [{"objectclas": kind, "objectid": one, "changenr": one, "udate": "20250301", "chngind": how} for one, how in changes])
+        found = getattr(jobs, f"{entity}_change_refresh")(spark, f"{root}/{name}", tables=f"{root}/tables")
+        return sorted(found.select(*[c for c in found.columns if c in (edited, "posnr") or c == R.OBJECT_COLUMNS[entity]]).toPandas().to_dict("records"), key=str)
+
+    def write(table, name, rows):
+        columns = LANDED_COLUMNS[table]
+        spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], landed_schema(table)).write.parquet(f"{root}/{name}/{table}.parquet")
+
+    first = run("first", [("1", "old"), ("2", "old"), ("3", "old")], [])
+    assert len(first) == 3 and all(r[edited] == "old" for r in first)
+    later = run("later", [("1", "new"), ("3", "unlogged")], [("1", "U"), ("2", "D")])
+    items = {"000010", "000020"} if "posnr" in later[0] else {None}
+    assert {(r[R.OBJECT_COLUMNS[entity]], r.get("posnr"), r[edited]) for r in later} == {("1", i, "new") for i in items} | {("3", min(items, key=str), "old")}
+
+
+def test_a_new_brand_needs_only_new_rule_rows(spark, tmp_path):
+    path = tmp_path / "rules.csv"
+    path.write_text("brand,rule_type,field,operator,value,item_category,description\n"
+                    "JD,MACHINE,spart,LIKE,M%,MACHINERY,\nNEW,PART,mfrnr,IN,0000000042,PARTS,made up\n")
+    columns = "matnr string, mtart string, matkl string, spart string, meins string, mfrnr string, maktx string, werks string, ersda string, _loaded_at timestamp"
+    rows = [(name, None, None, division, None, maker, None, None, None, None) for name, division, maker in (("1", "M2", ""), ("2", "", "0000000042"), ("3", "", "42"))]
+    found = silver_material(spark.createDataFrame(rows, columns), files.brand_rules(spark, str(path)))
+    assert {tuple(r) for r in found.select("material_id", "brand", "item_category").collect()} == {("1", "JD", "MACHINERY"), ("2", "NEW", "PARTS"), ("3", "OTHER", "OTHER")}
+
+
 def test_contract_check_is_clean(spark, odd):
     rows = jobs.gold_contract_check(spark, odd).collect()
     assert len(rows) == 24
