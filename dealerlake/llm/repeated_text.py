@@ -22,8 +22,10 @@ from dealerlake.llm.bytetext import ranges, span_hashes, text_blocks
 
 _STRETCH = 16
 _BLOCK_BYTES = 2 << 20
-# Text that one transform holds; a place with more is divided, but never passages around one stretch.
-_SORT_BYTES = 1 << 20
+# Places are solved together until they hold so much text.
+_HELD_BYTES = 1 << 20
+# Text that one transform holds, small enough for a processor's cache; passages around one stretch are never divided.
+_SORT_BYTES = 1 << 17
 
 
 def _binary(a: np.ndarray) -> pa.Array:
@@ -32,6 +34,16 @@ def _binary(a: np.ndarray) -> pa.Array:
 
 def passage_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring passages with the same lowest stretch: its hash, the text, the first passage's start and their number."""
+    # A few texts at a time, so that the work stays in a processor's cache.
+    edges = np.unique(np.append(np.searchsorted(offsets, np.arange(0, offsets[-1], _SORT_BYTES)), len(offsets) - 1))
+    found = [_runs(data[:0], offsets[:1], length)]
+    for a, b in zip(edges[:-1], edges[1:]):
+        lowest, text, start, count = _runs(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], length)
+        found.append((lowest, text + a, start + offsets[a], count))
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
+def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     n = max(0, len(data) - length + 1)
     valid = np.zeros(n + 1, bool)
     counts = np.maximum(np.diff(offsets) - length + 1, 0)
@@ -75,12 +87,13 @@ def common_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
     head = before[came_from]
     split = np.append(True, head[1:] != head[:-1])
     open_ = np.flatnonzero(~split)
+    rest, rest_before = came_from[open_], came_from[open_ - 1]
     for _ in range(1, length):
         group = np.cumsum(split, dtype=np.int32)
-        parted = group[came_from[open_]] != group[came_from[open_ - 1]]
-        if parted.any():
-            split[open_[parted]] = True
-            open_ = open_[~parted]
+        together = group[rest] == group[rest_before]
+        split[open_] = ~together
+        if np.count_nonzero(together) < 0.75 * len(open_):
+            open_, rest, rest_before = open_[together], rest[together], rest_before[together]
     return order, ~split
 
 
@@ -213,8 +226,8 @@ def repeated_spans(texts: DataFrame, parts: int, length: int) -> DataFrame:
             buckets, rows, ids, starts, sizes, content, stretch, data = (np.concatenate(c) for c in zip(*held))
             begins, out = np.cumsum(sizes) - sizes, []
             portion = (stretch >> np.uint64(8)) % np.uint64(len(data) // _SORT_BYTES + 1)
-            for p in np.unique(portion):
-                of = np.flatnonzero(portion == p)
+            order = np.argsort(portion, kind="stable")
+            for of in np.split(order, np.flatnonzero(np.diff(portion[order])) + 1):
                 _, one, which = np.unique(content[of], return_index=True, return_inverse=True)
                 owners = np.full(len(one), np.iinfo(np.int64).max)
                 np.minimum.at(owners, which, ids[of])
@@ -237,7 +250,7 @@ def repeated_spans(texts: DataFrame, parts: int, length: int) -> DataFrame:
 
         for batch in batches:
             for one, bucket, rows, ids, starts, sizes, data in zip(*(c.to_pylist() for c in batch.columns)):
-                if one != place and total > _SORT_BYTES:
+                if one != place and total > _HELD_BYTES:
                     yield settle()
                     held, total = [], 0
                 place = one
