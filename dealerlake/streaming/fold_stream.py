@@ -19,8 +19,9 @@ The current Bronze table is the newest stored version of each key.  Nothing
 is overwritten or deleted: a replayed batch only adds copies that the folds
 absorb.  Partials hold one row per key and batch, far fewer than the raw
 pulls, and are bucketed by document number; step 2 joins on the bucket so
-dynamic partition pruning skips untouched buckets.  No event-time watermark
-is used: an old document may change at any time.
+dynamic partition pruning skips untouched buckets.  Now and then all partials
+are folded into one version, and later batches read only that and what is
+newer.  No event-time watermark is used: an old document may change at any time.
 """
 
 from __future__ import annotations
@@ -32,13 +33,17 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dealerlake.functions.cleaning import non_blank, parse_date
 from dealerlake.operators.relational import latest_per_key
 from dealerlake.plans import bronze as B
 from dealerlake.sources.landing import landed_schema
 
+# Folders that a small batch can skip; they do not limit the number of tasks.
 STATE_BUCKETS = 64
+# Every so many batches the state is folded into one version.  A stored stream must keep the number it began with.
+COMPACT_EVERY = 16
 
 
 @dataclass(frozen=True)
@@ -120,19 +125,27 @@ def current_bronze(spark: SparkSession, location: str, spec: FoldSpec) -> DataFr
     return latest.select(*spec.columns, "_loaded_at", "_source")
 
 
+def stored_state(spark: SparkSession, location: str, part: str, schema: StructType, batch_id: int) -> DataFrame:
+    """Partials of all batches up to ``batch_id``; the folder of every ``COMPACT_EVERY``-th holds those of all before it as well."""
+    root = f"{location}/state/{part}"
+    folders = [f"{root}/batch_id={i}" for i in range(batch_id - batch_id % COMPACT_EVERY, batch_id + 1)]
+    # A declared schema: a part that no batch has filled yet reads as empty.
+    return spark.read.schema(schema).option("basePath", root).parquet(*folders)
+
+
 def start_fold_stream(spark: SparkSession, spec: FoldSpec, landed: dict[str, str], location: str, checkpoint: str,
                       loaded_at: datetime | None = None, available_now: bool = True,
-                      max_files_per_trigger: int | None = None):
+                      max_bytes_per_trigger: int = 64 << 30):
     """Start the stream of one entity; ``landed`` maps each table to its landing path.
 
     ``loaded_at`` fixes the load time (tests); by default each micro-batch
-    stamps its own time.
+    stamps its own time.  ``max_bytes_per_trigger`` limits what a batch takes
+    from each table, so a long backlog becomes several batches.  ``location``
+    and ``checkpoint`` belong together: state is found by batch number.
     """
     streams = []
     for table in spec.tables:
-        reader = spark.readStream.schema(landed_schema(table))
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        reader = spark.readStream.schema(landed_schema(table)).option("maxBytesPerTrigger", max_bytes_per_trigger)
         streams.append(_tagged(reader.parquet(landed[table]), table, spec.document))
     tagged = streams[0]
     for s in streams[1:]:
@@ -142,20 +155,25 @@ def start_fold_stream(spark: SparkSession, spec: FoldSpec, landed: dict[str, str
         session = batch.sparkSession
         attempt = uuid.uuid4().hex[:12]
         batch.persist()
-        kept = {}
-        partials = spec.partial({t: _rows_of(batch, t) for t in spec.tables})
-        for part, rows in partials.items():
-            # One file per bucket and batch keeps the state folder from filling with small files.
-            bucketed = rows.withColumn("_bucket", _bucket(spec.document)).repartition("_bucket")
-            kept[part] = bucketed.schema
-            bucketed.write.mode("errorifexists").partitionBy("_bucket").parquet(
+        partials = {part: rows.select(*spec.parts[part], _bucket(spec.document).alias("_bucket"))
+                    for part, rows in spec.partial({t: _rows_of(batch, t) for t in spec.tables}).items()}
+
+        def state(upto: int) -> dict[str, DataFrame]:
+            return {part: stored_state(session, location, part, rows.schema, upto) for part, rows in partials.items()}
+
+        def store(part: str, rows: DataFrame, attempt: str) -> None:
+            # Few files for a small batch; a large bucket is split among tasks.
+            rows.hint("rebalance", "_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(
                 f"{location}/state/{part}/batch_id={batch_id}/attempt={attempt}")
+
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            for part, rows in spec.fold(state(batch_id - 1)).items():
+                store(part, rows.select(*spec.parts[part], _bucket(spec.document).alias("_bucket")), f"{attempt}-before")
+        for part, rows in partials.items():
+            store(part, rows, attempt)
         touched = batch.select("_bucket", spec.document).distinct()
-        stored = {}
-        for part, cols in spec.parts.items():
-            # A declared schema: a part that no batch has filled yet reads as empty.
-            rows = session.read.schema(kept[part]).parquet(f"{location}/state/{part}")
-            stored[part] = rows.join(touched, on=["_bucket", spec.document], how="left_semi").select(*cols)
+        stored = {part: rows.join(touched, on=["_bucket", spec.document], how="left_semi").select(*spec.parts[part])
+                  for part, rows in state(batch_id).items()}
         out = B.audit(spec.assemble(spec.fold(stored)), spec.source, loaded_at or datetime.now())
         out.write.mode("errorifexists").parquet(f"{location}/bronze/batch_id={batch_id}/attempt={attempt}")
         batch.unpersist()

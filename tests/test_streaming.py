@@ -1,9 +1,12 @@
 """Streaming loads: late headers and partners, restarts and replays change nothing."""
 
+import os
 import tempfile
 from collections import Counter
 from datetime import datetime
 
+import pytest
+
 from dealerlake.plans import bronze as B
 from dealerlake.plans import refresh as R
 from dealerlake.sources.landing import LANDED_COLUMNS, landed_schema
@@ -79,8 +82,6 @@ def test_change_stream_replay_does_not_double_count(spark):
 
 
 def test_replayed_micro_batch_changes_nothing(spark):
-    import os
-
     root = tempfile.mkdtemp(prefix="run-replay-")
     landing = {t: f"{root}/landing/{t}" for t in ("vbrk", "vbrp", "vbpa")}
     location, checkpoint = f"{root}/bronze", f"{root}/checkpoint"
@@ -113,3 +114,33 @@ def test_receivable_stream_late_clearing_replaces_open_item(spark):
     FS.start_fold_stream(spark, FS.RECEIVABLES, landing, location, checkpoint, LOADED).awaitTermination()
     got = {r["bukrs"]: (r["augbl"], r["augdt"]) for r in FS.current_bronze(spark, location, FS.RECEIVABLES).collect()}
     assert got == {"CL01": ("1400000009", "20240301"), "CL02": (None, None)}
+
+
+@pytest.mark.parametrize("first", ["vbrk", "vbrp", "vbpa"])
+def test_parts_may_arrive_one_by_one_and_state_is_compacted(spark, monkeypatch, first):
+    """Each table lands alone, in turn; every second batch folds the state, and later ones read no older folder."""
+    monkeypatch.setattr(FS, "COMPACT_EVERY", 2)
+    root = tempfile.mkdtemp(prefix="run-compact-")
+    landing = {t: f"{root}/landing/{t}" for t in ("vbrk", "vbrp", "vbpa")}
+    rows = {
+        "vbrk": {"vbeln": "1", "erdat": "20240101", "aedat": "20240101"},
+        "vbrp": {"vbeln": "1", "posnr": "000010", "arktx": "old"},
+        "vbpa": {"vbeln": "1", "posnr": "000000", "parvw": "VE", "parnr": "7"},
+    }
+    for table in landing.values():
+        os.makedirs(table)
+    reads, read = [], FS.stored_state
+
+    def watched(*args):
+        reads.append((args[-1], read(*args)))
+        return reads[-1][1]
+
+    monkeypatch.setattr(FS, "stored_state", watched)
+    late = dict(rows["vbrk"], aedat="20240301", fksto="X")
+    for n, (table, row) in enumerate([(first, rows[first]), *((t, r) for t, r in rows.items() if t != first), ("vbrk", late)]):
+        land(rows_of(spark, table, [row]), landing[table], n)
+        FS.start_fold_stream(spark, FS.BILLING, landing, f"{root}/bronze", f"{root}/checkpoint", LOADED).awaitTermination()
+    got = bag(FS.current_bronze(spark, f"{root}/bronze", FS.BILLING), ["vbeln", "posnr", "fksto", "parnr"])
+    assert got == Counter({("1", "000010", "X", "7"): 1})
+    last = [f for batch, df in reads if batch == 3 for f in df.inputFiles()]
+    assert last and all("batch_id=2/" in f or "batch_id=3/" in f for f in last)
