@@ -352,3 +352,17 @@ def test_apply_changes_last_operation_wins(spark):
     ], "k string, v string, op string, seq int")
     got = sorted(tuple(r) for r in apply_changes(snapshot, changes, ["k"], ["seq"]).collect())
     assert got == [("1", "a2"), ("3", "c2"), ("5", "e")]
+
+
+def test_golden_diff_names_planted_differences(spark):
+    expected = spark.createDataFrame([("1", "a", "x"), ("2", "b", "x"), ("2", "b", "x"), ("3", None, "x")], "id string, v string, loaded string")
+    actual = spark.createDataFrame([("1", "changed", "y"), ("2", "b", "y"), ("3", None, "y")], "id string, v string, loaded string")
+    found = validation.golden_diff(actual, expected, ignore=["loaded"])
+    assert Counter(map(tuple, found.collect())) == Counter([("1", "changed", "actual"), ("1", "a", "expected"), ("2", "b", "expected")])
+
+
+def test_contract_check_counts_planted_faults(spark):
+    rows = [("01-02-2024 00:00:00", "1.00", 1), ("30-02-2024 00:00:00", "1.5", 2), ("2024-02-01", "1,00", 3), ("", "", 4), (None, "-0.10", 5)]
+    feed = spark.createDataFrame(rows, "issuedAt string, total string, n int")
+    found = {r["column_name"]: tuple(r)[1:] for r in validation.gold_contract_check(feed, ["issuedAt"], ["total"]).collect()}
+    assert found == {"issuedAt": (1, 2, 0, True), "total": (0, 0, 2, True), "n": (0, 0, 0, False)}
