@@ -68,12 +68,13 @@ def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi, data, offsets in text_blocks(batch.column(1), 1):
-                found, n = np.unique(np.concatenate([f for f, _ in features(data, offsets)]), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[lo:hi], pa.array([found.astype(np.uint32).tobytes()], pa.binary()), pa.array([(n / max(1, n.sum())).astype(np.float32).tobytes()], pa.binary())],
-                    ["label", "buckets", "shares"],
-                )
+            for lo, _, data, offsets in text_blocks(batch.column(1)):
+                for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:]), lo):
+                    found, n = np.unique(np.concatenate([f for f, _ in features(data[a:b], np.array([0, b - a]))]), return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0)[i : i + 1], pa.array([found.astype(np.uint32).tobytes()], pa.binary()), pa.array([(n / max(1, n.sum())).astype(np.float32).tobytes()], pa.binary())],
+                        ["label", "buckets", "shares"],
+                    )
 
     texts = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text")).join(F.broadcast(labels), "id")
     return texts.select("label", "text").mapInArrow(count, "label int, buckets binary, shares binary")
