@@ -98,7 +98,7 @@ def personal_data(docs: DataFrame, least_texts: int = 3, least_share: float = 0.
     rows = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn("row", F.xxhash64("text"))
     found = stored(rows.select("doc_id", "row", base_spans(F.col("text")).alias("base")), "personal-data")
     terms = revealing_terms(rows, found.where(F.size("base") > 0).select("row", "base"), least_texts, least_share, least_bits)
-    pattern = F.concat(F.lit(f"(?i)(?<!{_WORD})(?:"), F.array_join(F.transform("terms", lambda t: F.concat(F.lit(r"\Q"), F.replace(t, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))), "|"), F.lit(f")(?!{_WORD})"))
+    pattern = F.concat(F.lit(f"(?iu)(?<!{_WORD})(?:"), F.array_join(F.transform("terms", lambda t: F.concat(F.lit(r"\Q"), F.replace(t, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))), "|"), F.lit(f")(?!{_WORD})"))
     marked = rows.join(terms, "row").dropDuplicates(["row"]).select("row", spans(F.col("text"), pattern, "term").alias("terms"))
     return found.join(marked, "row", "left").select("doc_id", "row", "base", F.coalesce("terms", F.array().cast(_SPAN)).alias("terms"))
 
