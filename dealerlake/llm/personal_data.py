@@ -8,7 +8,7 @@ reveals.  Terms above a threshold are treated like the value itself.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealerlake.llm.storage import stored
@@ -18,7 +18,7 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9]++(?:[\x20-][0-9]++)*+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-_WORD = r"[^\x20\x09-\x0D]"
+_SPACE = r"[\x20\x09-\x0D]"
 _SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
@@ -58,24 +58,33 @@ def base_spans(text: Column) -> Column:
 
 def words_of(text: Column) -> Column:
     """The distinct lower-cased words of a text."""
-    return F.array_distinct(F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda w: w != ""))
+    return F.array_distinct(F.filter(F.split(F.lower(text), _SPACE + "+"), lambda w: w != ""))
+
+
+def word_places(texts: DataFrame) -> DataFrame:
+    """(row, term, start, end, value): every word of each text with its place in code points; ``term`` is the word in lower case."""
+    words = texts.select("row", F.posexplode(F.split("text", _SPACE, -1)).alias("n", "value"))
+    before = F.sum(F.length("value") + 1).over(Window.partitionBy("row").orderBy("n").rowsBetween(Window.unboundedPreceding, -1))
+    placed = words.withColumn("start", F.coalesce(before, F.lit(0)).cast("int")).where("value != ''")
+    return placed.select("row", F.lower("value").alias("term"), "start", (F.col("start") + F.length("value")).alias("end"), "value")
 
 
 def revealing_terms(docs: DataFrame, found: DataFrame, least_texts: int, least_share: float, least_bits: float) -> DataFrame:
-    """(row, terms): for each document with a value that others share, its terms that reveal the value.
+    """(row, term): for each document with a value its terms that reveal the value.
 
-    A term reveals a value if, in at least ``least_texts`` different texts, both
-    occur together, ``least_share`` of the documents with the term hold the value, and knowing the
+    A term reveals a value if both occur together in at least ``least_texts`` different texts, or in all texts of a value
+    that has fewer, ``least_share`` of the documents with the term hold the value, and knowing the
     term makes the value ``2 ** least_bits`` times as likely.
     """
     values = found.select("row", F.explode(F.array_distinct(F.transform("base", lambda s: F.lower(s["value"])))).alias("value")).distinct()
-    shared = values.groupBy("value").agg(F.count("*").alias("texts")).where(F.col("texts") >= least_texts)
-    held = values.join(shared.select("value"), "value")
-    keyed = docs.select("row", "text")
-    terms = keyed.join(held.select("row").distinct(), "row", "left_semi").dropDuplicates(["row"]).select("row", F.explode(words_of(F.col("text"))).alias("term"))
+    texts = values.groupBy("value").agg(F.count("*").alias("texts"))
+    # Values that stand in one text only have the same terms there, so they are judged as one.
+    alone = F.when(F.col("texts") == 1, F.concat(F.lit("row "), "row")).otherwise(F.col("value"))
+    held = values.join(texts, "value").select("row", alone.alias("value"), F.least("texts", F.lit(least_texts)).alias("needed")).distinct()
+    terms = found.select("row", "text").dropDuplicates(["row"]).select("row", F.explode(words_of(F.col("text"))).alias("term"))
     together = held.join(terms, "row").where(F.col("term") != F.col("value"))
-    pairs = together.groupBy("value", "term").agg(F.count("*").alias("both")).where(F.col("both") >= least_texts)
-    everywhere = keyed.select(F.explode(words_of(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    pairs = together.groupBy("value", "term").agg(F.count("*").alias("both"), F.max("needed").alias("needed")).where(F.col("both") >= F.col("needed"))
+    everywhere = docs.select(F.explode(words_of(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     copies = docs.groupBy("row").count()
     with_value = held.join(copies, "row").groupBy("value").agg(F.sum("count").alias("with_value"))
     both = together.join(copies, "row").groupBy("value", "term").agg(F.sum("count").alias("both"))
@@ -85,22 +94,27 @@ def revealing_terms(docs: DataFrame, found: DataFrame, least_texts: int, least_s
         pairs.select("value", "term").join(both, ["value", "term"]).join(everywhere, "term").join(with_value, "value").join(F.broadcast(total))
         .where((share >= least_share) & (F.log2(share * F.col("total") / F.col("with_value")) >= least_bits)).select("value", "term")
     )
-    return together.join(telling, ["value", "term"]).groupBy("row").agg(F.collect_set("term").alias("terms"))
+    return together.join(telling, ["value", "term"]).select("row", "term").distinct()
 
 
 def personal_data(docs: DataFrame, least_texts: int = 3, least_share: float = 0.5, least_bits: float = 3.0) -> DataFrame:
     """Spans of each row of ``docs``: doc_id, base, terms; both arrays of (kind, start, end, value).
 
-    ``base`` holds what the patterns find, ``terms`` the words that reveal one of these values in this document.  Places count code
+    ``base`` holds what the patterns find, ``terms`` the words outside of it that reveal one of these values in this document.  Places count code
     points, ends are exclusive.  A null text is empty; exact copies are judged alike and
     count as one text when a term needs several.
     """
     rows = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn("row", F.xxhash64("text"))
-    found = stored(rows.select("doc_id", "row", base_spans(F.col("text")).alias("base")), "personal-data")
-    terms = revealing_terms(rows, found.where(F.size("base") > 0).select("row", "base"), least_texts, least_share, least_bits)
-    pattern = F.concat(F.lit(f"(?iu)(?<!{_WORD})(?:"), F.array_join(F.transform("terms", lambda t: F.concat(F.lit(r"\Q"), F.replace(t, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))), "|"), F.lit(f")(?!{_WORD})"))
-    marked = rows.join(terms, "row").dropDuplicates(["row"]).select("row", spans(F.col("text"), pattern, "term").alias("terms"))
-    return found.join(marked, "row", "left").select("doc_id", "row", "base", F.coalesce("terms", F.array().cast(_SPAN)).alias("terms"))
+    found = stored(rows.select("doc_id", "row", "text", base_spans(F.col("text")).alias("base")).withColumn("text", F.when(F.size("base") > 0, F.col("text"))), "personal-data")
+    # Only texts with values are looked at again, so only they are stored.
+    holders = found.where("text is not null").select("row", "text", "base")
+    terms = stored(revealing_terms(rows, holders, least_texts, least_share, least_bits), "revealing-terms")
+    texts = holders.select("row", "text").join(terms.select("row").distinct(), "row", "left_semi").dropDuplicates(["row"])
+    span = F.struct(F.lit("term").alias("kind"), "start", "end", "value")
+    marked = word_places(texts).join(terms, ["row", "term"]).groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("terms"))
+    # A piece of a value, such as the area code of a phone number, goes with the value.
+    apart = F.filter("terms", lambda t: ~F.exists("base", lambda s: (s["start"] <= t["start"]) & (t["end"] <= s["end"])))
+    return found.join(marked, "row", "left").select("doc_id", "row", "base", F.coalesce(apart, F.array()).cast(_SPAN).alias("terms"))
 
 
 def redacted(text: Column, found: Column) -> Column:
