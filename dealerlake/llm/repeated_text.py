@@ -7,6 +7,9 @@ in one document only rules out all passages around it.  What remains is
 sorted into a Burrows-Wheeler transform.  Breadth-first backward extension
 splits its suffixes by longer and longer common prefixes, and those that are
 still together at ``length`` bytes start with equal passages.
+
+A stretch of very many texts would bring them all to one place.  Passages
+around it are dealt out one by one instead, by their own hashes.
 """
 
 from __future__ import annotations
@@ -27,6 +30,9 @@ _HELD_BYTES = 1 << 20
 # Text that one transform holds, small enough for a processor's cache; passages around one stretch are never divided.
 _SORT_BYTES = 1 << 17
 
+# A stretch is common if so many texts of one in _SAMPLE have it.  Which ones are found so decides only where passages meet, not the result.
+_SAMPLE, _COMMON = 32, 256
+
 
 def _binary(a: np.ndarray) -> pa.Array:
     return pa.array([a.tobytes()], pa.binary())
@@ -186,8 +192,37 @@ def shared_stretches(texts: DataFrame, parts: int, length: int) -> DataFrame:
     return found.mapInArrow(meet, "bucket int, stretches binary")
 
 
-def cut_segments(texts: pa.Table, shared: pa.Table, parts: int, length: int) -> pa.Table:
-    """Segments of a bucket's texts that hold passages around shared stretches, dealt to places by stretch."""
+def common_stretches(texts: DataFrame, length: int, sample: int, least: int) -> np.ndarray:
+    """Sorted hashes of stretches that ``least`` texts or more of one in ``sample`` have."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in text_blocks(batch.column(0), _BLOCK_BYTES):
+                hashes, doc, _, _ = passage_runs(data, offsets, length)
+                order = np.lexsort([doc, hashes])
+                hashes, doc = hashes[order], doc[order]
+                fresh = np.append(True, (hashes[1:] != hashes[:-1]) | (doc[1:] != doc[:-1]))[: len(hashes)]
+                found, n = np.unique(hashes[fresh], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["stretch", "n"])
+
+    chosen = texts.where(F.pmod(F.xxhash64("row"), F.lit(sample)) == 0).select("text")
+    counts = chosen.mapInArrow(scan, "stretch long, n long").groupBy("stretch").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return np.sort(np.array([r.stretch for r in counts.select("stretch").toLocalIterator()], np.int64).view(np.uint64))
+
+
+def lowest_ids(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes in order, and the smallest id of each."""
+    order = np.lexsort([ids, hashes])
+    hashes, ids = hashes[order], ids[order]
+    first = np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]
+    return hashes[first], ids[first]
+
+
+def cut_segments(texts: pa.Table, shared: pa.Table, parts: int, length: int, common: np.ndarray) -> pa.Table:
+    """Segments of a bucket's texts that hold passages around shared stretches, dealt to places by stretch.
+
+    Passages around ``common`` stretches go to places below 0, by their own hashes: ``rows`` has the hashes and ``ids`` the smallest id of each in this bucket's block.
+    """
     wanted = np.unique(np.frombuffer(b"".join(shared.column("stretches").to_pylist()), np.uint64))
     places, rows_out = parts * 2, []
     if len(wanted):
@@ -196,11 +231,23 @@ def cut_segments(texts: pa.Table, shared: pa.Table, parts: int, length: int) ->
                 hashes, doc, start, count = passage_runs(data, offsets, length)
                 part, stretch = short(hashes, parts)
                 kept = np.flatnonzero(np.isin(stretch.astype(np.uint64) * np.uint64(parts) + part.astype(np.uint64), wanted))
+                rows, ids = batch.column(1)[lo:hi].to_numpy(), batch.column(2)[lo:hi].fill_null(np.iinfo(np.int64).max).to_numpy(zero_copy_only=False)
+                frequent = np.isin(hashes[kept], common)
+                if frequent.any():
+                    one = kept[frequent]
+                    begin = ranges(start[one], count[one])
+                    passages, lowest = lowest_ids(span_hashes(data, begin, begin + length), np.repeat(ids[doc[one]], count[one]))
+                    place = (passages % np.uint64(places)).astype(np.int64)
+                    order = np.argsort(place, kind="stable")
+                    passages, lowest, cuts = passages[order], lowest[order], np.searchsorted(place[order], np.arange(places + 1))
+                    for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+                        if a < b:
+                            rows_out.append((-1 - p, batch.column(0)[0].as_py(), passages[a:b].tobytes(), lowest[a:b].tobytes(), b"", b"", b""))
+                    kept = kept[~frequent]
                 place = (hashes[kept] // np.uint64(parts) % np.uint64(places)).astype(np.int64)
                 kept = kept[order := np.argsort(place, kind="stable")]
                 place = place[order]
                 first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))[: len(place)]
-                rows, ids = batch.column(1)[lo:hi].to_numpy(), batch.column(2)[lo:hi].fill_null(np.iinfo(np.int64).max).to_numpy(zero_copy_only=False)
                 for a, b in zip(first, np.append(first[1:], len(place))):
                     one = kept[a:b]
                     size = count[one] + length - 1
@@ -213,8 +260,10 @@ def cut_segments(texts: pa.Table, shared: pa.Table, parts: int, length: int) ->
 _SEGMENTS = pa.schema([("place", pa.int32()), ("bucket", pa.int32()), *((c, pa.binary()) for c in ("rows", "ids", "starts", "sizes", "bytes"))])
 
 
-def repeated_spans(texts: DataFrame, parts: int, length: int) -> DataFrame:
-    """(bucket, row, spans): bytes of each text covered by passages that start in a text of a smaller id.
+def repeated_spans(texts: DataFrame, parts: int, length: int, sample: int = _SAMPLE, least: int = _COMMON) -> DataFrame:
+    """(bucket, spans, owners): bytes of each text covered by passages that start in a text of a smaller id.
+
+    ``owners`` has hashes of passages around common stretches, each with the smallest id of a text that holds it.
 
     ``texts`` has ``bucket``, ``row`` (told apart by it), ``id`` (their order, nulls last) and ``text``.
     """
@@ -246,10 +295,27 @@ def repeated_spans(texts: DataFrame, parts: int, length: int) -> DataFrame:
             spans = np.stack([row[new], start[new], start[last] + length], axis=1)
             bucket = bucket[new]
             first = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))[: len(bucket)]
-            return pa.RecordBatch.from_arrays([pa.array(bucket[first].astype(np.int32)), pa.array([x.tobytes() for x in np.split(spans, first[1:])][: len(first)], pa.binary())], ["bucket", "spans"])
-
+            return pa.RecordBatch.from_arrays(
+                [pa.array(bucket[first].astype(np.int32)), pa.array([x.tobytes() for x in np.split(spans, first[1:])][: len(first)], pa.binary()), pa.array([b""] * len(first), pa.binary())], ["bucket", "spans", "owners"]
+            )
+
+        def owners():
+            """Tells each bucket who holds its passages first."""
+            known, lowest = lowest_ids(*(np.concatenate(c) for c in list(zip(*passages))[1:]))
+            for bucket, hashes, _ in passages:
+                found = np.stack([hashes.view(np.int64), lowest[np.searchsorted(known, hashes)]], axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([b""], pa.binary()), _binary(found)], ["bucket", "spans", "owners"])
+
+        passages = []
         for batch in batches:
             for one, bucket, rows, ids, starts, sizes, data in zip(*(c.to_pylist() for c in batch.columns)):
+                if one != place and passages:
+                    yield from owners()
+                    passages = []
+                if one < 0:
+                    place = one
+                    passages.append((bucket, np.frombuffer(rows, np.uint64), np.frombuffer(ids, np.int64)))
+                    continue
                 if one != place and total > _HELD_BYTES:
                     yield settle()
                     held, total = [], 0
@@ -260,20 +326,25 @@ def repeated_spans(texts: DataFrame, parts: int, length: int) -> DataFrame:
                 stretch = passage_runs(data, ends, length)[0]  # all passages of a segment have one
                 held.append((np.full(len(rows), bucket, np.int32), rows, ids, starts, sizes, span_hashes(data, ends[:-1], ends[1:]), stretch, data))
                 total += len(held[-1][-1])
+        if passages:
+            yield from owners()
         if held:
             yield settle()
 
+    common = texts.sparkSession.sparkContext.broadcast(common_stretches(texts, length, sample, least))
     shared = shared_stretches(texts, parts, length)
     segments = texts.groupBy("bucket").cogroup(shared.groupBy("bucket")).applyInArrow(
-        lambda t, s: cut_segments(t, s, parts, length), "place int, bucket int, rows binary, ids binary, starts binary, sizes binary, bytes binary"
+        lambda t, s: cut_segments(t, s, parts, length, common.value), "place int, bucket int, rows binary, ids binary, starts binary, sizes binary, bytes binary"
     )
-    return segments.repartition("place").sortWithinPartitions("place").mapInArrow(resolve, "bucket int, spans binary")
+    return segments.repartition("place").sortWithinPartitions("place").mapInArrow(resolve, "bucket int, spans binary, owners binary")
 
 
-def kept_text(texts: pa.Table, found: pa.Table) -> pa.Table:
+def kept_text(texts: pa.Table, found: pa.Table, length: int) -> pa.Table:
     """The texts of a bucket without their spans."""
     spans = np.frombuffer(b"".join(found.column("spans").to_pylist()), np.int64).reshape(-1, 3)
     spans = spans[np.argsort(spans[:, 0], kind="stable")]
+    owners = np.frombuffer(b"".join(found.column("owners").to_pylist()), np.int64).reshape(-1, 2)
+    passages, lowest = lowest_ids(owners[:, 0].view(np.uint64) if len(owners) else np.zeros(0, np.uint64), owners[:, 1])
     out = []
     for batch in texts.combine_chunks().to_batches():
         for lo, hi, data, offsets in text_blocks(batch.column(3)):
@@ -281,24 +352,32 @@ def kept_text(texts: pa.Table, found: pa.Table) -> pa.Table:
                 own = data[offsets[i] : offsets[i + 1]]
                 a, b = np.searchsorted(spans[:, 0], [row, row + 1])
                 edges = np.bincount(spans[a:b, 1], minlength=len(own) + 1) - np.bincount(spans[a:b, 2], minlength=len(own) + 1)
+                if len(passages) and len(own) >= length:
+                    starts = np.arange(len(own) - length + 1)
+                    hashes = span_hashes(own, starts, starts + length)
+                    at = np.minimum(np.searchsorted(passages, hashes), len(passages) - 1)
+                    later = (passages[at] == hashes) & (lowest[at] < (np.iinfo(np.int64).max if key is None else key))
+                    edges[: len(starts)] += later
+                    edges[length : length + len(starts)] -= later
                 gone = np.cumsum(edges)[:-1] > 0
-                kept = own[~gone].tobytes() if a < b else own.tobytes()
+                kept = own[~gone].tobytes() if gone.any() else own.tobytes()
                 out.append((key, len(own), len(own) - len(kept), int(gone[:1].sum() + (gone[1:] > gone[:-1]).sum()), kept))
     kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.large_binary() if sum(len(o[-1]) for o in out) >> 31 else pa.binary())
     return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 5, kinds)], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50, sample: int = _SAMPLE, least: int = _COMMON) -> DataFrame:
     """Texts without the bytes of passages that start in a document with a smaller id: (id, n_bytes, n_removed, n_spans, kept).
 
     ``kept`` joins the remaining bytes.  Passages are judged on the input and may overlap; none crosses
     documents.  A null text is empty, texts shorter than ``length`` stay whole, a null id comes after all others, and
     rows with equal ids never count against each other.  ``kept`` is binary, as a span may end within a character.
+    Passages around stretches that ``least`` texts of one in ``sample`` have are told apart by 64 bits of a hash.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     # Every step reads these columns, bucket by bucket, so Spark deals the texts out once and uses that exchange again.
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     row = F.xxhash64(id_col, text)
     texts = docs.select(F.pmod(row, F.lit(parts * 2)).cast("int").alias("bucket"), row.alias("row"), F.col(id_col).cast("long").alias("id"), text.alias("text")).repartition("bucket")
-    spans = repeated_spans(texts, parts, length)
-    return texts.groupBy("bucket").cogroup(spans.groupBy("bucket")).applyInArrow(kept_text, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    spans = repeated_spans(texts, parts, length, sample, least)
+    return texts.groupBy("bucket").cogroup(spans.groupBy("bucket")).applyInArrow(lambda t, s: kept_text(t, s, length), "id long, n_bytes long, n_removed long, n_spans long, kept binary")
