@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealerlake.llm import decontamination, language_model, mixing, near_vectors, personal_data, quality, repeated_text, simhash, token_shards, url_filter
+from dealerlake.llm import decontamination, language_model, mixing, near_vectors, personal_data, quality, ranked_search, repeated_text, simhash, token_shards, url_filter
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -93,3 +93,8 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats passages of 50 bytes or more of earlier ones, and a digest of the rest."""
     found = repeated_text.without_repeats(table(spark, folder, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best documents for each benchmark item, by weighted terms."""
+    return ranked_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
