@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealerlake.llm import decontamination, language_model, mixing, near_vectors, personal_data, quality, ranked_search, repeated_text, simhash, token_shards, url_filter
+from dealerlake.llm import decontamination, language_model, mixing, near_vectors, personal_data, quality, ranked_search, repeated_text, repeated_words, simhash, token_shards, url_filter
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,3 +98,9 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def best_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best documents for each benchmark item, by weighted terms."""
     return ranked_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def texts_without_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is made of passages of 35 words that stand more than once, and a digest of the rest."""
+    found = repeated_words.without_repeated_words(table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
