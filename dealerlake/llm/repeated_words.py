@@ -11,20 +11,25 @@ or more places, and parts of at least ``length`` words are reported.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealerlake.llm.bytetext import NOT_SPACE, ranges, span_hashes, text_blocks, word_spans
+from dealerlake.llm.bytetext import NOT_SPACE, mixed, ranges, span_hashes, text_blocks, word_spans
 from dealerlake.llm.fm_index import FmIndex, joined
+from dealerlake.llm.storage import stored
 
 _STRETCH = 8
 # Bytes of segments that one index is made of.
 _SHARD_BYTES = 8 << 20
-# A stretch is common if so many segments of one text in _SAMPLE have it; this decides only where passages meet, not the result.
+# A stretch is common if so many segments of one text in _SAMPLE have it; this decides only where passages meet.
 _SAMPLE, _COMMON = 32, 1024
+# Copies of a common passage that one shard gets, about.
+_COPIES = 1 << 14
 
 
 def spaced_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -36,10 +41,19 @@ def spaced_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return spaced, at, n
 
 
-def segments(spaced: np.ndarray, at: np.ndarray, n: np.ndarray, length: int, common: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of passages with the same lowest stretch: its hash, the text, the first passage's word and the number of passages.
+class Common(NamedTuple):
+    """What very many texts have: stretches, and passages around them, each with the number of shards that share its copies."""
 
-    Passages around ``common`` stretches stand alone, under their own hashes.
+    stretches: np.ndarray = np.zeros(0, np.uint64)
+    passages: np.ndarray = np.zeros(0, np.uint64)
+    shards: np.ndarray = np.zeros(0, np.int64)
+
+
+def segments(spaced: np.ndarray, at: np.ndarray, n: np.ndarray, rows: np.ndarray, length: int, common: Common) -> tuple[np.ndarray, ...]:
+    """Runs of passages that meet their equals in the same place: that place, the text, the first passage's word and the number of passages.
+
+    The place is the hash of the lowest stretch.  Passages around common stretches stand alone, under their own hashes;
+    the copies of a common passage are dealt out by ``rows``, and as each place gets thousands, it finds them repeated.
     """
     before = np.cumsum(n) - n
     passages = np.maximum(n - length + 1, 0)
@@ -55,10 +69,15 @@ def segments(spaced: np.ndarray, at: np.ndarray, n: np.ndarray, length: int, com
     if width < wanted:
         lowest = np.minimum(lowest[: len(lowest) - (wanted - width)], lowest[wanted - width :])
     lowest = lowest[begin]
-    alone = np.isin(lowest, common)
-    if alone.any():
-        lowest[alone] = span_hashes(spaced, at[begin[alone]], at[begin[alone] + length])
     text = np.repeat(np.arange(len(n)), passages)
+    alone = np.isin(lowest, common.stretches)
+    if alone.any():
+        own = span_hashes(spaced, at[begin[alone]], at[begin[alone] + length])
+        if len(common.passages):
+            known = np.minimum(np.searchsorted(common.passages, own), len(common.passages) - 1)
+            shards = np.where(common.passages[known] == own, common.shards[known], 1).astype(np.uint64)
+            own = mixed(own + mixed(rows[text[alone]].view(np.uint64)) % shards)
+        lowest[alone] = own
     new = np.append(True, (lowest[1:] != lowest[:-1]) | (text[1:] != text[:-1]))
     # A stretch that comes again and again makes a longer run, which is cut so that no segment outgrows an index's depth.
     first = np.flatnonzero(new)
@@ -67,34 +86,64 @@ def segments(spaced: np.ndarray, at: np.ndarray, n: np.ndarray, length: int, com
     return lowest[first], text[first], begin[first], np.diff(np.append(first, len(begin)))
 
 
-def common_stretches(texts: DataFrame, length: int, sample: int, least: int) -> np.ndarray:
-    """Sorted hashes of stretches that ``least`` segments or more of one text in ``sample`` have: at most one for every ``sample * least`` segments."""
+def find_common(texts: DataFrame, length: int, sample: int, least: int) -> Common:
+    """Stretches, and passages around them, that ``least`` segments or more of one text in ``sample`` have.
+
+    At most one for every ``sample * least`` segments is found, so the result stays small beside the texts.
+    """
+    chosen = stored(texts.where(F.pmod(F.xxhash64("row"), F.lit(sample)) == 0).select("row", "text"), "sample")
+
+    def count(common: Common) -> tuple[np.ndarray, np.ndarray]:
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for lo, hi, data, offsets in text_blocks(batch.column(1)):
+                    found, n = np.unique(segments(*spaced_words(data, offsets), batch.column(0)[lo:hi].to_numpy(), length, common)[0], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["place", "n"])
+
+        found = chosen.mapInArrow(scan, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow()
+        places = found["place"].to_numpy().view(np.uint64)
+        order = np.argsort(places)
+        return places[order], found["n"].to_numpy()[order]
+
+    stretches, _ = count(Common())
+    if not len(stretches):
+        return Common()
+    passages, n = count(Common(stretches))
+    return Common(stretches, passages, np.maximum(n * sample // _COPIES, 1))
+
+
+def shared_places(texts: DataFrame, length: int, common: Broadcast) -> DataFrame:
+    """(row, places): for each text those places of its segments to which another segment goes as well."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in text_blocks(batch.column(0)):
-                found, n = np.unique(segments(*spaced_words(data, offsets), length, np.zeros(0, np.uint64))[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["stretch", "n"])
+            for lo, hi, data, offsets in text_blocks(batch.column(1)):
+                rows = batch.column(0)[lo:hi].to_numpy()
+                place, text, _, _ = segments(*spaced_words(data, offsets), rows, length, common.value)
+                yield pa.RecordBatch.from_arrays([pa.array(place.view(np.int64)), pa.array(rows[text])], ["place", "row"])
 
-    chosen = texts.where(F.pmod(F.xxhash64("row"), F.lit(sample)) == 0).select("text")
-    counts = chosen.mapInArrow(scan, "stretch long, n long").groupBy("stretch").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return np.sort(counts.select("stretch").toArrow()["stretch"].to_numpy().view(np.uint64))
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Keeps rows whose neighbour has the same place; the last one waits for the next batch."""
+        place, row, told = np.zeros(0, np.int64), np.zeros(0, np.int64), False
+        for batch in batches:
+            place, row = np.append(place, batch.column(0).to_numpy()), np.append(row, batch.column(1).to_numpy())
+            if not len(place):
+                continue
+            same = place[1:] == place[:-1]
+            kept = np.append(told, same) | np.append(same, False)
+            yield pa.RecordBatch.from_arrays([pa.array(place[:-1][kept[:-1]]), pa.array(row[:-1][kept[:-1]])], ["place", "row"])
+            place, row, told = place[-1:], row[-1:], bool(kept[-1])
+        if told:
+            yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(row)], ["place", "row"])
+
+    pairs = texts.select("row", "text").mapInArrow(scan, "place long, row long").repartition("place").sortWithinPartitions("place")
+    return pairs.mapInArrow(meet, "place long, row long").groupBy("row").agg(F.collect_list("place").alias("places"))
 
 
 def repeated_parts(words: pa.Table, length: int) -> pa.RecordBatch:
     """Parts of a shard's segments that stand in it twice or more, as (row, start, end) in words of their text."""
     row, start = words.column("row").to_numpy(), words.column("start").to_numpy()
-    # A stretch of one segment only has nothing to match.
-    stretch = words.column("stretch").to_numpy()
-    new = np.append(True, stretch[1:] != stretch[:-1])
-    lonely = new & np.append(new[1:], True)
-    row, start = row[~lonely], start[~lonely]
-    found = words.filter(pa.array(~lonely)).column("words").combine_chunks()
-    if not len(row):
-        return pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 3, ["row", "start", "end"])
-    if isinstance(found, pa.ChunkedArray):
-        found = pa.concat_arrays(found.chunks)
-    _, offsets, data = found.buffers()
+    _, offsets, data = (found := pa.concat_arrays(words.column("words").chunks)).buffers()
     at = np.frombuffer(offsets, np.int32)[found.offset : found.offset + len(found) + 1].astype(np.int64)
     data, at = np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
     # Equal segments are searched once; they stand in the index twice, as no search asks for more.
@@ -117,7 +166,7 @@ def repeated_parts(words: pa.Table, length: int) -> pa.RecordBatch:
 
 
 def settled(words: pa.Table, length: int) -> tuple[pa.RecordBatch, pa.Table]:
-    """Answers for segments of one stretch that have copies, and what is left to wait for more: two of each of them, and those without."""
+    """Answers for segments of one place that have copies, and what is left to wait for more: two of each of them, and those without."""
     _, offsets, data = (found := pa.concat_arrays(words.column("words").chunks)).buffers()
     at = np.frombuffer(offsets, np.int32)[found.offset : found.offset + len(found) + 1].astype(np.int64)
     hashes = span_hashes(np.frombuffer(data, np.uint8)[: at[-1]], at[:-1], at[1:])
@@ -134,23 +183,28 @@ def settled(words: pa.Table, length: int) -> tuple[pa.RecordBatch, pa.Table]:
 
 
 def repeated_words(texts: DataFrame, length: int, sample: int = _SAMPLE, least: int = _COMMON, shard_bytes: int = _SHARD_BYTES) -> DataFrame:
-    """(row, start, end): parts of each text (row, text), in words, made of passages that stand elsewhere too."""
-    common = texts.sparkSession.sparkContext.broadcast(common_stretches(texts, length, sample, least))
+    """(row, start, end): parts of each text (row, id, text), in words, made of passages that stand elsewhere too."""
+    common = texts.sparkSession.sparkContext.broadcast(find_common(texts, length, sample, least))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi, data, offsets in text_blocks(batch.column(1)):
+            for lo, hi, data, offsets in text_blocks(batch.column(2)):
                 spaced, at, n = spaced_words(data, offsets)
-                stretch, text, first, count = segments(spaced, at, n, length, common.value)
-                before, row = np.cumsum(n) - n, batch.column(0)[lo:hi].to_numpy()
+                before, row, shared = np.cumsum(n) - n, batch.column(0)[lo:hi].to_numpy(), batch.column(3)[lo:hi]
+                place, text, first, count = segments(spaced, at, n, row, length, common.value)
+                # Places are told apart by text as well; a clash only means a needless search.
+                of_text = lambda places, texts: places ^ mixed(texts.astype(np.uint64) + np.uint64(1))
+                wanted = of_text(shared.flatten().to_numpy().view(np.uint64), np.repeat(np.arange(hi - lo), shared.value_lengths().to_numpy()))
+                kept = np.isin(of_text(place, text), wanted)
+                place, text, first, count = place[kept], text[kept], first[kept], count[kept]
                 begin, end = at[first], at[first + count + length - 1]
                 total = np.append(0, np.cumsum(end - begin))
                 cuts = np.unique(np.append(np.searchsorted(total, np.arange(0, total[-1], shard_bytes)), len(first)))
                 for a, b in zip(cuts[:-1], cuts[1:]):
                     content = spaced[ranges(begin[a:b], (end - begin)[a:b])]
                     words = pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer((total[a : b + 1] - total[a]).astype(np.int32)), pa.py_buffer(content)])
-                    columns = [pa.array(stretch[a:b].view(np.int64)), pa.array(row[text[a:b]]), pa.array(first[a:b] - before[text[a:b]]), words]
-                    yield pa.RecordBatch.from_arrays(columns, ["stretch", "row", "start", "words"])
+                    columns = [pa.array(place[a:b].view(np.int64)), pa.array(row[text[a:b]]), pa.array(first[a:b] - before[text[a:b]]), words]
+                    yield pa.RecordBatch.from_arrays(columns, ["place", "row", "start", "words"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -159,8 +213,8 @@ def repeated_words(texts: DataFrame, length: int, sample: int = _SAMPLE, least:
             size += batch.column("words").nbytes
             if size > shard_bytes:
                 table = pa.Table.from_batches(held)
-                stretch = table.column("stretch").to_numpy()
-                last = int(np.searchsorted(stretch, stretch[-1]))
+                place = table.column("place").to_numpy()
+                last = int(np.searchsorted(place, place[-1]))
                 if last:
                     yield repeated_parts(table.slice(0, last), length)
                     table = table.slice(last)
@@ -171,8 +225,9 @@ def repeated_words(texts: DataFrame, length: int, sample: int = _SAMPLE, least:
         if held:
             yield repeated_parts(pa.Table.from_batches(held), length)
 
-    found = texts.select("row", "text").mapInArrow(cut, "stretch long, row long, start long, words binary")
-    return found.repartition("stretch").sortWithinPartitions("stretch").mapInArrow(search, "row long, start long, end long")
+    # The same columns as where the answers come back, so that Spark deals the texts out once.
+    found = texts.join(shared_places(texts, length, common), "row").select("row", "id", "text", "places").mapInArrow(cut, "place long, row long, start long, words binary")
+    return found.repartition("place").sortWithinPartitions("place").mapInArrow(search, "row long, start long, end long")
 
 
 def without_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 35,
@@ -190,10 +245,10 @@ def without_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi, data, offsets in text_blocks(batch.column(1)):
+            for lo, hi, data, offsets in text_blocks(batch.column(2)):
                 spaced, at, n = spaced_words(data, offsets)
                 before = np.append(0, np.cumsum(n))
-                spans = batch.column(2)[lo:hi]
+                spans = batch.column(3)[lo:hi]
                 shift = np.repeat(before[:-1], spans.value_lengths().fill_null(0).to_numpy())
                 parts = spans.flatten()
                 edges = np.zeros(before[-1] + 1, np.int64)
@@ -208,6 +263,6 @@ def without_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 stays[at[last + 1] - 1] = False
                 sizes = np.diff(np.append(0, np.cumsum(stays))[at[before]])
                 content = pa.LargeStringArray.from_buffers(hi - lo, pa.py_buffer(np.append(0, np.cumsum(sizes))), pa.py_buffer(spaced[stays]))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[lo:hi], pa.array(n), pa.array(n - n_kept), content.cast(pa.string())], ["id", "n_words", "n_removed", "kept"])
+                yield pa.RecordBatch.from_arrays([batch.column(1)[lo:hi], pa.array(n), pa.array(n - n_kept), content.cast(pa.string())], ["id", "n_words", "n_removed", "kept"])
 
-    return texts.join(spans, "row", "left").select("id", "text", "spans").mapInArrow(keep, "id long, n_words long, n_removed long, kept string")
+    return texts.join(spans, "row", "left").select("row", "id", "text", "spans").mapInArrow(keep, "id long, n_words long, n_removed long, kept string")

@@ -44,6 +44,15 @@ def test_removal_equals_plain_python(spark, rows, length, options):
     assert Counter(map(tuple, got.collect())) == plain_removal(rows, length)
 
 
+def test_copies_of_common_passages_are_dealt_out(spark, rows, monkeypatch):
+    monkeypatch.setattr(repeated_words, "_COPIES", 15)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    common = repeated_words.find_common(docs.selectExpr("xxhash64(doc_id, text) as row", "text"), 35, 1, 8)
+    assert common.shards.max() >= 2
+    got = repeated_words.without_repeated_words(docs, sample=1, least=8)
+    assert Counter(map(tuple, got.collect())) == plain_removal(rows, 35)
+
+
 def test_no_documents(spark):
     assert repeated_words.without_repeated_words(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
