@@ -59,7 +59,7 @@ def burst(sequences: DataFrame, most: int) -> tuple[DataFrame, list[DataFrame]]:
     ``depth`` is the number of turns that lead to a container's top node, ``parent`` the head from which it came.
     """
     none = F.lit(None).cast("long")
-    rest = sequences.select("*", F.lit(0).cast("long").alias("head"), none.alias("parent"), none.alias("parent_conv_id"), F.lit(0).alias("depth"))
+    rest = stored(sequences.select("*", F.lit(0).cast("long").alias("head"), none.alias("parent"), none.alias("parent_conv_id"), F.lit(0).alias("depth")), "containers")
     done, levels = [], []
     while True:
         heads = rest.groupBy("head").agg(
@@ -194,7 +194,7 @@ def prefix_tree(talks: DataFrame, most: int = _TURNS) -> DataFrame:
     """
     keys, words = F.col("turns.key").alias("keys"), F.col("turns.words").alias("words")
     distinct = talks.select("conv_id", keys, words).groupBy("keys", "words").agg(F.count(F.lit(1)).alias("n_convs"), F.min("conv_id").alias("conv_id"))
-    containers, levels = burst(stored(distinct, "sequences"), most)
+    containers, levels = burst(distinct, most)
     found = [stored(sweep(containers), "nodes")]
     tops = found[0].where("parent is not null")
     for heads in reversed(levels):

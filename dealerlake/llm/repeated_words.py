@@ -25,7 +25,7 @@ from dealerlake.llm.storage import stored
 
 _STRETCH = 8
 # Bytes of segments that one index is made of.
-_SHARD_BYTES = 8 << 20
+_SHARD_BYTES = 4 << 20
 # A stretch is common if so many segments of one text in _SAMPLE have it; this decides only where passages meet.
 _SAMPLE, _COMMON = 32, 1024
 # Copies of a common passage that one shard gets, about.
