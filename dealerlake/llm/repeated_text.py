@@ -25,6 +25,8 @@ from dealerlake.llm.bytetext import ranges, span_hashes, text_blocks
 
 _STRETCH = 16
 _BLOCK_BYTES = 2 << 20
+# Text for each two buckets; a bucket sends at most one row of segments to each of as many places.
+_BUCKET_BYTES = 16 << 20
 # Places are solved together until they hold so much text.
 _HELD_BYTES = 1 << 20
 # Text that one transform holds, small enough for a processor's cache; passages around one stretch are never divided.
@@ -366,6 +368,11 @@ def kept_text(texts: pa.Table, found: pa.Table, length: int) -> pa.Table:
     return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 5, kinds)], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def bucket_pairs(texts: DataFrame) -> int:
+    """Half the number of buckets for ``text``: by its bytes alone, however many partitions a shuffle has."""
+    return int(texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // _BUCKET_BYTES + 1
+
+
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50, sample: int = _SAMPLE, least: int = _COMMON) -> DataFrame:
     """Texts without the bytes of passages that start in a document with a smaller id: (id, n_bytes, n_removed, n_spans, kept).
 
@@ -376,7 +383,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     # Every step reads these columns, bucket by bucket, so Spark deals the texts out once and uses that exchange again.
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = bucket_pairs(docs.select(text.alias("text")))
     row = F.xxhash64(id_col, text)
     texts = docs.select(F.pmod(row, F.lit(parts * 2)).cast("int").alias("bucket"), row.alias("row"), F.col(id_col).cast("long").alias("id"), text.alias("text")).repartition("bucket")
     spans = repeated_spans(texts, parts, length, sample, least)
