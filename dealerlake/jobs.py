@@ -17,7 +17,7 @@ from dealerlake.operators import batching as BT
 from dealerlake.operators import delivery as DL
 from dealerlake.operators import profiling as P
 from dealerlake.operators import validation as V
-from dealerlake.operators.relational import keyed_upsert, replace_objects
+from dealerlake.operators.relational import replace_objects
 from dealerlake.operators.cleaning import first_column_counts, trim_strings
 from dealerlake.plans import bronze as B
 from dealerlake.plans import discovery as D
@@ -28,7 +28,7 @@ from dealerlake.plans import views as VW
 from dealerlake.session import new_location
 from dealerlake.settings import DEFAULT_SETTINGS, RunSettings
 from dealerlake.sources.files import export_csv, write_csv, write_json_lines, write_parquet
-from dealerlake.sources.tables import newest_version, publish, read_table
+from dealerlake.sources.tables import merge, newest_version, publish, read_table
 from dealerlake.sources.landing import ERP_TABLES, Landing, landed_stream_path
 from dealerlake.streaming import fold_stream as FS
 from dealerlake.streaming.change_stream import change_signal, start_change_stream
@@ -77,15 +77,13 @@ def receivables(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTI
     return S.silver_receivable(B.bronze_receivables(L.ar_items, s.loaded_at, None), s.as_of)
 
 
-def _publish(df: DataFrame, name: str, tables: str | None, keys=None) -> DataFrame:
-    """Store a layer as the newest version of its table, merged on ``keys`` into the one before.
+def _publish(df: DataFrame, name: str, tables: str | None, keys=None, day=None) -> DataFrame:
+    """Store a layer as the newest version of its table; with ``keys``, merged into the one before by months of ``day``.
 
     ``tables`` is the folder that keeps a deployment's tables from run to run; without it the run gets one of its own.
     """
-    spark = df.sparkSession
-    root = tables or new_location(spark, "tables")
-    before = read_table(spark, root, name) if keys else None
-    return publish(df if before is None else keyed_upsert(before, df, keys), root, name)
+    root = tables or new_location(df.sparkSession, "tables")
+    return merge(df, root, name, keys, F.col(day)).drop("_row") if keys else publish(df, root, name)
 
 
 # --------------------------------------------------------------------------- Silver entities
@@ -113,17 +111,17 @@ def silver_equipment(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_
 
 def silver_sales_order(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Typed order items with rejected/billed/open status."""
-    return _publish(sales_orders(spark, folder, s), "silver_sales_order", tables, ("order_id", "order_item"))
+    return _publish(sales_orders(spark, folder, s), "silver_sales_order", tables, ("order_id", "order_item"), "created_date")
 
 
 def silver_billing(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Typed invoice items with invoice type, status and cancellation flag."""
-    return _publish(billing(spark, folder, s), "silver_billing", tables, ("billing_id", "billing_item"))
+    return _publish(billing(spark, folder, s), "silver_billing", tables, ("billing_id", "billing_item"), "created_date")
 
 
 def silver_receivable(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Typed receivable items with cleared/overdue flags and status."""
-    return _publish(receivables(spark, folder, s), "silver_receivable", tables, ("company_code", "customer_id", "doc_number", "fiscal_year", "line_item"))
+    return _publish(receivables(spark, folder, s), "silver_receivable", tables, ("company_code", "customer_id", "doc_number", "fiscal_year", "line_item"), "posting_date")
 
 
 # --------------------------------------------------------------------------- Gold feeds
@@ -188,23 +186,20 @@ def _store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def load_incremental(spark: SparkSession, extract, keys, date_column: str, name: str, tables: str | None) -> DataFrame:
-    """Extract rows from the table's cursor on, merge them into its newest version and store the result with the new cursor.
+    """Extract rows from the table's cursor on and merge them into its newest version, which stores the new cursor.
 
-    ``extract`` takes the cursor (None at first).  The new cursor is the latest
-    date among the stored rows, so a file that lands meanwhile is read next time.  The table is partitioned
-    by the month of ``date_column``; Spark splits busy months over several tasks.  The version key stays with the
-    stored rows for later merges.
+    ``extract`` takes the cursor (None at first).  The new cursor is the latest date among the stored rows, so a file
+    that lands meanwhile is read next time.  The table is stored by month of ``date_column``, and only months with
+    changed rows are written.  The version key stays with the stored rows for later merges.
     """
     root = tables or new_location(spark, "tables")
     last = newest_version(spark, root, name)
-    before = read_table(spark, root, name)
-    merged = B.merge_into(before.drop("_created_month") if before is not None else None, extract(last.cursor if last else None), keys)
-    latest = lambda stored: stored.agg(F.max(parse_date(date_column))).first()[0]
-    return publish(by_month(merged, date_column), root, name, "_created_month", latest).drop("_version", "_created_month")
+    return bare(merge(extract(last.cursor if last else None), root, name, keys, date_column))
 
 
-def by_month(rows: DataFrame, date_column: str) -> DataFrame:
-    return rows.withColumn("_created_month", F.date_format(parse_date(date_column), "yyyy-MM")).hint("rebalance", "_created_month")
+def bare(stored: DataFrame) -> DataFrame:
+    """A stored Bronze table without the columns that only merges and Silver need."""
+    return stored.drop("_version", "_row", "_sales_unit")
 
 
 def bronze_customer_load(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
@@ -276,17 +271,30 @@ def refresh_changed(spark: SparkSession, folder: str, entity: str, s: RunSetting
     the table.  Without a stored table, rows from the change cursor on make it.
     """
     landing, root, name = Landing(spark, folder), tables or new_location(spark, "tables"), f"bronze_{entity}"
-    done, before = newest_version(spark, root, f"{name}_changes"), newest_version(spark, root, name)
+    done = newest_version(spark, root, f"{name}_changes")
     cursor = done.cursor if done and done.cursor else s.change_cursor
     log = _store(spark, R.changed_objects(landing.change_log, cursor).where(F.col("entity") == entity), f"changed-{entity}")
-    changed = log.select("object_id")
-    target = spark.read.parquet(before.path).drop("_created_month") if before else R.bronze_rows(entity, landing, s.loaded_at, cursor)
-    merged = replace_objects(target, R.bronze_rows(entity, landing, s.loaded_at, only=changed), changed, R.OBJECT_COLUMNS[entity])
-    versioned = "_version" in merged.columns
-    stored = publish(by_month(merged, "erdat") if versioned else merged, root, name, "_created_month" if versioned else None,
-                     lambda _: before.cursor if before else None)
+    stored = replace_stored(spark, landing, entity, log.select("object_id"), cursor, s, root)
     publish(log, root, f"{name}_changes", cursor_of=lambda rows: rows.agg(F.greatest(F.max("last_change"), F.lit(cursor))).first()[0])
-    return stored.drop("_version", "_created_month")
+    return stored
+
+
+def replace_stored(spark: SparkSession, landing: Landing, entity: str, changed: DataFrame, cursor, s: RunSettings, root: str) -> DataFrame:
+    """Replace the stored Bronze rows of the ``changed`` objects (one column) by what is landed now.
+
+    Without a stored table, rows created from ``cursor`` on make it first.
+    """
+    name, key = f"bronze_{entity}", R.OBJECT_COLUMNS[entity]
+    before = read_table(spark, root, name)
+    fresh = R.bronze_rows(entity, landing, s.loaded_at, only=changed)
+    if entity not in ("sales_order", "billing"):
+        target = before if before is not None else R.bronze_rows(entity, landing, s.loaded_at, cursor)
+        return publish(replace_objects(target, fresh, changed, key), root, name)
+    if before is None:
+        before = merge(R.bronze_rows(entity, landing, s.loaded_at, cursor), root, name, B.BILLING_KEYS, "erdat")
+    fresh = _store(spark, fresh, f"fresh-{entity}")
+    gone = before.join(changed.toDF(key), key, "left_semi").join(fresh, list(B.BILLING_KEYS), "left_anti").select(*B.BILLING_KEYS)
+    return bare(merge(fresh, root, name, B.BILLING_KEYS, "erdat", gone=gone, replace=True))
 
 
 def billing_change_refresh(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
@@ -320,16 +328,22 @@ def apply_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
     return R.apply_customer_changes(L.kna1, L.change_log)
 
 
-def cancellation_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Cursor-loaded billing plus the current rows of cancelled invoices."""
-    s = DEFAULT_SETTINGS
-    return R.cancellation_refresh(Landing(spark, folder), s.change_cursor, s.loaded_at)
+def cancellation_refresh(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
+    """Bronze billing with the rows of every cancelled invoice as landed now.
 
+    A cancellation changes an old invoice without changing its creation date, so a cursor load keeps the earlier version.
+    """
+    L = Landing(spark, folder)
+    return replace_stored(spark, L, "billing", R.cancelled_invoices(L.vbrk), s.change_cursor, s, tables or new_location(spark, "tables"))
 
-def late_clearing_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Cursor-loaded receivables plus items cleared since the cursor."""
-    s = DEFAULT_SETTINGS
-    return R.late_clearing_refresh(Landing(spark, folder).ar_items, s.change_cursor, s.loaded_at)
+
+def late_clearing_refresh(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
+    """Bronze receivables with every item cleared since the change cursor as landed now, whatever its posting date."""
+    L, root, name = Landing(spark, folder), tables or new_location(spark, "tables"), "bronze_receivables"
+    if newest_version(spark, root, name) is None:
+        merge(B.bronze_receivables(L.ar_items, s.loaded_at, s.change_cursor, with_version=True), root, name, B.RECEIVABLE_KEYS, "budat")
+    late = B.bronze_receivables(R.late_clearings(L.ar_items, s.change_cursor), s.loaded_at, with_version=True)
+    return bare(merge(late, root, name, B.RECEIVABLE_KEYS, "budat", replace=True))
 
 
 def incremental_replay_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -607,9 +621,9 @@ def extract_sales_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_material(spark: SparkSession, folder: str) -> DataFrame:
-    """Material view with Spanish description (no plant data is landed)."""
+    """Material view with Spanish description, one row per material and plant."""
     L = Landing(spark, folder)
-    return VW.extract_material(L.mara, L.makt)
+    return VW.extract_material(L.mara, L.makt, L.marc)
 
 
 def extract_billing(spark: SparkSession, folder: str) -> DataFrame:
@@ -619,8 +633,9 @@ def extract_billing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_equipment(spark: SparkSession, folder: str) -> DataFrame:
-    """Equipment view (no equipment texts are landed)."""
-    return VW.extract_equipment(Landing(spark, folder).equi)
+    """Equipment view with Spanish description."""
+    L = Landing(spark, folder)
+    return VW.extract_equipment(L.equi, L.eqkt)
 
 
 def extract_receivables(spark: SparkSession, folder: str) -> DataFrame:

@@ -259,9 +259,12 @@ def bronze_equipment(equi, loaded_at: datetime) -> DataFrame:
 
 def bronze_sales_order(vbak, vbap, vbpa, loaded_at: datetime, watermark: date | None = None,
                        extra_item_columns: Sequence[str] = (), with_version: bool = False) -> DataFrame:
+    """Order items as text; with their version they also carry the sales unit, which Silver needs from a stored table."""
+    if with_version:
+        extra_item_columns = (*extra_item_columns, "vrkme")
     rows = audit(sales_order_extract(vbak, vbap, vbpa, watermark, extra_item_columns, with_version), "sales_order",
                  loaded_at)
-    return _version_last(rows) if with_version else rows
+    return _version_last(rows.withColumnRenamed("vrkme", "_sales_unit")) if with_version else rows
 
 
 def _version_last(rows: DataFrame) -> DataFrame:

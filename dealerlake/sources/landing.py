@@ -35,9 +35,12 @@ LANDED_COLUMNS: dict[str, tuple[str, ...]] = {
                  "augdt", "augbl"),
     "change_log": ("objectclas", "objectid", "changenr", "username", "udate", "utime", "tcode", "tabname",
                    "tabkey", "fname", "chngind", "value_new", "value_old"),
+    "marc": ("matnr", "werks", "dispo", "dismm", "plifz", "eisbe", "lgrad", "prctr", "maabc"),
+    "eqkt": ("equnr", "spras", "eqktx"),
 }
 
-ERP_TABLES = tuple(LANDED_COLUMNS)
+# Plant data and equipment texts only add columns to views; loads and their profiles cover the rest.
+ERP_TABLES = tuple(t for t in LANDED_COLUMNS if t not in ("marc", "eqkt"))
 
 
 def text_schema(columns: tuple[str, ...] | list[str]) -> StructType:
@@ -68,16 +71,20 @@ def read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 class Landing:
-    """Lazy accessor for the landed tables of one folder: ``Landing(spark, d).vbrk``."""
+    """Lazy accessor for the landed tables of one folder: ``Landing(spark, d).vbrk``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``given`` holds tables that are at hand already, by name.  Jobs take a landing in place of a folder too.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | Landing, given: dict[str, DataFrame] | None = None):
         self.spark = spark
-        self.folder = folder
+        self.folder, known = (folder.folder, folder.given) if isinstance(folder, Landing) else (folder, {})
+        self.given = {**known, **(given or {})}
 
     def __getattr__(self, table: str) -> DataFrame:
         if table in LANDED_COLUMNS:
-            return read_landed(self.spark, self.folder, table)
+            return self.table(table)
         raise AttributeError(table)
 
     def table(self, name: str) -> DataFrame:
-        return read_landed(self.spark, self.folder, name)
+        return self.given[name] if name in self.given else read_landed(self.spark, self.folder, name)

@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-from dealerlake.sources.landing import ERP_TABLES, landed_path
+from dealerlake.sources.landing import LANDED_COLUMNS, landed_path
 
 
 def norm(v) -> str:
@@ -34,7 +34,7 @@ def spark_rows(df) -> Counter:
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], Counter]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in ERP_TABLES:
+    for t in LANDED_COLUMNS:
         path = landed_path(folder, t)
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
