@@ -28,7 +28,7 @@ from dealerlake.plans import views as VW
 from dealerlake.session import new_location
 from dealerlake.settings import DEFAULT_SETTINGS, RunSettings
 from dealerlake.sources.files import export_csv, write_csv, write_json_lines, write_parquet
-from dealerlake.sources.tables import merge, newest_version, publish, read_table
+from dealerlake.sources.tables import merge, month_log, newest_version, publish, read_table
 from dealerlake.sources.landing import ERP_TABLES, Landing, landed_stream_path
 from dealerlake.streaming import fold_stream as FS
 from dealerlake.streaming.change_stream import change_signal, start_change_stream
@@ -185,16 +185,16 @@ def _store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return write_parquet(df, new_location(spark, name))
 
 
-def load_incremental(spark: SparkSession, extract, keys, date_column: str, name: str, tables: str | None) -> DataFrame:
-    """Extract rows from the table's cursor on and merge them into its newest version, which stores the new cursor.
+def load_incremental(spark: SparkSession, folder: str, source: str, s: RunSettings, tables: str | None) -> DataFrame:
+    """Extract a fact's rows from its table's cursor on and merge them into the newest version, which stores the new cursor.
 
-    ``extract`` takes the cursor (None at first).  The new cursor is the latest date among the stored rows, so a file
-    that lands meanwhile is read next time.  The table is stored by month of ``date_column``, and only months with
-    changed rows are written.  The version key stays with the stored rows for later merges.
+    The new cursor is the latest date among the stored rows, so a file that lands meanwhile is read next time.  The
+    table is stored by month, and only months with changed rows are written.
     """
+    name, extract, keys, day = FACTS[source]
     root = tables or new_location(spark, "tables")
     last = newest_version(spark, root, name)
-    return bare(merge(extract(last.cursor if last else None), root, name, keys, date_column))
+    return bare(merge(extract(Landing(spark, folder), s, last.cursor if last else None), root, name, keys, day))
 
 
 def bare(stored: DataFrame) -> DataFrame:
@@ -226,23 +226,39 @@ def bronze_equipment_load(spark: SparkSession, folder: str, s: RunSettings = DEF
 
 def bronze_sales_order_load(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Cursor load of order items merged by order and item; advances the cursor."""
-    L = Landing(spark, folder)
-    extract = lambda cursor: B.bronze_sales_order(L.vbak, L.vbap, L.vbpa, s.loaded_at, cursor, with_version=True)
-    return load_incremental(spark, extract, B.SALES_ORDER_KEYS, "erdat", "bronze_sales_order", tables)
+    return load_incremental(spark, folder, "sales_order", s, tables)
 
 
 def bronze_billing_load(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Cursor load of invoice items merged by invoice and item; advances the cursor."""
-    L = Landing(spark, folder)
-    extract = lambda cursor: B.bronze_billing(L.vbrk, L.vbrp, L.vbpa, s.loaded_at, cursor, with_version=True)
-    return load_incremental(spark, extract, B.BILLING_KEYS, "erdat", "bronze_billing", tables)
+    return load_incremental(spark, folder, "billing", s, tables)
 
 
 def bronze_receivable_load(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
     """Cursor load of customer items on posting date, merged on the five keys."""
-    L = Landing(spark, folder)
-    extract = lambda cursor: B.bronze_receivables(L.ar_items, s.loaded_at, cursor, with_version=True)
-    return load_incremental(spark, extract, B.RECEIVABLE_KEYS, "budat", "bronze_receivables", tables)
+    return load_incremental(spark, folder, "receivables", s, tables)
+
+
+# Fact tables: name of the source, Bronze rows from a landing, keys and the date whose month stores them.
+FACTS = {
+    "sales_order": ("bronze_sales_order", lambda L, s, cursor: B.bronze_sales_order(L.vbak, L.vbap, L.vbpa, s.loaded_at, cursor, with_version=True), B.SALES_ORDER_KEYS, "erdat"),
+    "billing": ("bronze_billing", lambda L, s, cursor: B.bronze_billing(L.vbrk, L.vbrp, L.vbpa, s.loaded_at, cursor, with_version=True), B.BILLING_KEYS, "erdat"),
+    "receivables": ("bronze_receivables", lambda L, s, cursor: B.bronze_receivables(L.ar_items, s.loaded_at, cursor, with_version=True), B.RECEIVABLE_KEYS, "budat"),
+}
+
+
+def reload_facts(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None, whole: bool = False) -> DataFrame:
+    """Merge all landed orders, invoices and receivables into their Bronze tables, whatever the cursors; returns the months with their changes.
+
+    This picks up edits of old documents, which cursors miss, and writes only the months that have any.
+    With ``whole``, the landing is all there is, and rows it no longer has leave the tables.
+    """
+    landing, root = Landing(spark, folder), tables or new_location(spark, "tables")
+    logs = []
+    for source, (name, extract, keys, day) in FACTS.items():
+        merge(extract(landing, s, None), root, name, keys, day, whole=whole)
+        logs.append(month_log(spark, root, name).select(F.lit(source).alias("source"), "*"))
+    return _union(logs)
 
 
 def watermark_state(spark: SparkSession, folder: str) -> DataFrame:

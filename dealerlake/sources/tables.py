@@ -25,9 +25,9 @@ from dealerlake.functions.cleaning import parse_date
 from dealerlake.operators.relational import latest_per_key
 
 # ``changes`` is the folder of changed rows, ``whole`` tells that a version replaced all of the table,
-# ``source`` is the version of another table up to which this one has followed it.
+# ``source`` is the version of another table up to which this one has followed it, ``risen`` the folder of newer row versions without other changes.
 _RECORD = ("version long, cursor date, schema string, parts array<struct<month: string, path: string, rows: long>>, "
-           "changes string, whole boolean, source long")
+           "changes string, whole boolean, source long, risen string")
 #: Month of rows without a date.
 UNDATED = "undated"
 
@@ -77,7 +77,7 @@ def publish(df: DataFrame, root: str, name: str, cursor_of: Callable[[DataFrame]
     df.write.mode("errorifexists").parquet(path)
     stored = spark.read.schema(df.schema).parquet(path)
     return _record(spark, root, name, last, cursor=cursor_of(stored) if cursor_of else None, schema=df.schema.json(),
-                   parts=[Row(month=None, path=path, rows=stored.count())], changes=None, whole=True, source=None)
+                   parts=[Row(month=None, path=path, rows=stored.count())], changes=None, whole=True, source=None, risen=None)
 
 
 def _month(day: str | Column) -> Column:
@@ -88,7 +88,7 @@ def merge(updates: DataFrame, root: str, name: str, keys: Sequence[str], day: st
           whole: bool = False, replace: bool = False, cursor: date | None = None, source: int | None = None) -> DataFrame:
     """Merge ``updates`` (one row per key) into a table stored by the month of ``day`` and return it read back.
 
-    A row counts as changed if any column but ``_loaded_at`` differs.  Only months in which rows are new, gone or changed are
+    A row counts as changed if any column but ``_loaded_at`` and ``_version`` differs.  Only months in which rows are new, gone or changed are
     written.  Rows with a ``_version`` replace only older ones, unless ``replace`` is set.  Rows whose keys are
     in ``gone`` leave; with ``whole``, ``updates`` is all there is, and every other row leaves.  The cursor never moves back:
     it becomes the later of the stored one and ``cursor``, or of the latest date stored where ``day`` is landed text.
@@ -96,22 +96,29 @@ def merge(updates: DataFrame, root: str, name: str, keys: Sequence[str], day: st
     spark, last = updates.sparkSession, newest_version(updates.sparkSession, root, name)
     base = f"{root}/{name}"
     columns = [c for c in updates.columns if c != "_row"]
-    same = [c for c in columns if c != "_loaded_at"]
+    same = [c for c in columns if c not in ("_loaded_at", "_version")]
+    versioned = "_version" in columns
     updates = updates.select(*columns, F.xxhash64(*same).alias("_row"))
     key = F.struct(*keys).alias("_key")  # equal also where a part is NULL
-    changes = None
+    changes, risen = None, last.risen if last else None
     if last is None:
         rows, touched = updates, None
     else:
-        known = read_version(spark, last).select(key, F.col("_row").alias("_known"), _month(day).alias("_was"))
+        version = F.col("_version") if versioned else F.lit(None).cast("int")
+        known = read_version(spark, last).select(key, F.col("_row").alias("_known"), _month(day).alias("_was"), version.alias("_held"))
         differs = F.col("_known").isNull() | (F.col("_known") != F.col("_row"))
-        found = updates.select("*", key).join(known, "_key", "left").where(differs)
-        if "_version" in columns and not (replace or whole):
+        found = updates.select("*", key).join(known, "_key", "left").where(differs | (version > F.col("_held")))
+        if versioned:
             found = _write(found, f"{base}/contested-{uuid.uuid4().hex[:12]}")
-            months = [r[0] for r in found.select("_was").distinct().collect()]
-            old = read_version(spark, last, months).join(found.select(*[F.col(f"_key.{k}").alias(k) for k in keys]), list(keys), "left_semi")
-            best = latest_per_key(old.unionByName(found.select(*old.columns)), keys, [F.col("_version")])
-            found = best.select("*", key).join(found.select("_key", "_known", "_was"), "_key").where(differs)
+            if not (replace or whole):
+                old = read_version(spark, last, [r[0] for r in found.where(differs).select("_was").distinct().collect()])
+                old = old.select("*", key).join(found.select("_key"), "_key", "left_semi")
+                if risen:
+                    old = old.join(spark.read.parquet(risen), "_key", "left").withColumn("_version", F.greatest("_version", "_risen"))
+                best = latest_per_key(old.select(*columns, "_row").unionByName(found.where(differs).select(*columns, "_row")), keys, [F.col("_version")])
+                risen = _rise(found.where(~differs), risen, f"{base}/risen-{uuid.uuid4().hex[:12]}")
+                found = best.select("*", key).join(found.select("_key", "_known", "_was"), "_key")
+            found = found.where(differs)
         found = found.select(*columns, "_row", "_key", "_was", F.lit(False).alias("_gone"))
         left = known.join(updates.select(key), "_key", "left_anti") if whole else known.join(gone.select(key), "_key", "left_semi") if gone is not None else None
         if left is not None:
@@ -135,7 +142,18 @@ def merge(updates: DataFrame, root: str, name: str, keys: Sequence[str], day: st
             cursor = max(filter(None, (cursor, spark.read.parquet(newest.path).agg(F.max(parse_date(day))).first()[0])))
     cursor = max(filter(None, (cursor, last.cursor if last else None)), default=None)
     return _record(spark, root, name, last, cursor=cursor, schema=updates.schema.json(), parts=parts, changes=changes, whole=last is None,
-                   source=source if source is not None else last.source if last else None)
+                   source=source if source is not None else last.source if last else None, risen=risen)
+
+
+def _rise(same: DataFrame, risen: str | None, path: str) -> str | None:
+    """Keep newer versions of rows that are otherwise the same, so that no month is written for them and no older row wins later."""
+    if same.isEmpty():
+        return risen
+    rows = same.select("_key", F.col("_version").alias("_risen"))
+    if risen:
+        rows = rows.unionByName(same.sparkSession.read.parquet(risen))
+    rows.groupBy("_key").agg(F.max("_risen").alias("_risen")).write.mode("errorifexists").parquet(path)
+    return path
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:

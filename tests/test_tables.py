@@ -62,6 +62,9 @@ def test_a_moved_row_changes_both_months(spark, root):
 def test_an_older_version_never_replaces_a_newer_one(spark, root):
     load(spark, root, [("a", "20240105", 1, 5)])
     assert load(spark, root, [("a", "20240105", 9, 4)]) == [("a", "20240105", 1)]
+    before = files(root)
+    assert load(spark, root, [("a", "20240105", 1, 7)]) == load(spark, root, [("a", "20240105", 9, 6)]) == [("a", "20240105", 1)]
+    assert files(root) == before  # a newer version without changes is remembered beside the months
     assert load(spark, root, [("a", "20240105", 9, 4)], replace=True) == [("a", "20240105", 9)]
 
 
