@@ -61,7 +61,7 @@ def brand_rule_condition(rules: tuple[BrandRule, ...] | list[BrandRule]) -> list
     grouped: dict[tuple[str, str], dict[str, list[BrandRule]]] = defaultdict(lambda: defaultdict(list))
     category: dict[tuple[str, str], str] = {}
     for r in rules:
-        grouped[(r.brand, r.rule_type)][r.field].append(r)
+        grouped[(r.brand, r.rule_type)][RULE_FIELD_TO_COLUMN.get(r.field, r.field)].append(r)
         category[(r.brand, r.rule_type)] = r.item_category
     order = sorted(grouped, key=lambda k: (0 if k[1] == "MACHINE" else 1, k[0]))
     out = []

@@ -19,6 +19,7 @@ from dealerlake.operators import profiling as P
 from dealerlake.operators import validation as V
 from dealerlake.operators.relational import replace_objects
 from dealerlake.operators.cleaning import first_column_counts, trim_strings
+from dealerlake.operators.resend import changed_records, fingerprints
 from dealerlake.plans import bronze as B
 from dealerlake.plans import discovery as D
 from dealerlake.plans import gold as G
@@ -27,9 +28,10 @@ from dealerlake.plans import silver as S
 from dealerlake.plans import views as VW
 from dealerlake.session import new_location
 from dealerlake.settings import DEFAULT_SETTINGS, RunSettings
-from dealerlake.sources.files import export_csv, write_csv, write_json_lines, write_parquet
+from dealerlake.sources.files import BRAND_RULE_COLUMNS, brand_rules, config_csv_load, export_csv, write_csv, write_json_lines, write_parquet
 from dealerlake.sources.tables import merge, month_log, newest_version, publish, read_table
-from dealerlake.sources.landing import ERP_TABLES, Landing, landed_stream_path
+from dealerlake.sources.intake import take_new_files
+from dealerlake.sources.landing import ERP_TABLES, Landing, landed_schema, landed_stream_path
 from dealerlake.streaming import fold_stream as FS
 from dealerlake.streaming.change_stream import change_signal, start_change_stream
 
@@ -261,6 +263,20 @@ def reload_facts(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETT
     return _union(logs)
 
 
+def take_receivable_files(spark: SparkSession, files: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
+    """Merge receivable files in the folder ``files`` that were not taken before into Bronze receivables, late ones included.
+
+    Returns one row of counts: files found, loaded and repeated, rows loaded, and rows of the table afterwards.
+    """
+    root = tables or new_location(spark, "tables")
+    name, _, keys, day = FACTS["receivables"]
+    load = lambda rows: merge(B.bronze_receivables(rows, s.loaded_at, with_version=True), root, name, keys, day)
+    counts = take_new_files(spark, files, landed_schema("ar_items"), f"{root}/{name}/_files", load)
+    last = newest_version(spark, root, name)
+    counts["table_rows"] = sum(p.rows for p in last.parts) if last else 0
+    return spark.createDataFrame([tuple(counts.values())], ", ".join(f"{c} long" for c in counts))
+
+
 def watermark_state(spark: SparkSession, folder: str) -> DataFrame:
     """Cursor per incremental source after a first load."""
     L = Landing(spark, folder)
@@ -516,9 +532,38 @@ def seller_directory(spark: SparkSession, folder: str) -> DataFrame:
     return D.seller_directory(L.vbpa, L.kna1, L.adrc)
 
 
+def census_reconciliation(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Invoice lines and their value by company, currency and outcome: reported by the census, or why not."""
+    return D.census_reconciliation(billing(spark, folder, s), customer_lookup(spark, folder, s), materials(spark, folder, s), s.brand)
+
+
+def store_brand_rules(spark: SparkSession, rules: str, tables: str) -> DataFrame:
+    """Replace the stored rule table by the rows of a CSV; earlier versions stay readable."""
+    return publish(config_csv_load(spark, rules, BRAND_RULE_COLUMNS), tables, "brand_rules")
+
+
+def brand_rule_preview(spark: SparkSession, folder: str, rules: str, s: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Materials that the rules in the CSV ``rules`` would classify otherwise than the current ones, with their invoice lines."""
+    L = Landing(spark, folder)
+    return D.reclassified_materials(B.bronze_material(L.mara, L.makt, s.loaded_at), billing(spark, folder, s), s.brand_rules, brand_rules(spark, rules))
+
+
 # --------------------------------------------------------------------------- export and delivery
 
 
+def mark_invoice_items_sent(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
+    """Remember the current invoice item feed as delivered, by one hash for each column of a record."""
+    feed = G.gold_invoice_item(billing(spark, folder, s), customer_lookup(spark, folder, s), materials(spark, folder, s), s=s)
+    return publish(fingerprints(feed), tables or new_location(spark, "tables"), "sent_invoice_item")
+
+
+def invoice_items_to_send(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETTINGS, tables: str | None = None) -> DataFrame:
+    """Invoice item records that are new or changed since those remembered as delivered; all of them before the first delivery."""
+    feed = G.gold_invoice_item(billing(spark, folder, s), customer_lookup(spark, folder, s), materials(spark, folder, s), s=s)
+    sent = read_table(spark, tables, "sent_invoice_item") if tables else None
+    return changed_records(feed, sent if sent is not None else fingerprints(feed.limit(0)))
+
+
 def template_ingest_etl(spark: SparkSession, folder: str) -> DataFrame:
     """Trim a landed table, drop all-NULL rows, store it and check the counts.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealerlake.functions.cleaning import flag_set, is_blank, non_blank, parse_amount, parse_date, strip_spaces
+from dealerlake.functions.rules import brand_and_category
 from dealerlake.operators.relational import (
     distinct_rows,
     latest_per_key,
@@ -20,6 +21,7 @@ from dealerlake.operators.relational import (
     semi_filter,
 )
 from dealerlake.plans.gold import census_equipment, item_number
+from dealerlake.plans.silver import silver_material
 
 T = strip_spaces
 
@@ -97,6 +99,36 @@ def unmatched_machine_lines(billing: DataFrame, material: DataFrame, equipment:
     return lines.select("billing_id", "billing_item", "batch", "plant", "material_id", reason.alias("reason"))
 
 
+def census_reconciliation(billing: DataFrame, customer: DataFrame, material: DataFrame, brand: str) -> DataFrame:
+    """Every invoice line under one outcome: reported by the census, or the first reason why it is not.
+
+    The two lookups are reduced to one row per key, so a customer with several addresses counts a line once.  Lines
+    and values are added up per company and currency; values keep their sign, and a missing one counts as 0.
+    """
+    customers = customer.groupBy("customer_id").agg(F.lit(True).alias("_customer"))
+    materials = material.groupBy("material_id").agg(F.bool_or(F.col("brand") == brand).alias("_brand"))
+    lines = lookup(billing.select("is_cancelled", "customer_id", "material_id", "company_code", "currency", "net_value_item"), customers, ["customer_id"], ["customer_id"])
+    lines = lookup(lines, materials, ["material_id"], ["material_id"])
+    outcome = (F.when(F.col("is_cancelled"), "cancelled")
+               .when(F.col("_customer").isNull(), "unknown customer")
+               .when(F.col("_brand").isNull(), "unknown material")
+               .when(~F.col("_brand"), "other brand")
+               .otherwise("reported"))
+    return lines.groupBy("company_code", "currency", outcome.alias("outcome")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.coalesce("net_value_item", F.lit(0).cast("decimal(15,2)"))).cast("decimal(25,2)").alias("net_value"))
+
+
+def reclassified_materials(bronze_material: DataFrame, billing: DataFrame, current, proposed) -> DataFrame:
+    """Materials whose brand or category differs between two rule sets, with their invoice lines; both sets are applied in one pass."""
+    typed = silver_material(bronze_material, current)
+    brand, category = brand_and_category(proposed)
+    moved = typed.select(
+        "material_id", F.col("brand").alias("old_brand"), F.col("item_category").alias("old_category"), brand.alias("new_brand"), category.alias("new_category"),
+    ).where((F.col("old_brand") != F.col("new_brand")) | (F.col("old_category") != F.col("new_category")))
+    lines = billing.groupBy("material_id").agg(F.count(F.lit(1)).alias("_lines"))
+    return lookup(moved, lines, ["material_id"], ["material_id"]).select(*moved.columns, F.coalesce("_lines", F.lit(0)).cast("bigint").alias("invoice_lines"))
+
+
 def shared_batch_equipment(equipment: DataFrame) -> DataFrame:
     """Batches holding two or more units in a plant, and the unit the census keeps."""
     units = equipment.where(non_blank("batch"))
