@@ -44,16 +44,15 @@ def fingerprint(text: str | None, words_per_shingle: int = 3, seed: int = 42) ->
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words_per_shingle: int = 3) -> DataFrame:
-    """(id, fingerprint) of each row; the fingerprint is a long with the same 64 bits."""
+    """(id, text_key, fingerprint) of each row; the fingerprint is a long with the same 64 bits, ``text_key`` a hash of the text."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.fromiter((fingerprint(t.as_py(), words_per_shingle) for t in batch.column(1)), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["id", "fingerprint"])
+            found = np.fromiter((fingerprint(t.as_py(), words_per_shingle) for t in batch.column(2)), np.uint64, len(batch))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found.view(np.int64))], ["id", "text_key", "fingerprint"])
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        scan, "id long, fingerprint long"
-    )
+    text = F.col(text_col).cast("string")
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text")).mapInArrow(scan, "id long, text_key long, fingerprint long")
 
 
 def remainder(words: np.ndarray, length: int, generator: int) -> np.ndarray:
@@ -122,21 +121,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     and are linked like any other; repeated rows stay; a row with a null id
     takes part, but never names a component unless all its members lack one.
     """
+    return grouped(docs, id_col, text_col, words_per_shingle, max_bits).select("id", "fingerprint", F.col("first.id").alias("component_id"))
+
+
+def grouped(docs: DataFrame, id_col: str, text_col: str, words_per_shingle: int, max_bits: int) -> DataFrame:
+    """Each row's (id, text_key, fingerprint) and the ``first`` (id, text_key) of its component."""
     prints = stored(fingerprints(docs, id_col, text_col, words_per_shingle), "fingerprints")
-    nodes = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
+    named = F.when(F.col("id").isNotNull(), F.struct("id", "text_key"))
+    nodes = prints.groupBy("fingerprint").agg(F.min(named).alias("first"))
     roots = connected_components(close_fingerprints(nodes, max_bits))
     nodes = nodes.join(roots, nodes.fingerprint == roots.node, "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
-    smallest = nodes.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(nodes.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint").select("id", "fingerprint", "component_id")
+    smallest = nodes.groupBy("root").agg(F.min("first").alias("smallest"))
+    return prints.join(nodes.join(smallest, "root").select("fingerprint", F.col("smallest").alias("first")), "fingerprint")
 
 
 def without_near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest ``doc_id``.
 
-    Rows that repeat an id and its text count as one.  A row without an id cannot be
-    told from others without one, so only repeats of its text go.
+    Rows that repeat an id and its text count as one.  Rows with one id and different texts are judged by themselves,
+    each in the group of its own text.  A row without an id cannot be told from others without one, so only repeats of its text go.
     """
-    found = near_duplicates(docs.where("doc_id is not null"), words_per_shingle=words_per_shingle, max_bits=max_bits)
-    extra = found.where("id <> component_id").select(F.col("id").alias("doc_id")).distinct()
-    same_text = "_hash_of_text"
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns).withColumn(same_text, F.xxhash64("text")).dropDuplicates(["doc_id", same_text]).drop(same_text)
+    found = grouped(docs.where("doc_id is not null"), "doc_id", "text", words_per_shingle, max_bits)
+    extra = found.where(F.struct("id", "text_key") != F.col("first")).select(F.col("id").alias("doc_id"), F.col("text_key").alias("_text_key")).distinct()
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    return keyed.join(extra, ["doc_id", "_text_key"], "left_anti").dropDuplicates(["doc_id", "_text_key"]).select(docs.columns)
