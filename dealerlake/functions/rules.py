@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dealerlake.functions.cleaning import col_of, is_blank, strip_spaces
+from dealerlake.functions.cleaning import col_of, flag_set, is_blank, strip_spaces
 
 
 @dataclass(frozen=True)
@@ -101,20 +101,14 @@ def invoice_type(vbtyp: str | Column) -> Column:
 
 
 def invoice_status(fksto: str | Column, sfakn: str | Column, rfbsk: str | Column) -> Column:
-    """'0' cancelled, '2' completed, '1' pending; first match wins.
+    """'0' cancelled, '2' completed, everything else '1' pending.
 
     A blank status is completed while NULL is pending, so blank and NULL must
     not be folded together here.
     """
-    st = strip_spaces(rfbsk)
-    return (
-        F.when(strip_spaces(fksto).eqNullSafe("X"), F.lit("0"))
-        .when(~is_blank(sfakn), F.lit("0"))
-        .when(st.eqNullSafe("C"), F.lit("2"))
-        .when(st.isin("A", "B"), F.lit("1"))
-        .when(st.eqNullSafe(""), F.lit("2"))
-        .otherwise(F.lit("1"))
-    )
+    cancelled = flag_set(fksto) | ~is_blank(sfakn)
+    completed = strip_spaces(rfbsk).isin("C", "")
+    return F.when(cancelled, F.lit("0")).when(completed, F.lit("2")).otherwise(F.lit("1"))
 
 
 def order_item_status(abgru: str | Column, billed: str | Column) -> Column:

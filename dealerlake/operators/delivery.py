@@ -52,15 +52,35 @@ class DeliveryPolicy:
     max_backoff_seconds: float = 60.0
 
 
+class Pacer:
+    """Spaces the requests of one lane: first tries, halves of split batches and retries alike."""
+
+    def __init__(self, interval: float, sleep: Callable[[float], None], clock: Callable[[], float]):
+        self.interval, self.sleep, self.clock, self.last = interval, sleep, clock, None
+
+    def wait(self) -> None:
+        """Return once the lane may send again."""
+        if self.last is not None:
+            left = self.interval - (self.clock() - self.last)
+            if left > 0:
+                self.sleep(left)
+        self.last = self.clock()
+
+
 def backoff_seconds(retry: int, policy: DeliveryPolicy) -> float:
     """1, 2, 4, 8 ... seconds, capped."""
     return min(float(2 ** retry), policy.max_backoff_seconds)
 
 
 def send_one(feed: str, batch_id: str, payload: str, transport: Callable, policy: DeliveryPolicy,
-             sleep: Callable[[float], None], clock: Callable[[], float]) -> list[tuple]:
-    """Send one batch under the policy; one log row per attempt, the batch's own outcome last."""
+             sleep: Callable[[float], None], clock: Callable[[], float], pacer: Pacer | None = None,
+             done: frozenset[str] = frozenset()) -> list[tuple]:
+    """Send one batch under the policy; one log row per attempt, the batch's own outcome last.
+
+    Parts of a split batch that ``done`` lists were settled by an earlier run and are not sent again.
+    """
     rows = []
+    pacer = pacer or Pacer(0.0, sleep, clock)
     retries = {"401": 0, "429": 0, "500": 0}
 
     def log(code: int, outcome: str, alert: bool = False, record: str | None = None) -> None:
@@ -68,6 +88,7 @@ def send_one(feed: str, batch_id: str, payload: str, transport: Callable, policy
         rows.append((feed, batch_id, len(rows) + 1, code, outcome, alert, now, record))
 
     while True:
+        pacer.wait()
         code = int(transport(feed, payload))
         if code == 200:
             log(code, "sent")
@@ -79,8 +100,9 @@ def send_one(feed: str, batch_id: str, payload: str, transport: Callable, policy
             log(code, "retry")
             parts = []
             for i, half in enumerate((records[: len(records) // 2], records[len(records) // 2:])):
-                parts.append(send_one(feed, f"{batch_id}.{i}", json.dumps(half, ensure_ascii=False), transport, policy, sleep, clock))
-            failed = any(part[-1][4] == "failed" for part in parts)
+                part = f"{batch_id}.{i}"
+                parts.append([] if part in done else send_one(feed, part, json.dumps(half, ensure_ascii=False), transport, policy, sleep, clock, pacer, done))
+            failed = any(part and part[-1][4] == "failed" for part in parts)
             log(code, "failed" if failed else "split", failed)
             return [*parts[0], *parts[1], *rows]
         elif code == 401 and retries["401"] < policy.auth_retries:
@@ -129,28 +151,25 @@ def deliver_batches(batches: DataFrame, transport: Callable, log_path: str, poli
     """Send every batch that the log at ``log_path`` does not list as done, append all attempts to it, and return it.
 
     The sending happens here, in one action; reading the returned log sends
-    nothing.  Each lane sends its batches one after another, at most
-    ``requests_per_minute / lanes`` per minute; the requests for a split batch follow without a pause.
+    nothing.  Each lane sends its requests one after another, at most
+    ``requests_per_minute / lanes`` per minute, whatever they are for.  Of a batch that was split and then failed, only the
+    parts not yet settled are sent again.
     """
     spark = batches.sparkSession
     done = read_send_log(spark, log_path).where(F.col("outcome").isin(*DONE)).select("feed", "batch_id")
-    todo = batches.select("feed", "batch_id", "payload").join(done, on=["feed", "batch_id"], how="left_anti")
+    parts = done.where(F.col("batch_id").contains(".")).groupBy("feed", F.substring_index("batch_id", ".", 1).alias("batch_id")).agg(F.collect_set("batch_id").alias("parts"))
+    todo = batches.select("feed", "batch_id", "payload").join(done, on=["feed", "batch_id"], how="left_anti").join(parts, ["feed", "batch_id"], "left")
     lanes = max(1, policy.lanes)
     todo = todo.withColumn("_lane", F.pmod(F.xxhash64("batch_id"), F.lit(lanes)))
     todo = todo.repartition("feed", "_lane").sortWithinPartitions("feed", "batch_id")
     interval = 60.0 * lanes / max(1, policy.requests_per_minute)
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None
+        pacer = Pacer(interval, sleep, clock)
         for part in parts:
             out = []
-            for feed, batch_id, payload in zip(part["feed"], part["batch_id"], part["payload"]):
-                if last is not None:
-                    wait = interval - (clock() - last)
-                    if wait > 0:
-                        sleep(wait)
-                last = clock()
-                out.extend(send_one(feed, batch_id, payload, transport, policy, sleep, clock))
+            for feed, batch_id, payload, settled in zip(part["feed"], part["batch_id"], part["payload"], part["parts"]):
+                out.extend(send_one(feed, batch_id, payload, transport, policy, sleep, clock, pacer, frozenset(() if settled is None else settled)))
             yield pd.DataFrame(out, columns=SEND_LOG_SCHEMA.fieldNames())
 
     todo.drop("_lane").mapInPandas(run, SEND_LOG_SCHEMA).write.mode("append").parquet(log_path)

@@ -16,8 +16,8 @@ from dealerlake.functions.rules import DEFAULT_BRAND_RULES, DEFAULT_VEHICLE_STAT
 class RunSettings:
     loaded_at: datetime = datetime(2025, 7, 1, 6, 0, 0)
     as_of: date = date(2025, 7, 1)
-    # Placeholder company identity in the documented layout; set per deployment.
-    company_tax_id: str = "76123456-7"
+    # An invented company identity; set per deployment.
+    company_tax_id: str = "11111111-1"
     default_plant: str = "1010"
     dealer_code: str = "DEALER_CL"
     brand: str = "JD"

@@ -13,7 +13,7 @@ silver_customer AS (
     regexp_replace(tel_number, '[^0-9]', '', 'g') AS phone, lower(trim(email, ' ')) AS email,
     coalesce(trim(loevm, ' ') = 'X', false) AS is_deleted, nullif((CASE WHEN trim(erdat, ' ') IN ('00000000', '99991231') THEN NULL WHEN regexp_full_match(trim(erdat, ' '), '[0-9]{8}') THEN CAST(try_strptime(trim(erdat, ' '), '%Y%m%d') AS DATE) WHEN regexp_full_match(trim(erdat, ' '), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(trim(erdat, ' '), '%Y-%m-%d') AS DATE) END), DATE '9999-12-31') AS created_date, _loaded_at
   FROM bronze_customer)
-SELECT '76123456-7_1010' AS identification, coalesce(CAST(customer_id AS VARCHAR), '') AS id, coalesce(strftime(created_date, '%d-%m-%Y %H:%M:%S'), '') AS createdAt,
+SELECT '11111111-1_1010' AS identification, coalesce(CAST(customer_id AS VARCHAR), '') AS id, coalesce(strftime(created_date, '%d-%m-%Y %H:%M:%S'), '') AS createdAt,
   coalesce(strftime(_loaded_at, '%d-%m-%Y %H:%M:%S'), '') AS updatedAt, coalesce(CAST(name AS VARCHAR), '') AS companyName, coalesce(CAST(tax_id AS VARCHAR), '') AS clientIdentification,
   coalesce(CAST(phone AS VARCHAR), '') AS phones, coalesce(CAST(email AS VARCHAR), '') AS email
 FROM silver_customer

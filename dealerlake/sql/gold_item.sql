@@ -19,6 +19,6 @@ silver_material AS (
     coalesce(division LIKE 'M%' AND material_group = '0005', false) AS is_jd_machine,
     created_date, _loaded_at
   FROM silver_material_base)
-SELECT '76123456-7_1010' AS identification, coalesce(CAST(material_id AS VARCHAR), '') AS id, coalesce(strftime(created_date, '%d-%m-%Y %H:%M:%S'), '') AS createdAt,
+SELECT '11111111-1_1010' AS identification, coalesce(CAST(material_id AS VARCHAR), '') AS id, coalesce(strftime(created_date, '%d-%m-%Y %H:%M:%S'), '') AS createdAt,
   coalesce(strftime(_loaded_at, '%d-%m-%Y %H:%M:%S'), '') AS updatedAt, coalesce(CAST(material_id AS VARCHAR), '') AS sku, coalesce(CAST(description AS VARCHAR), '') AS description
 FROM silver_material WHERE brand = 'JD'

@@ -35,7 +35,7 @@ silver_customer AS (
 customer_dim AS (SELECT customer_id, max(name) AS name, max(tax_id) AS tax_id FROM silver_customer GROUP BY customer_id),
 hdr AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY coalesce(TRY_CAST(order_item AS DECIMAL(38,0)), CAST('1000000000000000000000000000000' AS DECIMAL(38,0))), order_item, created_date, _loaded_at, order_date, customer_id, seller_id) AS rn FROM silver_so) WHERE rn = 1),
 st AS (SELECT order_id, CASE WHEN bool_and(status = '2') THEN '2' WHEN bool_or(status = '1') THEN '1' ELSE '0' END AS status FROM silver_so GROUP BY order_id)
-SELECT '76123456-7_1010' AS identification, coalesce(CAST(h.order_id AS VARCHAR), '') AS id, coalesce(strftime(h.created_date, '%d-%m-%Y %H:%M:%S'), '') AS createdAt,
+SELECT '11111111-1_1010' AS identification, coalesce(CAST(h.order_id AS VARCHAR), '') AS id, coalesce(strftime(h.created_date, '%d-%m-%Y %H:%M:%S'), '') AS createdAt,
   coalesce(strftime(h._loaded_at, '%d-%m-%Y %H:%M:%S'), '') AS updatedAt, coalesce(strftime(h.order_date, '%d-%m-%Y %H:%M:%S'), '') AS issuedAt, st.status, coalesce(CAST(h.customer_id AS VARCHAR), '') AS clientId,
-  coalesce(CAST(c.tax_id AS VARCHAR), '') AS clientIdentification, '76123456-7' AS companyIdentification, coalesce(CAST(h.seller_id AS VARCHAR), '') AS sellers
+  coalesce(CAST(c.tax_id AS VARCHAR), '') AS clientIdentification, '11111111-1' AS companyIdentification, coalesce(CAST(h.seller_id AS VARCHAR), '') AS sellers
 FROM hdr h JOIN st ON h.order_id = st.order_id LEFT JOIN customer_dim c ON h.customer_id = c.customer_id

@@ -30,7 +30,7 @@ SELECT company_code, customer_id, doc_number, fiscal_year, line_item, posting_da
   _loaded_at
 FROM t
 )
-SELECT '76123456-7_1010' AS identification, coalesce(CAST(r.doc_number AS VARCHAR), '') || '_' || coalesce(CAST(r.fiscal_year AS VARCHAR), '') || '_' || coalesce(CAST(r.line_item AS VARCHAR), '') AS id,
+SELECT '11111111-1_1010' AS identification, coalesce(CAST(r.doc_number AS VARCHAR), '') || '_' || coalesce(CAST(r.fiscal_year AS VARCHAR), '') || '_' || coalesce(CAST(r.line_item AS VARCHAR), '') AS id,
   coalesce(CAST(r.doc_number AS VARCHAR), '') AS titlenumber, coalesce(CAST(r.customer_id AS VARCHAR), '') AS clientId, coalesce(CAST(c.name AS VARCHAR), '') AS supplierName,
   coalesce(strftime(r.document_date, '%d-%m-%Y %H:%M:%S'), '') AS issuedAt, coalesce(CAST(r.doc_number AS VARCHAR), '') AS number, coalesce(CAST(r.fiscal_year AS VARCHAR), '') AS serie,
   coalesce(strftime(r.due_date, '%d-%m-%Y %H:%M:%S'), '') AS originalDueAt, coalesce(strftime(r.due_date, '%d-%m-%Y %H:%M:%S'), '') AS extendedDueAt, coalesce(CAST(CAST(round(r.amount, 2) AS DECIMAL(38,2)) AS VARCHAR), '') AS netValue, r.status,

@@ -8,7 +8,7 @@ import pytest
 from dealerlake import jobs
 from dealerlake.sources.landing import LANDED_COLUMNS, landed_schema
 
-TENANT, LOADED = "76123456-7_1010", "01-07-2025 06:00:00"
+TENANT, LOADED = "11111111-1_1010", "01-07-2025 06:00:00"
 
 LANDED = {
     "kna1": [
@@ -70,8 +70,8 @@ EXPECTED = {
         (TENANT, "1002", "02-01-2019 00:00:00", LOADED, "Campo Viejo", "", "", ""),
     ]),
     "gold_property": ("identification id createdAt updatedAt clientId companyName identificationProperty", [
-        (TENANT, "1001", "15-03-2020 00:00:00", LOADED, "1001", "Agro Sur Ltda", "76123456-7"),
-        (TENANT, "1002", "02-01-2019 00:00:00", LOADED, "1002", "Campo Viejo", "76123456-7"),
+        (TENANT, "1001", "15-03-2020 00:00:00", LOADED, "1001", "Agro Sur Ltda", "11111111-1"),
+        (TENANT, "1002", "02-01-2019 00:00:00", LOADED, "1002", "Campo Viejo", "11111111-1"),
     ]),
     "gold_item": ("identification id createdAt updatedAt sku description", [
         (TENANT, "7001", "01-01-2021 00:00:00", LOADED, "7001", "TRACTOR 100"),
@@ -79,7 +79,7 @@ EXPECTED = {
     ]),
     "gold_seller": ("identification id document companyName phones email createdAt updatedAt", [("77", "77", "", "", "", "", "", LOADED)]),
     "gold_order": ("identification id createdAt updatedAt issuedAt status clientId clientIdentification companyIdentification sellers", [
-        (TENANT, "5001", "01-03-2024 00:00:00", LOADED, "02-03-2024 00:00:00", "1", "1001", "765432101", "76123456-7", "77"),
+        (TENANT, "5001", "01-03-2024 00:00:00", LOADED, "02-03-2024 00:00:00", "1", "1001", "765432101", "11111111-1", "77"),
     ]),
     # Billed, rejected, and open with no quantity to divide by.
     "gold_order_item": ("id orderId status idItem itemDescription itemMeasureUnit quantity netUnitValue totalValue", [

@@ -99,8 +99,8 @@ def test_unit_value_half_up_and_zero_quantity(spark):
 
 def test_composite_id_keeps_null_parts(spark):
     # A made-up company tax ID and plant for the test.
-    df = spark.createDataFrame([("76123456-7", "1010"), ("a", None)], "x string, y string")
-    assert [r[0] for r in df.select(FM.composite_id("x", "y")).collect()] == ["76123456-7_1010", "a_"]
+    df = spark.createDataFrame([("11111111-1", "1010"), ("a", None)], "x string, y string")
+    assert [r[0] for r in df.select(FM.composite_id("x", "y")).collect()] == ["11111111-1_1010", "a_"]
 
 
 def test_flag_set_null_is_false(spark):

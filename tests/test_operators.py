@@ -150,6 +150,41 @@ def test_send_policy(codes, outcomes, alert):
         assert waits == [1.0, 2.0]
 
 
+def test_no_minute_has_more_requests_than_allowed():
+    """A made-up clock that only moves when a lane waits; one batch is split down to its bad record, others need a retry."""
+    now, sent = [0.0], []
+
+    def transport(feed, payload):
+        sent.append(now[0])
+        return 400 if '"bad"' in payload else 401 if len(sent) % 7 == 0 else 200
+
+    sleep = lambda seconds: now.__setitem__(0, now[0] + seconds)
+    policy = delivery.DeliveryPolicy(requests_per_minute=100, lanes=1)
+    pacer = delivery.Pacer(60 / 100, sleep, lambda: now[0])
+    for i in range(60):
+        payload = json.dumps([{"a": "bad" if i % 20 == 0 and j == 3 else str(j)} for j in range(50)])
+        delivery.send_one("item", f"b{i}", payload, transport, policy, sleep, lambda: now[0], pacer)
+    assert len(sent) > 90
+    assert all(b - a >= 0.6 - 1e-9 for a, b in zip(sent, sent[1:]))
+
+
+def test_settled_parts_of_a_split_batch_are_not_sent_again():
+    payload = json.dumps([{"a": "1"}, {"a": "2"}, {"a": "bad"}, {"a": "4"}])
+    down, sent = [True], []
+
+    def transport(feed, payload):
+        sent.append(payload)
+        return 400 if '"bad"' in payload else 503 if down[0] and '"4"' in payload else 200
+
+    run = lambda done: delivery.send_one("item", "b", payload, transport, delivery.DeliveryPolicy(), lambda s: None, lambda: 0.0, None, frozenset(done))
+    first = run(())
+    assert first[-1][4] == "failed"
+    sent.clear()
+    down[0] = False
+    assert run(r[1] for r in first if r[4] in delivery.DONE)[-1][4] == "split"
+    assert [json.loads(p) for p in sent if "bad" not in p] == [[{"a": "4"}]]
+
+
 def test_backoff_is_capped():
     p = delivery.DeliveryPolicy()
     assert [delivery.backoff_seconds(i, p) for i in range(8)] == [1, 2, 4, 8, 16, 32, 60, 60]
@@ -299,7 +334,7 @@ def test_table_helpers(spark):
 
 @pytest.mark.parametrize("name,width,keys", [
     ("extract_customer", 23, None), ("extract_seller", 1, ["SellerPartner"]),
-    ("extract_sales_order", 26, ["SalesOrder", "SalesOrderItem"]), ("extract_material", 21, ["Material"]),
+    ("extract_sales_order", 26, ["SalesOrder", "SalesOrderItem"]), ("extract_material", 21, ["Material", "Plant"]),
     ("extract_billing", 35, ["BillingDocument", "BillingItem"]), ("extract_equipment", 11, ["EquipmentNumber"]),
     ("extract_receivables", 22, ["CompanyCode", "Customer", "AccountingDoc", "FiscalYear", "LineItem"]),
     ("extract_change_log", 13, None),
