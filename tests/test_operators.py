@@ -401,3 +401,21 @@ def test_contract_check_counts_planted_faults(spark):
     feed = spark.createDataFrame(rows, "issuedAt string, total string, n int")
     found = {r["column_name"]: tuple(r)[1:] for r in validation.gold_contract_check(feed, ["issuedAt"], ["total"]).collect()}
     assert found == {"issuedAt": (1, 2, 0, True), "total": (0, 0, 2, True), "n": (0, 0, 0, False)}
+
+
+def test_only_ranges_with_differences_are_compared(spark):
+    rows = [(str(i), i % 7) for i in range(2000)]
+    expected = spark.createDataFrame(rows + [("5", 5)], "k string, v int")
+    planted = [(k, 99 if k == "700" else v) for k, v in rows if k != "3"]
+    actual = spark.createDataFrame(planted + [("new", 1)], "k string, v int")
+    assert validation.differing_ranges(expected, expected, 256) == []
+    assert 0 < len(validation.differing_ranges(actual, expected, 256)) <= 4
+    found = sorted(map(tuple, validation.golden_diff(actual, expected, ranges=256).collect()))
+    assert found == [("3", 3, "expected"), ("5", 5, "expected"), ("700", 0, "expected"), ("700", 99, "actual"), ("new", 1, "actual")]
+    assert validation.golden_diff(expected, expected).count() == 0
+
+
+def test_bags_are_counted_by_copies(spark):
+    old = spark.createDataFrame([("a", "1"), ("a", "1"), ("b", "1"), (None, "1")], "k string, run string")
+    new = spark.createDataFrame([("a", "2"), ("c", "2"), (None, "2")], "k string, run string")
+    assert tuple(validation.bag_changes(old, new, ["run"]).first()) == (4, 3, 2, 2, 1)
