@@ -323,7 +323,7 @@ def replace_stored(spark: SparkSession, landing: Landing, entity: str, changed:
         target = before if before is not None else R.bronze_rows(entity, landing, s.loaded_at, cursor)
         return publish(replace_objects(target, fresh, changed, key), root, name)
     if before is None:
-        before = merge(R.bronze_rows(entity, landing, s.loaded_at, cursor), root, name, B.BILLING_KEYS, "erdat")
+        return bare(merge(replace_objects(R.bronze_rows(entity, landing, s.loaded_at, cursor), fresh, changed, key), root, name, B.BILLING_KEYS, "erdat"))
     fresh = _store(spark, fresh, f"fresh-{entity}")
     gone = before.join(changed.toDF(key), key, "left_semi").join(fresh, list(B.BILLING_KEYS), "left_anti").select(*B.BILLING_KEYS)
     return bare(merge(fresh, root, name, B.BILLING_KEYS, "erdat", gone=gone, replace=True))
