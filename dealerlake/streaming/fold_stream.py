@@ -13,9 +13,11 @@ So each micro-batch:
    document across all batches with the same max/min, which equals the
    batch rule over all rows ever delivered, so headers or partners that
    arrive after their items still take effect;
-3. stores the resulting Bronze rows under ``bronze/batch_id=N/attempt=...``.
+3. stores the resulting Bronze rows under ``bronze/era=E/batch_id=N/attempt=...``.
 
-The current Bronze table is the newest stored version of each key.  Nothing
+The current Bronze table is the newest stored version of each key in the
+newest complete era.  An era is a run of batches; its first one also stores
+what the eras before it came to, so a read never opens older folders.  Nothing
 is overwritten or deleted: a replayed batch only adds copies that the folds
 absorb.  Partials hold one row per key and batch, far fewer than the raw
 pulls, and are bucketed by document number; step 2 joins on the bucket so
@@ -42,7 +44,8 @@ from dealerlake.sources.landing import landed_schema
 
 # Folders that a small batch can skip; they do not limit the number of tasks.
 STATE_BUCKETS = 64
-# Every so many batches the state is folded into one version.  A stored stream must keep the number it began with.
+# Every so many batches the state and the Bronze rows are folded into one version and a new era begins.
+# A stored stream must keep the number it began with.
 COMPACT_EVERY = 16
 
 
@@ -118,9 +121,11 @@ def _rows_of(tagged: DataFrame, table: str) -> DataFrame:
     return tagged.where(F.col("_table") == table).select(*landed_schema(table).fieldNames())
 
 
-def current_bronze(spark: SparkSession, location: str, spec: FoldSpec) -> DataFrame:
-    """The Bronze table kept by a fold stream: newest stored version of each key."""
-    versions = spark.read.parquet(f"{location}/bronze").drop("attempt")
+def current_bronze(spark: SparkSession, location: str, spec: FoldSpec, era: int | None = None) -> DataFrame:
+    """The Bronze table kept by a fold stream: newest stored version of each key, by default as of the newest complete era."""
+    if era is None:
+        era = spark.read.schema("era long").parquet(f"{location}/eras").agg(F.max("era")).first()[0]
+    versions = spark.read.parquet(f"{location}/bronze/era={era}").drop("attempt")
     latest = latest_per_key(versions, list(spec.keys), [F.col("batch_id")])
     return latest.select(*spec.columns, "_loaded_at", "_source")
 
@@ -175,7 +180,15 @@ def start_fold_stream(spark: SparkSession, spec: FoldSpec, landed: dict[str, str
         stored = {part: rows.join(touched, on=["_bucket", spec.document], how="left_semi").select(*spec.parts[part])
                   for part, rows in state(batch_id).items()}
         out = B.audit(spec.assemble(spec.fold(stored)), spec.source, loaded_at or datetime.now())
-        out.write.mode("errorifexists").parquet(f"{location}/bronze/batch_id={batch_id}/attempt={attempt}")
+        era, place = divmod(batch_id, COMPACT_EVERY)
+        folder = f"{location}/bronze/era={era}"
+        if era and not place:
+            before = current_bronze(session, location, spec, era - 1)
+            before.write.mode("errorifexists").parquet(f"{folder}/batch_id={batch_id - 1}/attempt={attempt}")
+        out.write.mode("errorifexists").parquet(f"{folder}/batch_id={batch_id}/attempt={attempt}")
+        if not place:
+            # Readers move on to the new era only now that it is complete.
+            session.range(era, era + 1, 1, 1).toDF("era").write.mode("append").parquet(f"{location}/eras")
         batch.unpersist()
 
     writer = tagged.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)

@@ -96,7 +96,7 @@ def test_replayed_micro_batch_changes_nothing(spark):
         os.remove(f"{checkpoint}/commits/.0.crc")
     FS.start_fold_stream(spark, FS.BILLING, landing, location, checkpoint, LOADED).awaitTermination()
     after = bag(FS.current_bronze(spark, location, FS.BILLING), list(B.BILLING_COLUMNS) + ["_loaded_at"])
-    assert len(os.listdir(f"{location}/bronze/batch_id=0")) == 2
+    assert len(os.listdir(f"{location}/bronze/era=0/batch_id=0")) == 2
     assert after == before and sum(after.values()) == 2
 
 
@@ -144,3 +144,35 @@ def test_parts_may_arrive_one_by_one_and_state_is_compacted(spark, monkeypatch,
     assert got == Counter({("1", "000010", "X", "7"): 1})
     last = [f for batch, df in reads if batch == 3 for f in df.inputFiles()]
     assert last and all("batch_id=2/" in f or "batch_id=3/" in f for f in last)
+
+
+def test_reads_stay_flat_and_survive_a_crash_while_versions_are_folded(spark, monkeypatch):
+    """Every third batch begins an era; one of them fails between the folded rows and its own, and is run again."""
+    monkeypatch.setattr(FS, "COMPACT_EVERY", 3)
+    root = tempfile.mkdtemp(prefix="run-eras-")
+    landing, location = {"ar_items": f"{root}/landing"}, f"{root}/bronze"
+    key = {"bukrs": "CL01", "kunnr": "1", "gjahr": "2024", "buzei": "001", "budat": "20240101"}
+    run = lambda: FS.start_fold_stream(spark, FS.RECEIVABLES, landing, location, f"{root}/checkpoint", LOADED).awaitTermination()
+    table = lambda: FS.current_bronze(spark, location, FS.RECEIVABLES)
+    read, files, wanted = FS.current_bronze, [], {}
+    for n in range(10):
+        # One new document in each batch, and the first one cleared again and again.
+        rows = [dict(key, belnr=f"{n}", augbl=""), dict(key, belnr="0", augbl=f"9{n}", augdt=f"202402{n + 10}")]
+        before = dict(wanted)
+        wanted |= {f"{n}": "", "0": f"9{n}"}
+        land(rows_of(spark, "ar_items", rows), landing["ar_items"], n)
+        if n == 6:
+            def stop_after_folding(*args):
+                read(*args).write.parquet(f"{location}/bronze/era=2/batch_id=5/attempt=stopped")
+                raise RuntimeError("executor lost")
+
+            monkeypatch.setattr(FS, "current_bronze", stop_after_folding)
+            with pytest.raises(Exception, match="executor lost"):
+                run()
+            monkeypatch.setattr(FS, "current_bronze", read)
+            assert {r.belnr: r.augbl for r in table().collect()} == before
+        run()
+        assert Counter((r.belnr, r.augbl) for r in table().collect()) == Counter(wanted.items())
+        files.append({f.split("/bronze/era=")[1].split("/attempt=")[0] for f in table().inputFiles()})
+    assert max(map(len, files)) <= 4
+    assert files[-1] == {"3/batch_id=8", "3/batch_id=9"}
