@@ -494,7 +494,7 @@ def seller_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seller_scalar_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Header seller per invoice by single-value lookup; fails on two matches."""
+    """Header seller per invoice by single-value lookup, left open where there are several matches."""
     L = Landing(spark, folder)
     return D.seller_scalar_lookup(L.vbrk, L.vbpa)
 

@@ -11,7 +11,7 @@ from dealerlake.plans import refresh as R
 from dealerlake.plans.silver import silver_material
 from dealerlake.settings import RunSettings
 from dealerlake.sources import files
-from dealerlake.sources.landing import LANDED_COLUMNS, landed_schema
+from dealerlake.sources.landing import LANDED_COLUMNS, Landing, landed_schema
 
 
 def test_golden_diff_finds_no_difference(spark, odd):
@@ -111,8 +111,11 @@ def test_contract_check_is_clean(spark, odd):
 
 
 def test_scalar_seller_lookup_fails_on_ambiguous_invoices(spark, sf001):
-    with pytest.raises(Exception, match="more than one header seller"):
-        jobs.seller_scalar_lookup(spark, sf001).count()
+    """An ambiguous invoice gets no seller, and every invoice keeps its row."""
+    found = jobs.seller_scalar_lookup(spark, sf001)
+    several = found.where("n_matches > 1")
+    assert several.count() > 0 and several.where("seller is not null").count() == 0
+    assert found.count() == Landing(spark, sf001).vbrk.count()
 
 
 def test_replay_check_finds_nothing(spark, odd):

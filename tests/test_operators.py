@@ -260,13 +260,13 @@ def test_unequal_exports_are_reported(spark):
 
 
 def test_seller_scalar_lookup_fails_on_two_matches(spark):
-    vbrk = table(spark, "vbrk", [{"vbeln": "1", "kunag": "c"}, {"vbeln": "2", "kunag": "d"}])
-    one = table(spark, "vbpa", [{"vbeln": "1", "posnr": "000000", "parvw": "VE", "parnr": "9"}])
-    assert sorted((r["vbeln"], r["seller"]) for r in D.seller_scalar_lookup(vbrk, one).collect()) == [
-        ("1", "9"), ("2", None)]
-    two = one.unionByName(one)
-    with pytest.raises(Exception, match="more than one header seller"):
-        D.seller_scalar_lookup(vbrk, two).count()
+    """Two partners leave the seller open, even with equal accounts; a partner pulled twice is one."""
+    vbrk = table(spark, "vbrk", [{"vbeln": "1", "kunag": "c"}, {"vbeln": "2", "kunag": "d"}, {"vbeln": "2", "kunag": "d"}])
+    one = table(spark, "vbpa", [{"vbeln": "1", "posnr": "000000", "parvw": "VE", "kunnr": " 5", "parnr": "9"}])
+    found = lambda vbpa: sorted(map(tuple, D.seller_scalar_lookup(vbrk, vbpa).collect()))
+    assert found(one) == found(one.unionByName(one)) == [("1", "c", " 5", 1), ("2", "d", None, 0), ("2", "d", None, 0)]
+    other = table(spark, "vbpa", [{"vbeln": "1", "posnr": "000000", "parvw": "VE", "kunnr": " 5", "parnr": "8"}])
+    assert found(one.unionByName(other)) == [("1", "c", None, 2), ("2", "d", None, 0), ("2", "d", None, 0)]
 
 
 def test_apply_customer_changes(spark):
