@@ -53,6 +53,22 @@ def test_copies_of_common_passages_are_dealt_out(spark, rows, monkeypatch):
     assert Counter(map(tuple, got.collect())) == plain_removal(rows, 35)
 
 
+def test_passages_that_repeat_only_within_one_stretch_of_text(spark):
+    """Runs of one word or of a short cycle, with no counterpart elsewhere."""
+    rows = [(1, "a " * 40 + "b " * 40), (2, "c " * 35), (3, "d " * 36), (4, "e f g " * 13), (5, " ".join(f"h{i % 20}" for i in range(56)))]
+    got = repeated_words.without_repeated_words(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, got.collect())) == plain_removal(rows, 35)
+
+
+def test_a_single_copy_of_what_one_text_repeats_often(spark, monkeypatch):
+    monkeypatch.setattr(repeated_words, "_COPIES", 20)
+    lines = [" ".join(f"w{i}-{j}" for j in range(40)) for i in range(6)]
+    rows = [(i, f"{line}\n" * 300) for i, line in enumerate(lines)] + [(10 + i, f"start{i} {line} end{i}") for i, line in enumerate(lines)]
+    rows += [(20, "x y " * 20)] * 300 + [(21, "begin " + "x y " * 17 + "x end")]
+    got = repeated_words.without_repeated_words(spark.createDataFrame(rows, "doc_id long, text string"), sample=1, least=8)
+    assert Counter(map(tuple, got.collect())) == plain_removal(rows, 35)
+
+
 def test_no_documents(spark):
     assert repeated_words.without_repeated_words(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
