@@ -18,6 +18,7 @@ from dealerlake.plans import discovery as D
 from dealerlake.plans import refresh as R
 from dealerlake.plans import silver as S
 from dealerlake.plans import views as VW
+from dealerlake.sources import files
 from dealerlake.sources.files import export_csv
 from dealerlake.sources.landing import LANDED_COLUMNS
 
@@ -252,6 +253,13 @@ def test_change_log_view_holds_each_change_once(spark):
     assert VW.extract_change_log(table(spark, "change_log", [change, change])).count() == 1
 
 
+def test_stored_payloads_are_compressed(spark, tmp_path):
+    lines = spark.createDataFrame([("x" * 10_000,)] * 20, "payload string").coalesce(1)
+    back = files.write_json_lines(lines, f"{tmp_path}/lines")
+    assert back.collect() == lines.collect()
+    assert sum(p.stat().st_size for p in (tmp_path / "lines").iterdir()) < 20_000
+
+
 def test_unequal_exports_are_reported(spark):
     a, b = (spark.createDataFrame([(v,), ("1",)], "a string") for v in "23")
     validation.require_equal(a, a, "copies")
