@@ -253,6 +253,15 @@ def test_change_log_view_holds_each_change_once(spark):
     assert VW.extract_change_log(table(spark, "change_log", [change, change])).count() == 1
 
 
+def test_payload_round_trip_reports_lost_and_foreign_records(spark):
+    """One record is missing, one has a copy too many, and equal ones are not shuffled to be compared."""
+    feed = spark.createDataFrame([("1", "a"), ("2", None), ("2", None), ("3", "c")], "id string, v string")
+    batches = batching.payload_batches(feed, "item", size=2)
+    assert batching.payload_round_trip(feed, batches).count() == 0
+    packed = batching.payload_batches(feed.where("id <> '1'").unionByName(feed.where("id = '3'")), "item", size=2)
+    assert sorted(map(tuple, batching.payload_round_trip(feed, packed).collect())) == [("1", "a", "feed"), ("3", "c", "payload")]
+
+
 def test_stored_payloads_are_compressed(spark, tmp_path):
     lines = spark.createDataFrame([("x" * 10_000,)] * 20, "payload string").coalesce(1)
     back = files.write_json_lines(lines, f"{tmp_path}/lines")
