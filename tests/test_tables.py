@@ -92,3 +92,19 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, root):
     with pytest.raises(Exception, match="made up"):
         T.merge(broken, root, "sales", ["id"], "day")
     assert rows_of(T.read_table(spark, root, "sales")) == [("a", "20240105", 1)]
+
+
+def test_a_whole_merge_makes_its_rows_once(spark, root):
+    rows = [("a", "20240105", 1), ("b", "20240210", 2), ("c", "20240311", 3)]
+    load(spark, root, rows)
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    updates = spark.createDataFrame([("a", "20240105", 10, "", 1), ("b", "20240210", 2, "", 1)], SCHEMA).mapInArrow(counted, SCHEMA)
+    assert rows_of(T.merge(updates, root, "sales", ["id"], "day", whole=True)) == [("a", "20240105", 10), ("b", "20240210", 2)]
+    assert made.value == 2
+    assert log(spark, root) == {("2024-01", 1, 1, 1, True), ("2024-02", 1, 1, 0, False), ("2024-03", 1, 0, 1, True)}
