@@ -436,3 +436,10 @@ def test_bags_are_counted_by_copies(spark):
     old = spark.createDataFrame([("a", "1"), ("a", "1"), ("b", "1"), (None, "1")], "k string, run string")
     new = spark.createDataFrame([("a", "2"), ("c", "2"), (None, "2")], "k string, run string")
     assert tuple(validation.bag_changes(old, new, ["run"]).first()) == (4, 3, 2, 2, 1)
+
+
+def test_differing_keys_tell_moved_values_and_missing_rows(spark):
+    schema = "k string, x string, y string"
+    a = spark.createDataFrame([("same", None, "v"), ("moved", "v", None), ("old", "v", "v")], schema)
+    b = spark.createDataFrame([("same", None, "v"), ("moved", None, "v"), ("new", None, None)], schema)
+    assert {tuple(r) for r in R.differing_keys(a, b, ["k"], ["x", "y"]).collect()} == {("moved", "both-differ"), ("old", "A"), ("new", "B")}

@@ -1,5 +1,7 @@
 """Plan properties: no Cartesian products, nested-loop joins or Python evaluation."""
 
+import re
+
 import pytest
 
 from dealerlake import jobs
@@ -45,3 +47,9 @@ def test_orders_are_read_once(spark, sf001, capsys):
     jobs.gold_order(spark, sf001).explain(mode="formatted")
     places = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Location")]
     assert [sum(f"/{t}.parquet" in line for line in places) for t in ("vbak", "vbap")] == [1, 1]
+
+
+def test_replay_check_shuffles_documents_by_number_only(spark, sf001, capsys):
+    jobs.incremental_replay_check(spark, sf001).explain()
+    deals = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", capsys.readouterr().out)
+    assert deals and all(re.fullmatch(r"vbeln#\d+", columns) for columns in deals)
