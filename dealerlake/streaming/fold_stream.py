@@ -93,7 +93,7 @@ SALES_ORDER = FoldSpec(
 
 def _receivable_versions(rows: DataFrame) -> DataFrame:
     cols = [*B.RECEIVABLE_KEYS, "budat", "bldat", "zfbdt", "dmbtr", "waers", "augbl", "augdt"]
-    return latest_per_key(rows.select(*cols), B.RECEIVABLE_KEYS, [non_blank("augbl"), parse_date("augdt")])
+    return latest_per_key(rows.select(*cols), B.RECEIVABLE_KEYS, [non_blank("augbl"), parse_date("augdt")], deal_by=["belnr"])
 
 
 RECEIVABLES = FoldSpec(
@@ -126,7 +126,7 @@ def current_bronze(spark: SparkSession, location: str, spec: FoldSpec, era: int
     if era is None:
         era = spark.read.schema("era long").parquet(f"{location}/eras").agg(F.max("era")).first()[0]
     versions = spark.read.parquet(f"{location}/bronze/era={era}").drop("attempt")
-    latest = latest_per_key(versions, list(spec.keys), [F.col("batch_id")])
+    latest = latest_per_key(versions, list(spec.keys), [F.col("batch_id")], deal_by=[spec.document])
     return latest.select(*spec.columns, "_loaded_at", "_source")
 
 
@@ -176,9 +176,11 @@ def start_fold_stream(spark: SparkSession, spec: FoldSpec, landed: dict[str, str
                 store(part, rows.select(*spec.parts[part], _bucket(spec.document).alias("_bucket")), f"{attempt}-before")
         for part, rows in partials.items():
             store(part, rows, attempt)
-        touched = batch.select("_bucket", spec.document).distinct()
-        stored = {part: rows.join(touched, on=["_bucket", spec.document], how="left_semi").select(*spec.parts[part])
-                  for part, rows in state(batch_id).items()}
+        stored = state(batch_id)
+        if batch_id:  # the first batch touches all there is
+            touched = batch.select("_bucket", spec.document).distinct()
+            stored = {part: rows.join(touched, on=["_bucket", spec.document], how="left_semi") for part, rows in stored.items()}
+        stored = {part: rows.select(*spec.parts[part]) for part, rows in stored.items()}
         out = B.audit(spec.assemble(spec.fold(stored)), spec.source, loaded_at or datetime.now())
         era, place = divmod(batch_id, COMPACT_EVERY)
         folder = f"{location}/bronze/era={era}"

@@ -53,3 +53,9 @@ def test_replay_check_shuffles_documents_by_number_only(spark, sf001, capsys):
     jobs.incremental_replay_check(spark, sf001).explain()
     deals = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", capsys.readouterr().out)
     assert deals and all(re.fullmatch(r"vbeln#\d+", columns) for columns in deals)
+
+
+def test_streamed_invoices_are_read_in_one_shuffle_by_number(spark, odd, capsys):
+    jobs.billing_stream_load(spark, odd).explain()
+    deals = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", capsys.readouterr().out)
+    assert len(deals) == 1 and re.fullmatch(r"vbeln#\d+", deals[0])
