@@ -198,7 +198,7 @@ def load_incremental(spark: SparkSession, folder: str, source: str, s: RunSettin
     name, extract, keys, day = FACTS[source]
     root = tables or new_location(spark, "tables")
     last = newest_version(spark, root, name)
-    return bare(merge(extract(Landing(spark, folder), s, last.cursor if last else None), root, name, keys, day))
+    return bare(merge(extract(Landing(spark, folder), s, last.cursor if last else None), root, name, keys, day, deal_by=B.DEALT_BY[source]))
 
 
 def bare(stored: DataFrame) -> DataFrame:
@@ -261,7 +261,7 @@ def reload_facts(spark: SparkSession, folder: str, s: RunSettings = DEFAULT_SETT
 
     def reload(source: str) -> DataFrame:
         name, extract, keys, day = FACTS[source]
-        merge(extract(landing, s, None), root, name, keys, day, whole=whole)
+        merge(extract(landing, s, None), root, name, keys, day, whole=whole, deal_by=B.DEALT_BY[source])
         return month_log(spark, root, name).select(F.lit(source).alias("source"), "*")
 
     return _union(side_by_side(spark, *[partial(reload, source) for source in FACTS]))

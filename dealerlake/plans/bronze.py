@@ -32,6 +32,8 @@ RECEIVABLE_COLUMNS = ("bukrs", "kunnr", "belnr", "gjahr", "buzei", "budat", "bld
 RECEIVABLE_KEYS = ("bukrs", "kunnr", "belnr", "gjahr", "buzei")
 BILLING_KEYS = ("vbeln", "posnr")
 SALES_ORDER_KEYS = ("vbeln", "posnr")
+# Document number by which the extracts of a fact are dealt among tasks.
+DEALT_BY = {"sales_order": ["vbeln"], "billing": ["vbeln"], "receivables": ["belnr"]}
 
 
 def audit(df: DataFrame, source: str, loaded_at: datetime) -> DataFrame:
@@ -230,7 +232,7 @@ def receivable_extract(ar_items: DataFrame, watermark: date | None = None, with_
     rows = ar_items.where(since("budat", watermark)).select(
         *RECEIVABLE_KEYS, "budat", "bldat", "zfbdt", "dmbtr", "waers", "augbl", "augdt", *extra
     )
-    best = latest_per_key(rows, RECEIVABLE_KEYS, [non_blank("augbl"), parse_date("augdt")])
+    best = latest_per_key(rows, RECEIVABLE_KEYS, [non_blank("augbl"), parse_date("augdt")], deal_by=["belnr"])
     out = [*RECEIVABLE_KEYS, "budat", "bldat", "zfbdt", "dmbtr", "waers", "augbl", "augdt",
            F.lit("").alias("zterm"), F.lit("").alias("xblnr"), *extra]
     if with_version:

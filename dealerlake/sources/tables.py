@@ -85,13 +85,14 @@ def _month(day: str | Column) -> Column:
 
 
 def merge(updates: DataFrame, root: str, name: str, keys: Sequence[str], day: str | Column, *, gone: DataFrame | None = None,
-          whole: bool = False, replace: bool = False, cursor: date | None = None, source: int | None = None) -> DataFrame:
+          whole: bool = False, replace: bool = False, cursor: date | None = None, source: int | None = None, deal_by: Sequence[str] = ()) -> DataFrame:
     """Merge ``updates`` (one row per key) into a table stored by the month of ``day`` and return it read back.
 
     A row counts as changed if any column but ``_loaded_at`` and ``_version`` differs.  Only months in which rows are new, gone or changed are
     written.  Rows with a ``_version`` replace only older ones, unless ``replace`` is set.  Rows whose keys are
     in ``gone`` leave; with ``whole``, ``updates`` is all there is, and every other row leaves.  The cursor never moves back:
     it becomes the later of the stored one and ``cursor``, or of the latest date stored where ``day`` is landed text.
+    ``deal_by`` names the keys by which ``updates`` are dealt among tasks already, so that whole rows stay there.
     """
     spark, last = updates.sparkSession, newest_version(updates.sparkSession, root, name)
     base = f"{root}/{name}"
@@ -105,10 +106,11 @@ def merge(updates: DataFrame, root: str, name: str, keys: Sequence[str], day: st
         rows, touched = updates, None
     else:
         version = F.col("_version") if versioned else F.lit(None).cast("int")
-        known = read_version(spark, last).select(key, F.col("_row").alias("_known"), _month(day).alias("_was"), version.alias("_held"))
-        # With ``whole``, rows that leave come out of the same join, so the updates are made only once.
+        known = read_version(spark, last).select(*keys, key, F.col("_row").alias("_known"), _month(day).alias("_was"), version.alias("_held"))
+        # With ``whole``, rows that leave come out of the same step, so the updates are made only once.
         differs = F.col("_row").isNull() | F.col("_known").isNull() | (F.col("_known") != F.col("_row"))
-        found = updates.select("*", key).join(known, "_key", "full" if whole else "left").where(differs | (version > F.col("_held")))
+        beside = _grouped(updates, known, keys, deal_by) if deal_by else updates.select("*", key).join(known.drop(*keys), "_key", "full" if whole else "left")
+        found = (beside if whole else beside.where(F.col("_row").isNotNull())).where(differs | (version > F.col("_held")))
         if versioned and not (replace or whole):
             found = _write(found, f"{base}/contested-{uuid.uuid4().hex[:12]}")
             old = read_version(spark, last, [r[0] for r in found.where(differs).select("_was").distinct().collect()])
@@ -131,7 +133,7 @@ def merge(updates: DataFrame, root: str, name: str, keys: Sequence[str], day: st
     parts = [p for p in last.parts if p.month not in touched] if last else []
     if touched is None or touched:
         path = f"{base}/data-{uuid.uuid4().hex[:12]}"
-        rows.withColumn("_month", _month(day)).hint("rebalance", "_month").write.partitionBy("_month").mode("errorifexists").parquet(path)
+        rows.withColumn("_month", _month(day)).write.partitionBy("_month").mode("errorifexists").parquet(path)
         written = spark.read.schema("_month string").parquet(path).groupBy("_month").count().collect()
         parts += [Row(month=r[0], path=f"{path}/_month={r[0]}", rows=r[1]) for r in written]
     if isinstance(day, str) and parts:
@@ -144,6 +146,17 @@ def merge(updates: DataFrame, root: str, name: str, keys: Sequence[str], day: st
                    source=source if source is not None else last.source if last else None, risen=risen)
 
 
+def _grouped(updates: DataFrame, known: DataFrame, keys: Sequence[str], deal_by: Sequence[str]) -> DataFrame:
+    """Full join of two tables with one row per key, as a grouping: only ``known``, which is narrow, is shuffled to rows dealt by ``deal_by``."""
+    others, facts = ([c for c in df.columns if c not in (*keys, "_key")] for df in (updates, known))
+    new = updates.repartition(*deal_by).select(*keys, F.struct(*others).alias("_new"))
+    old = known.repartition(*deal_by).select(*keys, F.struct(*facts).alias("_old"))
+    both = new.unionByName(old, allowMissingColumns=True).groupBy(*keys).agg(F.max("_new").alias("_new"), F.max("_old").alias("_old"))
+    here = F.col("_new").isNotNull()  # a row that left has only its ``_key``
+    return both.select(*[F.when(here, F.col(c)).alias(c) if c in keys else F.col(f"_new.{c}").alias(c) for c in updates.columns],
+                       F.struct(*keys).alias("_key"), *[F.col(f"_old.{c}").alias(c) for c in facts])
+
+
 def _rise(same: DataFrame, risen: str | None, path: str) -> str | None:
     """Keep newer versions of rows that are otherwise the same, so that no month is written for them and no older row wins later."""
     if same.isEmpty():

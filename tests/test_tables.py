@@ -108,3 +108,12 @@ def test_a_whole_merge_makes_its_rows_once(spark, root):
     assert rows_of(T.merge(updates, root, "sales", ["id"], "day", whole=True)) == [("a", "20240105", 10), ("b", "20240210", 2)]
     assert made.value == 2
     assert log(spark, root) == {("2024-01", 1, 1, 1, True), ("2024-02", 1, 1, 0, False), ("2024-03", 1, 0, 1, True)}
+
+
+def test_merge_of_dealt_rows_finds_null_keys_and_missing_rows(spark, root):
+    schema = "doc string, item string, day string, v string, _version struct<at: int>"
+    load = lambda rows, whole: T.merge(spark.createDataFrame(rows, schema), root, "t", ["doc", "item"], "day", whole=whole, deal_by=["doc"])
+    load([("a", None, "20250101", "old", (1,)), ("b", "1", "20250101", "kept", (1,)), ("c", "1", "20250201", "kept", (2,))], True)
+    newer = [("a", None, "20250301", "new", (2,)), ("c", "1", "20250201", "stale", (1,))]
+    assert {(r.doc, r.v) for r in load(newer, False).collect()} == {("a", "new"), ("b", "kept"), ("c", "kept")}
+    assert {(r.doc, r.v) for r in load(newer, True).collect()} == {("a", "new"), ("c", "stale")}
