@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Date layouts accepted from the source: compact and ISO.
-COMPACT_DATE = r"^[0-9]{8}$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+COMPACT_DATE = r"^[0-9]{8}\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # The "no date" and "open end" sentinels of the source system.
 DATE_SENTINELS = ("00000000", "99991231")
 # An amount: digits with optional decimals and a leading or trailing minus.
@@ -45,7 +45,7 @@ def non_blank(c: str | Column) -> Column:
 
 def strip_zeros(c: str | Column) -> Column:
     """Trimmed identifier without leading zeros; an all-zero key becomes ''."""
-    return F.regexp_replace(strip_spaces(c), r"^0+", "")
+    return F.ltrim(strip_spaces(c), F.lit("0"))
 
 
 def digits_only(c: str | Column) -> Column:
@@ -77,17 +77,17 @@ def parse_date(c: str | Column) -> Column:
     """Parse ``YYYYMMDD`` or ``YYYY-MM-DD`` into a date.
 
     Sentinels, blanks, NULLs and impossible dates (month 13, 30 February)
-    give NULL.  The layout is checked by pattern first so that a lenient
-    parser never accepts a short or mixed value.
+    give NULL.  The layout is checked by pattern first, so a short or mixed
+    value is never accepted.  A cast reads a date many times faster than a
+    format pattern does.
     """
     v = strip_spaces(c)
-    parsed = (
-        F.when(v.rlike(COMPACT_DATE), F.try_to_date(v, "yyyyMMdd"))
-        .when(v.rlike(ISO_DATE), F.try_to_date(v, "yyyy-MM-dd"))
-    )
-    return F.when(v.isin(*DATE_SENTINELS), F.lit(None).cast("date")).otherwise(
-        F.when(parsed == F.lit("9999-12-31").cast("date"), F.lit(None).cast("date")).otherwise(parsed)
+    iso = (
+        F.when(v.isin(*DATE_SENTINELS, "9999-12-31"), F.lit(None).cast("string"))
+        .when(v.rlike(COMPACT_DATE), F.concat_ws("-", F.substring(v, 1, 4), F.substring(v, 5, 2), F.substring(v, 7, 2)))
+        .when(v.rlike(ISO_DATE), v)
     )
+    return iso.try_cast("date")
 
 
 def is_amount_text(c: str | Column) -> Column:
@@ -102,7 +102,7 @@ def parse_amount(c: str | Column, precision: int = 15, scale: int = 2, blank_as_
     text that is not a plain number gives NULL.  Extra decimals round half up.
     """
     v = strip_spaces(c)
-    signed = F.regexp_replace(v, r"^(.*)-$", "-$1")
+    signed = F.when(v.contains("-"), F.regexp_replace(v, r"^(.*)-$", "-$1")).otherwise(v)
     number = F.when(is_amount_text(v), signed.try_cast("decimal(38,10)"))
     typed = F.round(number, scale).try_cast(f"decimal({precision},{scale})")
     if blank_as_zero:

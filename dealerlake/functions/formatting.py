@@ -40,17 +40,14 @@ def unit_value(total: str | Column, qty: str | Column) -> Column:
 
     Computed exactly in integer cents, ``round(100 * t / q)`` as
     ``floor((2|T|*1000 + |Q|) / (2|Q|))`` with ``T = 100t`` and ``Q = 1000q``,
-    so no intermediate rounding can move a value across a half-cent.
+    so no intermediate rounding can move a value across a half-cent.  Totals
+    of up to 15 digits and quantities of up to 13 fit 64-bit integers.
     """
     t, q = col_of(total), col_of(qty)
-    big = "decimal(38,0)"
-    cents_in = (t * 100).cast(big)
-    thousandths = (q * 1000).cast(big)
-    num = F.abs(cents_in) * 2000 + F.abs(thousandths)
-    den = F.abs(thousandths) * 2
-    whole = ((num - F.pmod(num, den)) / den).cast(big)
-    signed = whole * F.signum(cents_in).cast(big) * F.signum(thousandths).cast(big)
-    return F.when(q.isNull() | (q == 0), F.lit(None)).otherwise((signed / 100).cast("decimal(38,2)"))
+    cents, thousandths = (t * 100).cast("long"), (q * 1000).cast("long")
+    whole = F.call_function("div", F.abs(cents) * 2000 + F.abs(thousandths), F.abs(thousandths) * 2)
+    signed = F.when((cents < 0) != (thousandths < 0), -whole).otherwise(whole)
+    return F.when(q.isNull() | (q == 0), F.lit(None)).otherwise((signed.cast("decimal(20,0)") / 100).cast("decimal(38,2)"))
 
 
 def composite_id(*parts: str | Column) -> Column:

@@ -122,3 +122,14 @@ def test_unit_value_matches_exact_decimal_brute_force(spark):
         x = r.t / r.q
         expected = abs(x).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) * (1 if x >= 0 else -1)
         assert r.u == expected, (r.t, r.q, r.u, expected)
+
+
+def test_dates_are_read_without_format_patterns(spark, capsys):
+    one_col(spark, ["20240315"]).select(C.parse_date("v")).explain()
+    assert "gettimestamp" not in capsys.readouterr().out
+
+
+def test_line_breaks_and_sentinels_are_no_dates(spark):
+    # Deliberately damaged dates, made up for the test.
+    df = one_col(spark, ["20240315\n", "2024-03-15\n", "2024-0315", "9999-12-31", "99991230"])
+    assert [r[0] for r in df.select(C.parse_date("v")).collect()] == [None, None, None, None, date(9999, 12, 30)]
