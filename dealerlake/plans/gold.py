@@ -188,17 +188,18 @@ def gold_sales_census(billing: DataFrame, equipment: DataFrame, customer: DataFr
 
     Lines cancelled only through a cancellation document, and credit memos,
     stay.  Machines matched on batch and plant carry VIN, model and state;
-    parts and unmatched machines carry ''.  Lines with a blank batch cannot
-    match, so they are spread over all partitions instead of hashing to one.
+    parts and unmatched machines carry ''.  Parts and lines with a blank batch
+    cannot match, so they are spread by invoice instead of hashing to one partition.
     """
     lines = billing.where(~F.col("is_cancelled"))
     brand_materials = reportable_filter(material, s.brand).select(
         "material_id", F.col("is_jd_machine").alias("_is_machine"))
     rows = lookup(lines, brand_materials, ["material_id"], ["material_id"], how="inner")
+    # Units come before names, so that names travel in one shuffle only.
+    rows = lookup(rows, census_equipment(equipment), ["batch", "plant"], ["batch", "plant"], how="left",
+                  matchable=F.col("_is_machine") & non_blank("batch"), spread=F.col("billing_id")).drop("batch")
     names = customer_dim(customer).select("customer_id", F.col("name").alias("_customer_name"))
     rows = lookup(rows, names, ["customer_id"], ["customer_id"], how="inner")
-    rows = lookup(rows, census_equipment(equipment), ["batch", "plant"], ["batch", "plant"], how="left",
-                  matchable=non_blank("batch"), spread=F.concat_ws("_", "billing_id", "billing_item"))
     machine_hit = F.col("_is_machine") & F.col("_equipment_id").isNotNull()
     return to_gold_text(rows.select(
         F.lit(s.dealer_code).alias("dealerCode"), F.col("billing_id").alias("billingDocument"),

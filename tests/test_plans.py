@@ -59,3 +59,14 @@ def test_streamed_invoices_are_read_in_one_shuffle_by_number(spark, odd, capsys)
     jobs.billing_stream_load(spark, odd).explain()
     deals = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", capsys.readouterr().out)
     assert len(deals) == 1 and re.fullmatch(r"vbeln#\d+", deals[0])
+
+
+def test_census_looks_up_names_after_units(spark, sf001, capsys):
+    bound = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        jobs.gold_sales_census(spark, sf001).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", bound)
+    last = re.search(r"Exchange hashpartitioning\((.*?), \d+\)", capsys.readouterr().out)[1]
+    assert last.count("__k") == 1  # units are found by two keys, customers by one
